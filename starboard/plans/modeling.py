@@ -319,6 +319,11 @@ def _report(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
                             f"{output_root(spark, data_dir)}/model_report_{prepare.__name__}")
 
 
+def report_for(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
+    """The four-row ledger over the split that ``prepare(spark, data_dir)`` gives."""
+    return _report(spark, data_dir, prepare)
+
+
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to the final four-row model comparison ledger."""
     return _report(spark, data_dir, prepared_tables)

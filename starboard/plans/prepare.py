@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.operators.cleaning import clean_ratings
-from starboard.operators.features import attach_catalogue, explode_features
+from starboard.operators.features import FEATURE_COLUMNS, attach_catalogue, explode_features
 from starboard.operators.split import repair_split, stratified_holdout
 from starboard.session import work_dir
 from starboard.sources.store import publish_and_read
@@ -118,3 +118,24 @@ def prepared_tables(spark: SparkSession, data_dir: str) -> Prepared:
                                    read_movies(spark, data_dir),
                                    f"{output_root(spark, data_dir)}/prepared")
     return memoized(spark, ("prepared", data_dir), build)
+
+
+# ------------------------------------------------------------ split reports
+
+def stratified_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded holdout flag and stratum of every clean rating, before repair."""
+    pairs = prepared_tables(spark, data_dir).pairs
+    return pairs.select("user_id", "movie_id", F.col("stratum").cast("int"), "held_out")
+
+
+def cold_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ratings moved back to training, with the unseen side."""
+    pairs = prepared_tables(spark, data_dir).pairs
+    return (pairs.where(F.col("cold_reason").isNotNull())
+            .select("user_id", "movie_id", "rating", F.col("cold_reason").alias("reason")))
+
+
+def train_valid_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feature tables, genre grain, with the split each row belongs to."""
+    features = prepared_tables(spark, data_dir).features
+    return features.select("split", *FEATURE_COLUMNS)
