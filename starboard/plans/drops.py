@@ -86,3 +86,98 @@ def refresh_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four-row model comparison rebuilt after applying the delivered archives."""
     from starboard.plans.modeling import report_for
     return report_for(spark, data_dir, refreshed_tables)
+
+
+# DuckDB statements of the same rules over the raw tables, used in tests.
+LOAD_DROP_RATINGS_SQL = r"""
+WITH lines AS (
+  SELECT archive, line_no, received_at, regexp_replace(line, '\r$', '') AS t
+  FROM drop_lines WHERE member = 'ratings.dat'
+), fields AS (
+  SELECT *, CASE WHEN contains(t, '::') THEN string_split(t, '::')
+                 ELSE string_split(t, chr(9)) END AS parts
+  FROM lines
+), typed AS (
+  SELECT archive, line_no, received_at, len(parts) AS n_fields,
+         trim(parts[1]) AS u, trim(parts[2]) AS m, trim(parts[3]) AS r, trim(parts[4]) AS e
+  FROM fields
+)
+SELECT archive, line_no, received_at, TRY_CAST(u AS BIGINT) AS user_id,
+       TRY_CAST(m AS BIGINT) AS movie_id, TRY_CAST(r AS DOUBLE) AS rating,
+       TRY_CAST(e AS BIGINT) AS ts_epoch
+FROM typed
+WHERE n_fields = 4
+  AND regexp_full_match(u, '[0-9]+') AND TRY_CAST(u AS BIGINT) IS NOT NULL
+  AND regexp_full_match(m, '[0-9]+') AND TRY_CAST(m AS BIGINT) IS NOT NULL
+  AND regexp_full_match(r, '[0-9]+(\.[0-9]+)?')
+  AND TRY_CAST(r AS DOUBLE) IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+  AND regexp_full_match(e, '[0-9]+') AND TRY_CAST(e AS BIGINT) > 0
+"""
+
+LOAD_DROP_CATALOGUE_SQL = r"""
+SELECT archive, line_no, received_at, TRY_CAST(parts[1] AS BIGINT) AS movie_id,
+       coalesce(parts[2], '') AS raw_title,
+       CASE WHEN len(parts) >= 3 THEN array_to_string(parts[3:], '::') ELSE '' END AS genres
+FROM (SELECT *, string_split(regexp_replace(line, '\r$', ''), '::') AS parts
+      FROM drop_lines WHERE member = 'movies.dat')
+WHERE regexp_full_match(parts[1], '[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL
+"""
+
+REDELIVERED_ARCHIVES_SQL = """
+WITH content AS (
+  SELECT archive, min(received_at) AS r,
+         list_sort(list({'m': member, 'n': line_no, 'l': line})) AS c
+  FROM drop_lines GROUP BY archive
+), earlier AS (
+  SELECT a.archive, b.archive AS original,
+         row_number() OVER (PARTITION BY a.archive ORDER BY b.r, b.archive) AS k
+  FROM content a JOIN content b
+    ON a.c = b.c AND (b.r < a.r OR (b.r = a.r AND b.archive < a.archive))
+)
+SELECT archive, original FROM earlier WHERE k = 1
+"""
+
+ARCHIVE_SUMMARY_SQL = f"""
+WITH parsed AS ({LOAD_DROP_RATINGS_SQL}),
+repeats AS ({REDELIVERED_ARCHIVES_SQL}),
+counts AS (
+  SELECT archive, min(received_at) AS received_at,
+         count(*) FILTER (WHERE member = 'movies.dat') AS movie_lines,
+         count(*) FILTER (WHERE member = 'ratings.dat') AS rating_lines,
+         count(*) FILTER (WHERE member = 'ratings.dat' AND line <> '') AS non_empty
+  FROM drop_lines GROUP BY archive
+), ok AS (SELECT archive, count(*) AS parsed FROM parsed GROUP BY archive)
+SELECT c.archive, c.received_at, c.movie_lines, c.rating_lines,
+       coalesce(ok.parsed, 0) AS parsed, c.non_empty - coalesce(ok.parsed, 0) AS rejected,
+       c.archive IN (SELECT archive FROM repeats) AS repeat
+FROM counts c LEFT JOIN ok USING (archive)
+"""
+
+MERGE_DROP_RATINGS_SQL = f"""
+WITH delivered AS ({LOAD_DROP_RATINGS_SQL}),
+candidates AS (
+  SELECT user_id, movie_id, rating, ts_epoch, ingest_ts AS ingested FROM ratings
+  WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+    AND NOT isnan(rating) AND ts_epoch > 0
+  UNION ALL
+  SELECT user_id, movie_id, rating, ts_epoch, received_at FROM delivered
+)
+SELECT user_id, movie_id, rating, ts_epoch FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                               ORDER BY ts_epoch DESC, ingested DESC, rating DESC) AS rn
+  FROM candidates) WHERE rn = 1
+"""
+
+UPSERT_CATALOGUE_SQL = f"""
+WITH delivered AS ({LOAD_DROP_CATALOGUE_SQL}),
+candidates AS (
+  SELECT movie_id, 0 AS from_drop, NULL AS received_at, NULL AS archive, NULL AS line_no,
+         raw_title, genres FROM movies
+  UNION ALL
+  SELECT movie_id, 1, received_at, archive, line_no, raw_title, genres FROM delivered
+)
+SELECT movie_id, raw_title, genres FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY from_drop DESC,
+           received_at DESC NULLS LAST, archive DESC NULLS LAST, line_no DESC NULLS LAST) AS rn
+  FROM candidates) WHERE rn = 1
+"""

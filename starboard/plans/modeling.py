@@ -18,8 +18,8 @@ from starboard.operators.effects import (AdditiveModel, fit_effect, global_mean,
 from starboard.operators.selection import CANDIDATES, forward_select, ledger_frame
 from starboard.operators.sweep import (best_point, predict_shrunk, shrunk_effects,
                                        sweep_curve)
-from starboard.plans.prepare import (Prepared, memoized, output_root, prepared_tables,
-                                     resplit)
+from starboard.plans.prepare import (TRAIN_VALID_SQL, Prepared, memoized, output_root,
+                                     prepared_tables, resplit)
 from starboard.sources.store import publish_and_read
 
 # Effect tables with at most this many rows are broadcast to the scoring tasks.
@@ -327,3 +327,103 @@ def report_for(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to the final four-row model comparison ledger."""
     return _report(spark, data_dir, prepared_tables)
+
+
+# DuckDB statements of the same rules over the raw tables, used in tests.
+_MU = ", mu AS (SELECT avg(rating) AS mu FROM train)\n"
+
+GLOBAL_MEAN_SQL = TRAIN_VALID_SQL + "SELECT avg(rating) AS mu, count(*) AS n FROM train"
+
+MEAN_BASELINE_SQL = TRAIN_VALID_SQL + _MU + """
+SELECT any_value(mu) AS mu, sqrt(avg(power(rating - mu, 2))) AS rmse, count(*) AS n
+FROM valid, mu
+"""
+
+
+def _first_round_sql(key: str) -> str:
+    return (f"SELECT '{key}' AS feature, CAST({key} AS VARCHAR) AS key, "
+            f"avg(rating - mu) AS effect, count(*) AS n FROM train, mu GROUP BY {key}")
+
+
+FIRST_ROUND_EFFECTS_SQL = TRAIN_VALID_SQL + _MU + "\nUNION ALL\n".join(
+    _first_round_sql(c.column) for c in CANDIDATES)
+
+_MOVIE_EFFECT = _MU + """, b_movie AS (
+  SELECT movie_id, avg(rating - mu) AS b_m, count(*) AS n FROM train, mu GROUP BY movie_id)
+, after_movie AS (
+  SELECT t.*, t.rating - mu - b.b_m AS resid
+  FROM train t CROSS JOIN mu JOIN b_movie b ON b.movie_id = t.movie_id)
+"""
+
+
+def _second_round_sql(key: str) -> str:
+    return (f"SELECT '{key}' AS feature, CAST({key} AS VARCHAR) AS key, "
+            f"avg(resid) AS effect, count(*) AS n FROM after_movie GROUP BY {key}")
+
+
+SECOND_ROUND_EFFECTS_SQL = TRAIN_VALID_SQL + _MOVIE_EFFECT + "\nUNION ALL\n".join(
+    _second_round_sql(k) for k in ["user_id", "genre", "age"])
+
+_MOVIE_USER = _MOVIE_EFFECT + """, b_user AS (
+  SELECT user_id, avg(resid) AS b_u FROM after_movie GROUP BY user_id)
+"""
+
+MOVIE_USER_PREDICTIONS_SQL = TRAIN_VALID_SQL + _MOVIE_USER + """
+SELECT v.user_id, v.movie_id, v.genre, v.rating, mu + b.b_m + u.b_u AS prediction
+FROM valid v CROSS JOIN mu LEFT JOIN b_movie b ON b.movie_id = v.movie_id
+LEFT JOIN b_user u ON u.user_id = v.user_id
+"""
+
+RMSE_BY_SPLIT_SQL = TRAIN_VALID_SQL + _MOVIE_USER + """
+SELECT split, count(*) AS n, count(*) - count(pred) AS n_missing,
+       CASE WHEN count(*) = count(pred) THEN sqrt(avg(power(rating - pred, 2))) END AS rmse
+FROM (SELECT f.split, f.rating, mu + b.b_m + u.b_u AS pred
+      FROM features f CROSS JOIN mu LEFT JOIN b_movie b ON b.movie_id = f.movie_id
+      LEFT JOIN b_user u ON u.user_id = f.user_id)
+GROUP BY split
+"""
+
+EFFECT_SUPPORT_SQL = TRAIN_VALID_SQL + _MOVIE_EFFECT + """
+, labels AS (SELECT DISTINCT movie_id, title FROM train)
+SELECT b.movie_id, l.title, b.b_m AS effect, b.n FROM b_movie b LEFT JOIN labels l USING (movie_id)
+"""
+
+
+def _ranked_effect_sql(direction: str) -> str:
+    return f"""
+SELECT (row_number() OVER (ORDER BY effect {direction}, movie_id))::INTEGER AS position,
+       movie_id, title, effect, n
+FROM ({EFFECT_SUPPORT_SQL})
+ORDER BY position LIMIT 10
+"""
+
+
+BEST_MOVIES_SQL = _ranked_effect_sql("DESC")
+WORST_MOVIES_SQL = _ranked_effect_sql("ASC")
+
+LAMBDA_SWEEP_SQL = TRAIN_VALID_SQL + _MU + """
+, fit AS (SELECT DISTINCT user_id, movie_id, rating FROM train)
+, grid AS (SELECT i AS idx, i / 10::DOUBLE AS lam FROM range(0, 101) t(i))
+, bm AS (
+  SELECT g.idx, f.movie_id, sum(f.rating - mu) / (count(*) + any_value(g.lam)) AS b_m
+  FROM fit f CROSS JOIN mu CROSS JOIN grid g GROUP BY g.idx, f.movie_id)
+, bu AS (
+  SELECT g.idx, f.user_id,
+         sum(f.rating - mu - bm.b_m) / (count(*) + any_value(g.lam)) AS b_u
+  FROM fit f CROSS JOIN mu CROSS JOIN grid g
+  JOIN bm ON bm.idx = g.idx AND bm.movie_id = f.movie_id
+  GROUP BY g.idx, f.user_id)
+, scored AS (
+  SELECT g.idx, g.lam, v.rating, mu + bm.b_m + bu.b_u AS pred
+  FROM valid v CROSS JOIN mu CROSS JOIN grid g
+  LEFT JOIN bm ON bm.idx = g.idx AND bm.movie_id = v.movie_id
+  LEFT JOIN bu ON bu.idx = g.idx AND bu.user_id = v.user_id)
+SELECT idx::INTEGER AS idx, any_value(lam) AS "lambda",
+       CASE WHEN count(*) = count(pred) THEN sqrt(avg(power(rating - pred, 2))) END AS rmse
+FROM scored GROUP BY idx
+"""
+
+BEST_LAMBDA_SQL = f"""
+SELECT idx, "lambda", rmse FROM ({LAMBDA_SWEEP_SQL})
+WHERE rmse IS NOT NULL ORDER BY rmse, idx LIMIT 1
+"""

@@ -139,3 +139,88 @@ def train_valid_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both feature tables, genre grain, with the split each row belongs to."""
     features = prepared_tables(spark, data_dir).features
     return features.select("split", *FEATURE_COLUMNS)
+
+
+# The clean ratings, the seeded split and the genre-grain feature rows as
+# DuckDB SQL over the raw ``ratings`` and ``movies`` tables: a slow,
+# single-machine statement of the same rules, used to test the jobs above.
+# Append a SELECT over ``clean_ratings``, ``holdout``, ``pairs`` or ``features``.
+WHITE_SPACE_CLASS = (r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+                     r"\x{202F}\x{205F}\x{3000}]")
+TRAIN_VALID_SQL = f"""
+WITH valid_rows AS (
+  SELECT * FROM ratings
+  WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+    AND NOT isnan(rating) AND ts_epoch > 0
+), clean_ratings AS (
+  SELECT user_id, movie_id, rating, ts_epoch FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, movie_id
+                                 ORDER BY ts_epoch DESC, ingest_ts DESC, rating DESC) AS rn
+    FROM valid_rows) WHERE rn = 1
+), cuts AS (
+  SELECT min(rating) AS lo, max(rating) AS hi, quantile_cont(rating, 0.25) AS q1,
+         quantile_cont(rating, 0.5) AS q2, quantile_cont(rating, 0.75) AS q3
+  FROM clean_ratings
+), stratified AS (
+  SELECT c.*,
+         (1 + CASE WHEN q1 > lo AND q1 < hi AND rating > q1 THEN 1 ELSE 0 END
+            + CASE WHEN q2 > lo AND q2 < hi AND q2 <> q1 AND rating > q2 THEN 1 ELSE 0 END
+            + CASE WHEN q3 > lo AND q3 < hi AND q3 <> q2 AND rating > q3 THEN 1 ELSE 0 END
+         )::INTEGER AS stratum,
+         md5('1:' || c.user_id || ':' || c.movie_id) AS h
+  FROM clean_ratings c, cuts
+), holdout AS (
+  SELECT user_id, movie_id, rating, ts_epoch, stratum,
+         row_number() OVER (PARTITION BY stratum ORDER BY h, user_id, movie_id)
+           <= (count(*) OVER (PARTITION BY stratum) + 9) // 10 AS held_out
+  FROM stratified
+), kept_users AS (
+  SELECT DISTINCT user_id FROM holdout WHERE NOT held_out
+), kept_movies AS (
+  SELECT DISTINCT movie_id FROM holdout WHERE NOT held_out
+), pairs AS (
+  SELECT h.*,
+         CASE WHEN NOT held_out THEN 'train'
+              WHEN h.user_id IN (SELECT user_id FROM kept_users)
+               AND h.movie_id IN (SELECT movie_id FROM kept_movies) THEN 'valid'
+              ELSE 'train' END AS split,
+         CASE WHEN NOT held_out THEN NULL
+              WHEN h.user_id IN (SELECT user_id FROM kept_users)
+               AND h.movie_id IN (SELECT movie_id FROM kept_movies) THEN NULL
+              WHEN h.movie_id IN (SELECT movie_id FROM kept_movies) THEN 'user'
+              WHEN h.user_id IN (SELECT user_id FROM kept_users) THEN 'movie'
+              ELSE 'both' END AS cold_reason
+  FROM holdout h
+), catalogue AS (
+  SELECT movie_id, raw_title, genres, t,
+         CASE WHEN regexp_matches(t, '^(.*) \\(([0-9]{{4}})\\)$')
+              THEN regexp_replace(regexp_extract(t, '^(.*) \\(([0-9]{{4}})\\)$', 1),
+                                  '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')
+         END AS title,
+         CASE WHEN regexp_matches(t, '^(.*) \\(([0-9]{{4}})\\)$')
+              THEN CAST(regexp_extract(t, '^(.*) \\(([0-9]{{4}})\\)$', 2) AS INTEGER)
+         END AS release_year
+  FROM (SELECT *, regexp_replace(raw_title, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$',
+                                 '', 'g') AS t FROM movies)
+), features AS (
+  SELECT p.split, p.user_id, p.movie_id, p.rating, c.title, c.release_year,
+         unnest(CASE WHEN c.genres IS NULL THEN [NULL::VARCHAR]
+                     ELSE string_split(c.genres, '|') END) AS genre,
+         year(make_timestamp(p.ts_epoch * 1000000))::INTEGER AS rating_year,
+         month(make_timestamp(p.ts_epoch * 1000000))::INTEGER AS rating_month,
+         hour(make_timestamp(p.ts_epoch * 1000000))::INTEGER AS rating_hour,
+         (year(make_timestamp(p.ts_epoch * 1000000)) - c.release_year)::INTEGER AS age
+  FROM pairs p LEFT JOIN catalogue c ON p.movie_id = c.movie_id
+), train AS (
+  SELECT * EXCLUDE (split) FROM features WHERE split = 'train'
+), valid AS (
+  SELECT * EXCLUDE (split) FROM features WHERE split = 'valid'
+)
+"""
+
+STRATIFIED_HOLDOUT_SQL = TRAIN_VALID_SQL + (
+    "SELECT user_id, movie_id, stratum, held_out FROM holdout")
+COLD_ROWS_SQL = TRAIN_VALID_SQL + (
+    "SELECT user_id, movie_id, rating, cold_reason AS reason FROM pairs "
+    "WHERE cold_reason IS NOT NULL")
+PREPARE_TRAIN_VALID_SQL = TRAIN_VALID_SQL + "SELECT * FROM features"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starboard.operators import profile as prof
 from starboard.operators.features import FEATURE_COLUMNS
-from starboard.plans.prepare import prepared_tables
+from starboard.plans.prepare import TRAIN_VALID_SQL, prepared_tables
 
 # Near-median bands and the position ranges shown from them.
 USER_BAND = (162, 165)
@@ -177,3 +177,112 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "split", F.col("ratings").cast("long"), F.coalesce(F.col("rows"), F.lit(0))
         .cast("long").alias("rows"), F.col("users").cast("long"),
         F.col("movies").cast("long"))
+
+
+# DuckDB statements of the same rules over the raw tables, used in tests.
+def _profile_sql(key: str) -> str:
+    return (f"SELECT {key}, avg(rating) AS avg_rating, count(*) AS total_ratings "
+            f"FROM train GROUP BY {key}")
+
+
+USER_PROFILE_SQL = TRAIN_VALID_SQL + _profile_sql("user_id")
+MOVIE_PROFILE_SQL = TRAIN_VALID_SQL + _profile_sql("movie_id")
+GENRE_PROFILE_SQL = TRAIN_VALID_SQL + _profile_sql("genre")
+AGE_PROFILE_SQL = TRAIN_VALID_SQL + _profile_sql("age")
+
+
+def _ranked_sql(key: str, k: int, descending: bool) -> str:
+    cmp = ">" if descending else "<"
+    return TRAIN_VALID_SQL + f"""
+, prof AS ({_profile_sql(key)})
+SELECT a.{key}, a.avg_rating, a.total_ratings,
+       (1 + (SELECT count(*) FROM prof b WHERE b.total_ratings {cmp} a.total_ratings))::INTEGER
+         AS rank
+FROM prof a WHERE rank <= {k}
+"""
+
+
+TOP_USERS_SQL = _ranked_sql("user_id", TOP_USERS, True)
+TOP_MOVIES_SQL = _ranked_sql("movie_id", TOP_MOVIES, True)
+TOP_AGES_SQL = _ranked_sql("age", TOP_AGES, True)
+BOTTOM_AGES_SQL = _ranked_sql("age", BOTTOM_AGES, False)
+
+
+def _band_sql(key: str, band: tuple[int, int], positions: list[tuple[int, int]]) -> str:
+    keep = " OR ".join(f"position BETWEEN {a} AND {b}" for a, b in positions)
+    return TRAIN_VALID_SQL + f"""
+, prof AS ({_profile_sql(key)})
+SELECT * FROM (
+  SELECT {key}, avg_rating, total_ratings,
+         (row_number() OVER (ORDER BY total_ratings DESC, {key}))::INTEGER AS position
+  FROM prof WHERE total_ratings BETWEEN {band[0]} AND {band[1]})
+WHERE {keep}
+"""
+
+
+MEDIAN_USERS_SQL = _band_sql("user_id", USER_BAND, USER_POSITIONS)
+MEDIAN_MOVIES_SQL = _band_sql("movie_id", MOVIE_BAND, MOVIE_POSITIONS)
+
+ACTIVITY_SUMMARY_SQL = TRAIN_VALID_SQL + """
+SELECT 'user_id' AS key, count(*) AS groups, avg(c)::DOUBLE AS mean_n,
+       median(c)::DOUBLE AS median_n
+FROM (SELECT user_id, count(*) AS c FROM train GROUP BY user_id)
+UNION ALL
+SELECT 'movie_id', count(*), avg(c)::DOUBLE, median(c)::DOUBLE
+FROM (SELECT movie_id, count(*) AS c FROM train GROUP BY movie_id)
+"""
+
+GENRE_RANKING_SQL = TRAIN_VALID_SQL + """
+SELECT genre, n, (row_number() OVER (ORDER BY n DESC, genre ASC NULLS LAST))::INTEGER
+  AS position
+FROM (SELECT genre, count(*) AS n FROM train GROUP BY genre)
+"""
+
+AGE_SUMMARY_SQL = TRAIN_VALID_SQL + """
+SELECT min(age) AS min_age, max(age) AS max_age, median(age)::DOUBLE AS median_age,
+       count(age) AS n, count(*) - count(age) AS n_null
+FROM train
+"""
+
+MOVIE_LABELS_SQL = TRAIN_VALID_SQL + "SELECT DISTINCT movie_id, title FROM train"
+
+RATING_DISTRIBUTION_SQL = TRAIN_VALID_SQL + (
+    "SELECT rating, count(*) AS n FROM train GROUP BY rating")
+
+DISTINCT_COUNTS_SQL = TRAIN_VALID_SQL + """
+SELECT 'user_id' AS column_name, count(DISTINCT user_id) + max((user_id IS NULL)::INT) AS n
+FROM train
+UNION ALL SELECT 'movie_id', count(DISTINCT movie_id) + max((movie_id IS NULL)::INT) FROM train
+UNION ALL SELECT 'genre', count(DISTINCT genre) + max((genre IS NULL)::INT) FROM train
+UNION ALL SELECT 'age', count(DISTINCT age) + max((age IS NULL)::INT) FROM train
+"""
+
+COMPLETE_ROWS_SQL = TRAIN_VALID_SQL + """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE user_id IS NOT NULL AND movie_id IS NOT NULL
+         AND rating IS NOT NULL AND NOT isnan(rating) AND title IS NOT NULL
+         AND release_year IS NOT NULL AND genre IS NOT NULL AND rating_year IS NOT NULL
+         AND rating_month IS NOT NULL AND rating_hour IS NOT NULL AND age IS NOT NULL)
+         AS complete
+FROM train
+"""
+
+TABLE_SHAPE_SQL = TRAIN_VALID_SQL + """
+SELECT 'rating' AS stage, count(*) AS rows, 6 AS columns FROM pairs WHERE split = 'train'
+UNION ALL SELECT 'genre', count(*), 10 FROM train
+"""
+
+PREVIEW_ROWS_SQL = TRAIN_VALID_SQL + """
+SELECT (row_number() OVER (ORDER BY user_id, movie_id, genre NULLS LAST, rating, title,
+        release_year, rating_year, rating_month, rating_hour, age))::INTEGER AS position,
+       *
+FROM train
+ORDER BY position LIMIT 10
+"""
+
+SPLIT_SUMMARY_SQL = TRAIN_VALID_SQL + """
+SELECT p.split, p.ratings, coalesce(f.rows, 0) AS rows, p.users, p.movies
+FROM (SELECT split, count(*) AS ratings, count(DISTINCT user_id) AS users,
+             count(DISTINCT movie_id) AS movies FROM pairs GROUP BY split) p
+LEFT JOIN (SELECT split, count(*) AS rows FROM features GROUP BY split) f USING (split)
+"""

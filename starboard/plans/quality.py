@@ -17,7 +17,8 @@ from starboard.functions.time import time_parts, timestamp_utc_date, utc_timesta
 from starboard.operators import catalogue as cat
 from starboard.operators.cleaning import RATING_COLUMNS, validate_ratings as quarantine_rows
 from starboard.operators.joins import broadcast_if_small
-from starboard.plans.prepare import clean_table, memoized, output_root
+from starboard.plans.prepare import (TRAIN_VALID_SQL, WHITE_SPACE_CLASS, clean_table,
+                                     memoized, output_root)
 from starboard.sources.store import publish_and_read
 from starboard.sources.tables import read_movies, read_ratings
 
@@ -120,3 +121,90 @@ def catalogue_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         return publish_and_read(spark, issues,
                                 f"{output_root(spark, data_dir)}/catalogue_issues")
     return memoized(spark, ("catalogue_issues", data_dir), build)
+
+
+# DuckDB statements of the same rules over the raw tables, used in tests.
+CLEAN_RATINGS_SQL = TRAIN_VALID_SQL + "SELECT * FROM clean_ratings"
+
+VALIDATE_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, ts_epoch, ingest_ts, reason, count(*) AS n FROM (
+  SELECT *, CASE
+    WHEN rating IS NULL OR isnan(rating) THEN 'rating_missing'
+    WHEN rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0) THEN 'rating_off_scale'
+    WHEN ts_epoch IS NULL OR ts_epoch <= 0 THEN 'time_missing' END AS reason
+  FROM ratings) WHERE reason IS NOT NULL
+GROUP BY ALL
+"""
+
+ORPHAN_RATINGS_SQL = TRAIN_VALID_SQL + """
+SELECT movie_id, count(*) AS n, count(DISTINCT user_id) AS users,
+       min(ts_epoch) AS first_ts, max(ts_epoch) AS last_ts
+FROM clean_ratings WHERE movie_id NOT IN (SELECT movie_id FROM movies)
+GROUP BY movie_id
+"""
+
+UNRATED_MOVIES_SQL = TRAIN_VALID_SQL + """
+SELECT movie_id, raw_title, genres FROM movies
+WHERE movie_id NOT IN (SELECT movie_id FROM clean_ratings)
+"""
+
+INGEST_QUALITY_SQL = """
+WITH copies AS (
+  SELECT user_id, movie_id, rating, ts_epoch, ingest_ts, count(*) AS c,
+         CAST(timezone('UTC', ingest_ts::TIMESTAMPTZ) AS DATE) AS ingest_date
+  FROM ratings GROUP BY ALL
+), flagged AS (
+  SELECT *, coalesce(rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+                     AND NOT isnan(rating) AND ts_epoch > 0, false) AS ok,
+         movie_id IN (SELECT movie_id FROM movies) AS known
+  FROM copies
+)
+SELECT ingest_date, sum(c)::BIGINT AS rows, (sum(c) - count(*))::BIGINT AS repeats,
+       sum(CASE WHEN NOT ok THEN c ELSE 0 END)::BIGINT AS invalid,
+       sum(CASE WHEN ok AND NOT known THEN c ELSE 0 END)::BIGINT AS orphans
+FROM flagged GROUP BY ingest_date
+"""
+
+RATING_TIME_FEATURES_SQL = TRAIN_VALID_SQL + """
+SELECT user_id, movie_id, make_timestamp(ts_epoch * 1000000) AS rated_at,
+       year(make_timestamp(ts_epoch * 1000000))::INTEGER AS rating_year,
+       month(make_timestamp(ts_epoch * 1000000))::INTEGER AS rating_month,
+       hour(make_timestamp(ts_epoch * 1000000))::INTEGER AS rating_hour
+FROM clean_ratings
+"""
+
+PARSE_CATALOGUE_SQL = TRAIN_VALID_SQL + """
+SELECT movie_id, title, release_year,
+       CASE WHEN genres IS NOT NULL THEN string_split(genres, '|') END AS genre_list
+FROM catalogue
+"""
+
+MOVIE_GENRES_SQL = """
+SELECT movie_id, (generate_subscripts(g, 1))::INTEGER AS position, unnest(g) AS genre
+FROM (SELECT movie_id, CASE WHEN genres IS NULL THEN [NULL::VARCHAR]
+                            ELSE string_split(genres, '|') END AS g FROM movies)
+"""
+
+CATALOGUE_ISSUES_SQL = f"""
+WITH t AS (
+  SELECT movie_id, raw_title, genres,
+         regexp_replace(raw_title, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g')
+           AS trimmed,
+         string_split(genres, '|') AS tokens
+  FROM movies
+), codes AS (
+  SELECT movie_id, list_sort(list_filter([
+    CASE WHEN raw_title <> trimmed THEN 'title_padded' END,
+    CASE WHEN trimmed = '' THEN 'title_empty' END,
+    CASE WHEN NOT regexp_matches(trimmed, '^(.*) \\(([0-9]{{4}})\\)$') THEN 'no_year' END,
+    CASE WHEN length(trimmed) > 150 THEN 'title_long' END,
+    CASE WHEN genres IS NULL OR genres = '' THEN 'genres_missing' END,
+    CASE WHEN genres <> '' AND list_contains(tokens, '') THEN 'genre_empty_token' END,
+    CASE WHEN genres <> '' AND len(list_filter(tokens, lambda x: x <> regexp_replace(
+      x, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'))) > 0
+      THEN 'genre_padded' END
+  ], lambda c: c IS NOT NULL)) AS issues
+  FROM t
+)
+SELECT movie_id, issues FROM codes WHERE len(issues) > 0
+"""
