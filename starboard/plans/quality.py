@@ -208,3 +208,13 @@ WITH t AS (
 )
 SELECT movie_id, issues FROM codes WHERE len(issues) > 0
 """
+
+CLEAN_MOVIE_STATS_SQL = TRAIN_VALID_SQL + """
+SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating FROM clean_ratings GROUP BY movie_id
+"""
+
+DAILY_RATING_COUNTS_SQL = TRAIN_VALID_SQL + """
+SELECT CAST(make_timestamp(ts_epoch * 1000000) AS DATE) AS rating_date, count(*) AS n
+FROM (SELECT DISTINCT user_id, movie_id, rating, ts_epoch, ingest_ts FROM valid_rows)
+GROUP BY rating_date
+"""
