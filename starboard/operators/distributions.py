@@ -82,14 +82,14 @@ def box_stats(counts: DataFrame, groups: list[str], value: str,
     fences = quart.select(*groups, (F.col("q1") - coef * (F.col("q3") - F.col("q1")))
                           .alias("__lo"),
                           (F.col("q3") + coef * (F.col("q3") - F.col("q1"))).alias("__hi"))
+    # The whiskers are the extreme values inside the fences, so the values
+    # outside the whiskers are exactly those outside the fences.
+    outside = (v < F.col("__lo")) | (v > F.col("__hi"))
     whiskers = (_null_safe_join(counts, fences, groups).groupBy(*groups).agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("lower"),
-        F.max(F.when(v <= F.col("__hi"), v)).alias("upper")))
-    outside = (_null_safe_join(counts, whiskers, groups)
-               .groupBy(*groups)
-               .agg(F.sum(F.when((v < F.col("lower")) | (v > F.col("upper")), c)
-                          .otherwise(0)).cast("long").alias("n_out")))
-    return (_null_safe_join(_null_safe_join(quart, whiskers, groups), outside, groups)
+        F.max(F.when(v <= F.col("__hi"), v)).alias("upper"),
+        F.sum(F.when(outside, c).otherwise(0)).cast("long").alias("n_out")))
+    return (_null_safe_join(quart, whiskers, groups)
             .select(*groups, F.col("n").cast("long"), "mean", "q1", "median", "q3",
                     "lower", "upper", "n_out"))
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.operators import distributions as dist
-from starboard.operators.profile import cohort_rows
+from starboard.operators.joins import broadcast_if_small
 from starboard.plans import profiles
+from starboard.plans.prepare import memoized, output_root
+from starboard.sources.store import publish_and_read
 
 COUNT_BINS = {"user_id": 30, "movie_id": 10}
 MEAN_BINS = {"user_id": 20, "movie_id": 20, "genre": 5}
@@ -57,19 +59,43 @@ def mean_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return _charts(parts)
 
 
-def _cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``cohort, key, rating, cnt`` for the six cohorts (key as text)."""
-    rows = profiles.train_rows(spark, data_dir)
+def cohort_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cohort, kind, key``: every cohort's key values (as text), one small table."""
     out = None
     for name, members, key in COHORTS:
-        part = dist.value_counts_by(cohort_rows(rows, members(spark, data_dir), key),
-                                    [key], "rating")
-        part = part.select(F.lit(name).alias("cohort"),
-                           F.col(key).cast("string").alias("key"), "rating", "cnt")
+        part = members(spark, data_dir).select(
+            F.lit(name).alias("cohort"), F.lit(key).alias("kind"),
+            F.col(key).cast("string").alias("key"))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def _cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``cohort, key, rating, cnt`` for the six cohorts, written once per input.
+
+    One scan of the training rows serves all cohorts: each row is tagged with
+    its user, movie and age keys and joined once to the member table (null
+    age matching null), then reduced to counts per cohort, key and rating
+    before anything is shuffled.  The member table is broadcast only after a
+    size check; ties can make a top-k cohort larger than k.
+    """
+    def build():
+        members = broadcast_if_small(
+            publish_and_read(spark, cohort_members(spark, data_dir),
+                             f"{output_root(spark, data_dir)}/cohort_members"))
+        rows = profiles.train_rows(spark, data_dir).select(
+            "rating", F.explode(F.array(*[
+                F.struct(F.lit(k).alias("kind"), F.col(k).cast("string").alias("key"))
+                for k in ("user_id", "movie_id", "age")])).alias("t"))
+        tagged = rows.select("rating", "t.kind", "t.key")
+        joined = tagged.join(members, (tagged["kind"] == members["kind"])
+                             & tagged["key"].eqNullSafe(members["key"]))
+        counts = (joined.groupBy("cohort", tagged["key"], "rating")
+                  .agg(F.count(F.lit(1)).alias("cnt")))
+        return publish_and_read(spark, counts, f"{output_root(spark, data_dir)}/cohort_counts")
+    return memoized(spark, ("cohort_counts", data_dir), build)
+
+
 def cohort_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per rating value within each cohort."""
     counts = _cohort_counts(spark, data_dir)
@@ -78,10 +104,13 @@ def cohort_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _box_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    genres = dist.value_counts_by(profiles.train_rows(spark, data_dir), ["genre"], "rating")
-    genres = genres.select(F.lit("genres").alias("cohort"), F.col("genre").alias("key"),
-                           "rating", "cnt")
-    return _cohort_counts(spark, data_dir).unionByName(genres)
+    def build():
+        genres = dist.value_counts_by(profiles.train_rows(spark, data_dir), ["genre"], "rating")
+        genres = genres.select(F.lit("genres").alias("cohort"), F.col("genre").alias("key"),
+                               "rating", "cnt")
+        return publish_and_read(spark, _cohort_counts(spark, data_dir).unionByName(genres),
+                                f"{output_root(spark, data_dir)}/box_counts")
+    return memoized(spark, ("box_counts", data_dir), build)
 
 
 def cohort_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
