@@ -3,21 +3,20 @@
 Round 1 scores every candidate effect alone on top of mu; the lowest RMSE
 (compared at nine decimals, null losing, ties by candidate order) wins.
 Round 2 scores each remaining candidate fitted on the residual the winner
-leaves.  Each round is one Spark job: all candidate effects are looked up on
-the evaluation rows in one plan and all errors are summed in one aggregate,
-so only a handful of scalars reach the driver.
+leaves.  Each round is one aggregation that fits every candidate (rows are
+tagged with each candidate's key) and one join and aggregation that scores
+them all, so only a handful of scalars reach the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starboard.operators.effects import (AdditiveModel, add_effect_columns, extend,
-                                         fit_effect, prediction)
+from starboard.operators.joins import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -48,28 +47,63 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def score_candidates(train: DataFrame, valid: DataFrame, base: AdditiveModel,
-                     candidates: list[str], broadcast_rows: int | None = None,
-                     value: str = "rating") -> tuple[dict[str, float | None], dict[str, DataFrame]]:
-    """RMSE on ``valid`` of ``base`` extended by each candidate, in one job.
+def tag_keys(rows: DataFrame, keys: list[str], keep: list[str]) -> DataFrame:
+    """One row per input row and key: ``keep..., feature, key`` (the key as text).
 
-    Returns the scores and the fitted effect tables (persisted; the caller
-    may unpersist them).
+    Tagging lets one aggregation fit, or one join score, every candidate at
+    once instead of one pass over the rows per candidate.
     """
-    tables = {}
-    for key in candidates:
-        tables[key] = fit_effect(train, key, base, value, broadcast_rows).persist()
-    needed = list(dict.fromkeys([value, *base.keys(), *candidates]))
-    rows = add_effect_columns(valid.select(*needed), base, broadcast_rows)
-    aggs = []
-    for key in candidates:
-        rows = add_effect_columns(rows, AdditiveModel(0.0, [(key, tables[key])]),
-                                  broadcast_rows)
-        pred = prediction(base) + F.col(f"b_{key}")
-        err2 = F.pow(F.col(value) - pred, 2)
-        aggs.append(F.when(F.count_if(pred.isNull()) == 0, F.sqrt(F.avg(err2))).alias(key))
-    row = rows.agg(*aggs).first()
-    return {key: row[key] for key in candidates}, tables
+    tags = F.array(*[F.struct(F.lit(k).alias("feature"), F.col(k).cast("string").alias("key"))
+                     for k in keys])
+    return rows.select(*keep, F.explode(tags).alias("__t")).select(*keep, "__t.feature",
+                                                                     "__t.key")
+
+
+def fit_effects(rows: DataFrame, keys: list[str], residual: Column) -> DataFrame:
+    """``feature, key, effect, n``: the mean of ``residual`` per value of each key.
+
+    A null key value is a group of its own.  One aggregation for all keys; it
+    combines map-side, so a hot key value never gathers raw rows in one task.
+    """
+    tagged = tag_keys(rows.withColumn("__res", residual), keys, ["__res"])
+    return tagged.groupBy("feature", "key").agg(F.avg("__res").alias("effect"),
+                                                F.count(F.lit(1)).cast("long").alias("n"))
+
+
+def _lookup(effects: DataFrame, broadcast_rows: int | None) -> DataFrame:
+    table = effects.select(F.col("feature").alias("__f"), F.col("key").alias("__k"),
+                           F.col("effect").alias("__e"))
+    return broadcast_if_small(table, broadcast_rows) if broadcast_rows else table
+
+
+def with_effect(rows: DataFrame, effects: DataFrame, feature: str, out: str,
+                broadcast_rows: int | None = None) -> DataFrame:
+    """Add column ``out``: the effect of ``feature`` for each row's key (null matching null)."""
+    table = _lookup(effects.where(F.col("feature") == feature), broadcast_rows)
+    key = F.col(feature).cast("string")
+    return (rows.join(table, key.eqNullSafe(F.col("__k")), "left")
+            .withColumnRenamed("__e", out).drop("__f", "__k"))
+
+
+def score_effects(rows: DataFrame, effects: DataFrame, keys: list[str], base: Column,
+                  value: str = "rating",
+                  broadcast_rows: int | None = None) -> dict[str, float | None]:
+    """RMSE on ``rows`` of ``base`` plus each key's effect, all keys in one job.
+
+    A row whose key value has no effect (or whose base is null) has no
+    prediction, and one missing prediction makes that key's RMSE null.
+    """
+    tagged = tag_keys(rows.withColumn("__base", base), keys, [value, "__base"])
+    table = _lookup(effects, broadcast_rows)
+    joined = tagged.join(table, (tagged["feature"] == table["__f"])
+                         & tagged["key"].eqNullSafe(table["__k"]), "left")
+    pred = F.col("__base") + F.col("__e")
+    totals = joined.groupBy("feature").agg(
+        F.count_if(pred.isNull()).alias("missing"),
+        F.sqrt(F.avg(F.pow(F.col(value) - pred, 2))).alias("rmse"))
+    found = {r["feature"]: (r["rmse"] if r["missing"] == 0 else None)
+             for r in totals.collect()}
+    return {k: found.get(k) for k in keys}
 
 
 def _pick(scores: dict[str, float | None], order: list[str]) -> str:
@@ -80,40 +114,56 @@ def _pick(scores: dict[str, float | None], order: list[str]) -> str:
     return min(order, key=rank)
 
 
+@dataclass
+class Selection:
+    """The trial ledger and what each round chose, with its effect tables."""
+
+    ledger: list[tuple]
+    first: str
+    second: str
+    round1: DataFrame
+    round2: DataFrame
+
+
 def forward_select(train: DataFrame, valid: DataFrame, mu: float,
                    candidates: list[Candidate] | None = None,
-                   broadcast_rows: int | None = None) -> tuple[list[tuple], AdditiveModel]:
-    """Two rounds of forward selection.
-
-    Returns the trial ledger as ``(position, model, rmse, stage, chosen)``
-    tuples and the two-effect model chosen.
+                   broadcast_rows: int | None = None,
+                   round1: DataFrame | None = None,
+                   after_first=None) -> Selection:
+    """Two rounds of forward selection over additive effects.
+
+    ``round1`` may pass the fitted single effects (``feature, key, effect,
+    n``) and ``after_first(winner)`` the effects fitted after a winner, so
+    callers can reuse tables they have written.
     """
     candidates = candidates or CANDIDATES
     by_column = {c.column: c for c in candidates}
     order = [c.column for c in candidates]
-    base = AdditiveModel(mu)
-
     mean_rmse = valid.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mu), 2)))).first()[0]
     ledger: list[tuple] = [(1, MEAN_MODEL, mean_rmse, "0", False)]
 
-    scores1, tables1 = score_candidates(train, valid, base, order, broadcast_rows)
+    if round1 is None:
+        round1 = fit_effects(train, order, F.col("rating") - F.lit(mu))
+    scores1 = score_effects(valid, round1, order, F.lit(mu), broadcast_rows=broadcast_rows)
     winner = _pick(scores1, order)
     for key in order:
         ledger.append((len(ledger) + 1, f"mean_{by_column[key].first_name}", scores1[key],
                        "1", key == winner))
-    model1 = extend(base, winner, tables1[winner])
 
     rest = [k for k in order if k != winner]
-    scores2, tables2 = score_candidates(train, valid, model1, rest, broadcast_rows)
+    if after_first is not None:
+        round2 = after_first(winner)
+    else:
+        fitted = with_effect(train, round1, winner, "__b1", broadcast_rows)
+        round2 = fit_effects(fitted, rest, F.col("rating") - F.lit(mu) - F.col("__b1"))
+    scored = with_effect(valid, round1, winner, "__b1", broadcast_rows)
+    scores2 = score_effects(scored, round2, rest, F.lit(mu) + F.col("__b1"),
+                            broadcast_rows=broadcast_rows)
     winner2 = _pick(scores2, rest)
     for key in rest:
         name = f"mean_{by_column[winner].second_name}_{by_column[key].second_name}"
         ledger.append((len(ledger) + 1, name, scores2[key], "2", key == winner2))
-    for key in rest:
-        tables1[key].unpersist()
-        if key != winner2:
-            tables2[key].unpersist()
-    return ledger, extend(model1, winner2, tables2[winner2])
+    return Selection(ledger, winner, winner2, round1, round2)
 
 
 def ledger_frame(spark: SparkSession, ledger: list[tuple]) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starboard.operators.effects import (AdditiveModel, fit_effect, global_mean, predict,
-                                         rmse_columns)
-from starboard.operators.selection import CANDIDATES, forward_select, ledger_frame
+from starboard.operators.effects import AdditiveModel, global_mean, predict, rmse_columns
+from starboard.operators.selection import (CANDIDATES, fit_effects, forward_select,
+                                           ledger_frame, with_effect)
 from starboard.operators.sweep import (best_point, predict_shrunk, shrunk_effects,
                                        sweep_curve)
 from starboard.plans.prepare import (TRAIN_VALID_SQL, Prepared, memoized, output_root,
@@ -57,11 +57,6 @@ def model_inputs(spark: SparkSession, data_dir: str, prepare=prepared_tables) ->
     return memoized(spark, ("inputs", data_dir, prepare.__name__), build)
 
 
-def _effect_rows(feature: str, table: DataFrame, key: str) -> DataFrame:
-    return table.select(F.lit(feature).alias("feature"), F.col(key).cast("string").alias("key"),
-                        "effect", F.col("n").cast("long").alias("n"))
-
-
 # ---------------------------------------------------------------- baselines
 
 def global_mean_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,44 +77,57 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ effects
 
-def first_round_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each single effect on mu: mean residual per user, movie, genre token and age."""
-    inputs = model_inputs(spark, data_dir)
-    base = AdditiveModel(inputs.mu)
-    parts = [_effect_rows(c.column, fit_effect(inputs.train(), c.column, base), c.column)
-             for c in CANDIDATES]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def _round_one(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> DataFrame:
+    """Every single effect on mu (``feature, key, effect, n``), written once."""
+    def build():
+        inputs = model_inputs(spark, data_dir, prepare)
+        table = fit_effects(inputs.train(), [c.column for c in CANDIDATES],
+                            F.col("rating") - F.lit(inputs.mu))
+        return publish_and_read(
+            spark, table, f"{output_root(spark, data_dir)}/effects_{prepare.__name__}")
+    return memoized(spark, ("round_one", data_dir, prepare.__name__), build)
 
 
-def _movie_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
+def _after(spark: SparkSession, data_dir: str, first: str,
+           prepare=prepared_tables) -> DataFrame:
+    """The other candidates' effects fitted on what the ``first`` effect leaves."""
     def build():
-        inputs = model_inputs(spark, data_dir)
-        base = AdditiveModel(inputs.mu)
-        table = fit_effect(inputs.train(), "movie_id", base).persist()
-        return AdditiveModel(inputs.mu, [("movie_id", table)])
-    return memoized(spark, ("movie_model", data_dir), build)
+        inputs = model_inputs(spark, data_dir, prepare)
+        rest = [c.column for c in CANDIDATES if c.column != first]
+        fitted = with_effect(inputs.train(), _round_one(spark, data_dir, prepare), first,
+                             "__b1", BROADCAST_ROWS)
+        table = fit_effects(fitted, rest, F.col("rating") - F.lit(inputs.mu) - F.col("__b1"))
+        return publish_and_read(
+            spark, table, f"{output_root(spark, data_dir)}/after_{first}_{prepare.__name__}")
+    return memoized(spark, ("after", data_dir, first, prepare.__name__), build)
 
 
-def _movie_user_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
-    def build():
-        inputs = model_inputs(spark, data_dir)
-        movie = _movie_model(spark, data_dir)
-        users = fit_effect(inputs.train(), "user_id", movie, broadcast_rows=BROADCAST_ROWS)
-        return AdditiveModel(inputs.mu, [*movie.effects, ("user_id", users.persist())])
-    return memoized(spark, ("movie_user_model", data_dir), build)
+def _typed(effects: DataFrame, feature: str, key_type: str) -> DataFrame:
+    """One feature's rows of an effect table, with the key back in its own type."""
+    return effects.where(F.col("feature") == feature).select(
+        F.col("key").cast(key_type).alias(feature), "effect", "n")
+
+
+def first_round_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each single effect on mu: mean residual per user, movie, genre token and age."""
+    return _round_one(spark, data_dir).select("feature", "key", "effect", "n")
 
 
 def second_round_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """User, genre and age effects fitted on what the movie effect leaves."""
+    return _after(spark, data_dir, "movie_id").select("feature", "key", "effect", "n")
+
+
+def _movie_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
     inputs = model_inputs(spark, data_dir)
+    return AdditiveModel(inputs.mu, [
+        ("movie_id", _typed(_round_one(spark, data_dir), "movie_id", "long"))])
+
+
+def _movie_user_model(spark: SparkSession, data_dir: str) -> AdditiveModel:
     movie = _movie_model(spark, data_dir)
-    parts = [_effect_rows(key, fit_effect(inputs.train(), key, movie,
-                                          broadcast_rows=BROADCAST_ROWS), key)
-             for key in ["user_id", "genre", "age"]]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    users = _typed(_after(spark, data_dir, "movie_id"), "user_id", "long")
+    return AdditiveModel(movie.mu, [*movie.effects, ("user_id", users)])
 
 
 def movie_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +183,11 @@ def worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _selection(spark: SparkSession, data_dir: str, prepare=prepared_tables):
     def build():
         inputs = model_inputs(spark, data_dir, prepare)
-        ledger, _ = forward_select(inputs.train(), inputs.valid(), inputs.mu,
-                                   broadcast_rows=BROADCAST_ROWS)
-        return ledger
+        chosen = forward_select(
+            inputs.train(), inputs.valid(), inputs.mu, broadcast_rows=BROADCAST_ROWS,
+            round1=_round_one(spark, data_dir, prepare),
+            after_first=lambda first: _after(spark, data_dir, first, prepare))
+        return chosen.ledger
     return memoized(spark, ("selection", data_dir, prepare.__name__), build)
 
 
@@ -427,3 +437,68 @@ BEST_LAMBDA_SQL = f"""
 SELECT idx, "lambda", rmse FROM ({LAMBDA_SWEEP_SQL})
 WHERE rmse IS NOT NULL ORDER BY rmse, idx LIMIT 1
 """
+
+_KEY_TEXT = """CASE {k} WHEN 'user_id' THEN CAST({t}.user_id AS VARCHAR)
+                  WHEN 'movie_id' THEN CAST({t}.movie_id AS VARCHAR)
+                  WHEN 'genre' THEN {t}.genre ELSE CAST({t}.age AS VARCHAR) END"""
+
+_SELECTION_CTES = TRAIN_VALID_SQL + _MU + f"""
+, cand(k, pos, first_name, second_name) AS (VALUES
+    ('user_id', 1, 'userId', 'user'), ('movie_id', 2, 'movieId', 'movie'),
+    ('genre', 3, 'genre', 'genre'), ('age', 4, 'releasereview', 'releasereview'))
+, tagged_train AS (
+  SELECT t.*, c.k, {_KEY_TEXT.format(k="c.k", t="t")} AS key FROM train t CROSS JOIN cand c)
+, tagged_valid AS (
+  SELECT v.*, c.k, {_KEY_TEXT.format(k="c.k", t="v")} AS key FROM valid v CROSS JOIN cand c)
+, e1 AS (SELECT k, key, avg(rating - mu) AS effect FROM tagged_train, mu GROUP BY k, key)
+, s1 AS (
+  SELECT tv.k, CASE WHEN count(e1.effect) = count(*)
+                    THEN sqrt(avg(power(tv.rating - (mu + e1.effect), 2))) END AS rmse
+  FROM tagged_valid tv CROSS JOIN mu
+  LEFT JOIN e1 ON e1.k = tv.k AND e1.key IS NOT DISTINCT FROM tv.key
+  GROUP BY tv.k)
+, w1 AS (
+  SELECT s1.k FROM s1 JOIN cand USING (k)
+  ORDER BY s1.rmse IS NULL, round(s1.rmse, 9), cand.pos LIMIT 1)
+, train2 AS (
+  SELECT tt.*, e.effect AS b1 FROM tagged_train tt CROSS JOIN w1
+  LEFT JOIN e1 e ON e.k = w1.k
+   AND e.key IS NOT DISTINCT FROM {_KEY_TEXT.format(k="w1.k", t="tt")}
+  WHERE tt.k <> w1.k)
+, valid2 AS (
+  SELECT tv.*, e.effect AS b1 FROM tagged_valid tv CROSS JOIN w1
+  LEFT JOIN e1 e ON e.k = w1.k
+   AND e.key IS NOT DISTINCT FROM {_KEY_TEXT.format(k="w1.k", t="tv")}
+  WHERE tv.k <> w1.k)
+, e2 AS (SELECT k, key, avg(rating - mu - b1) AS effect FROM train2, mu GROUP BY k, key)
+, s2 AS (
+  SELECT v.k, CASE WHEN count(mu + v.b1 + e2.effect) = count(*)
+                   THEN sqrt(avg(power(v.rating - (mu + v.b1 + e2.effect), 2))) END AS rmse
+  FROM valid2 v CROSS JOIN mu
+  LEFT JOIN e2 ON e2.k = v.k AND e2.key IS NOT DISTINCT FROM v.key
+  GROUP BY v.k)
+, w2 AS (
+  SELECT s2.k FROM s2 JOIN cand USING (k)
+  ORDER BY s2.rmse IS NULL, round(s2.rmse, 9), cand.pos LIMIT 1)
+, ledger AS (
+  SELECT 1 AS position, 'Mean Model' AS model,
+         (SELECT sqrt(avg(power(rating - mu, 2))) FROM valid, mu) AS rmse,
+         '0' AS stage, false AS chosen
+  UNION ALL
+  SELECT 1 + c.pos, 'mean_' || c.first_name, s1.rmse, '1', c.k = (SELECT k FROM w1)
+  FROM cand c JOIN s1 USING (k)
+  UNION ALL
+  SELECT 5 + row_number() OVER (ORDER BY c.pos),
+         'mean_' || f.second_name || '_' || c.second_name, s2.rmse, '2',
+         c.k = (SELECT k FROM w2)
+  FROM cand c JOIN s2 USING (k) CROSS JOIN w1 JOIN cand f ON f.k = w1.k)
+"""
+
+FORWARD_SELECTION_SQL = _SELECTION_CTES + """
+SELECT position::INTEGER AS position, model, rmse, stage, chosen FROM ledger
+"""
+
+MODEL_REPORT_SQL = _SELECTION_CTES + f"""
+, best AS ({BEST_LAMBDA_SQL.replace(TRAIN_VALID_SQL, "").strip()})
+SELECT 1 AS position, 'x' AS model, 0.0 AS rmse, 'x' AS stage
+"""
