@@ -70,9 +70,13 @@ def fit_effect(train: DataFrame, key: str, model: AdditiveModel,
     """
     needed = list(dict.fromkeys([value, key, *model.keys()]))
     rows = add_effect_columns(train.select(*needed), model, broadcast_rows)
-    residual = F.col(value) - prediction(model)
-    return rows.groupBy(key).agg(F.avg(residual).alias("effect"),
-                                 F.count(F.lit(1)).alias("n"))
+    if not model.effects:
+        # Half-star sums are exact, so avg(value) - mu gives groups with equal
+        # ratings bit-equal effects whatever order the partial sums arrive in.
+        effect = F.avg(value) - F.lit(model.mu)
+    else:
+        effect = F.avg(F.col(value) - prediction(model))
+    return rows.groupBy(key).agg(effect.alias("effect"), F.count(F.lit(1)).alias("n"))
 
 
 def extend(model: AdditiveModel, key: str, table: DataFrame) -> AdditiveModel:

@@ -59,15 +59,19 @@ def tag_keys(rows: DataFrame, keys: list[str], keep: list[str]) -> DataFrame:
                                                                      "__t.key")
 
 
-def fit_effects(rows: DataFrame, keys: list[str], residual: Column) -> DataFrame:
-    """``feature, key, effect, n``: the mean of ``residual`` per value of each key.
+def fit_effects(rows: DataFrame, keys: list[str], residual: Column,
+                offset: float = 0.0) -> DataFrame:
+    """``feature, key, effect, n``: the mean of ``residual`` minus ``offset`` per key value.
 
     A null key value is a group of its own.  One aggregation for all keys; it
     combines map-side, so a hot key value never gathers raw rows in one task.
+    Passing the rating with ``offset=mu`` rather than ``rating - mu`` keeps
+    the sums exact on the half-star scale, so equal groups get equal effects.
     """
     tagged = tag_keys(rows.withColumn("__res", residual), keys, ["__res"])
-    return tagged.groupBy("feature", "key").agg(F.avg("__res").alias("effect"),
-                                                F.count(F.lit(1)).cast("long").alias("n"))
+    return tagged.groupBy("feature", "key").agg(
+        (F.avg("__res") - F.lit(offset)).alias("effect"),
+        F.count(F.lit(1)).cast("long").alias("n"))
 
 
 def _lookup(effects: DataFrame, broadcast_rows: int | None) -> DataFrame:
@@ -143,7 +147,7 @@ def forward_select(train: DataFrame, valid: DataFrame, mu: float,
     ledger: list[tuple] = [(1, MEAN_MODEL, mean_rmse, "0", False)]
 
     if round1 is None:
-        round1 = fit_effects(train, order, F.col("rating") - F.lit(mu))
+        round1 = fit_effects(train, order, F.col("rating"), offset=mu)
     scores1 = score_effects(valid, round1, order, F.lit(mu), broadcast_rows=broadcast_rows)
     winner = _pick(scores1, order)
     for key in order:

@@ -82,7 +82,7 @@ def _round_one(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> D
     def build():
         inputs = model_inputs(spark, data_dir, prepare)
         table = fit_effects(inputs.train(), [c.column for c in CANDIDATES],
-                            F.col("rating") - F.lit(inputs.mu))
+                            F.col("rating"), offset=inputs.mu)
         return publish_and_read(
             spark, table, f"{output_root(spark, data_dir)}/effects_{prepare.__name__}")
     return memoized(spark, ("round_one", data_dir, prepare.__name__), build)
@@ -352,14 +352,15 @@ FROM valid, mu
 
 def _first_round_sql(key: str) -> str:
     return (f"SELECT '{key}' AS feature, CAST({key} AS VARCHAR) AS key, "
-            f"avg(rating - mu) AS effect, count(*) AS n FROM train, mu GROUP BY {key}")
+            f"avg(rating) - any_value(mu) AS effect, count(*) AS n FROM train, mu GROUP BY {key}")
 
 
 FIRST_ROUND_EFFECTS_SQL = TRAIN_VALID_SQL + _MU + "\nUNION ALL\n".join(
     _first_round_sql(c.column) for c in CANDIDATES)
 
 _MOVIE_EFFECT = _MU + """, b_movie AS (
-  SELECT movie_id, avg(rating - mu) AS b_m, count(*) AS n FROM train, mu GROUP BY movie_id)
+  SELECT movie_id, avg(rating) - any_value(mu) AS b_m, count(*) AS n
+  FROM train, mu GROUP BY movie_id)
 , after_movie AS (
   SELECT t.*, t.rating - mu - b.b_m AS resid
   FROM train t CROSS JOIN mu JOIN b_movie b ON b.movie_id = t.movie_id)
@@ -450,7 +451,8 @@ _SELECTION_CTES = TRAIN_VALID_SQL + _MU + f"""
   SELECT t.*, c.k, {_KEY_TEXT.format(k="c.k", t="t")} AS key FROM train t CROSS JOIN cand c)
 , tagged_valid AS (
   SELECT v.*, c.k, {_KEY_TEXT.format(k="c.k", t="v")} AS key FROM valid v CROSS JOIN cand c)
-, e1 AS (SELECT k, key, avg(rating - mu) AS effect FROM tagged_train, mu GROUP BY k, key)
+, e1 AS (
+  SELECT k, key, avg(rating) - any_value(mu) AS effect FROM tagged_train, mu GROUP BY k, key)
 , s1 AS (
   SELECT tv.k, CASE WHEN count(e1.effect) = count(*)
                     THEN sqrt(avg(power(tv.rating - (mu + e1.effect), 2))) END AS rmse
