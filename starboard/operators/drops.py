@@ -94,6 +94,19 @@ def drop_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, rejected
 
 
+def catalogue_fields(line: Column) -> list[Column]:
+    """``movie_id, raw_title, genres`` of a ``movies.dat`` line.
+
+    Only the first two ``::`` split; a missing field is the empty string and
+    ``movie_id`` is null unless the first field is a decimal integer.
+    """
+    parts = F.split(_strip_cr(line), "::", 3)
+    first = F.get(parts, 0)
+    return [F.when(first.rlike(_DIGITS), first.try_cast("long")).alias("movie_id"),
+            F.coalesce(F.get(parts, 1), F.lit("")).alias("raw_title"),
+            F.coalesce(F.get(parts, 2), F.lit("")).alias("genres")]
+
+
 def drop_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(parsed, quarantine)`` of ``movies.dat`` lines.
 
@@ -101,13 +114,8 @@ def drop_catalogue(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     otherwise copied exactly, quotes and white space included.
     """
     movies = lines.where(F.col("member") == MOVIES_MEMBER)
-    parts = F.split(_strip_cr(F.col("line")), "::", 3)
-    first = F.get(parts, 0)
-    movie_id = F.when(first.rlike(_DIGITS), first.try_cast("long"))
-    typed = movies.select(
-        "archive", "line_no", "received_at", "line", movie_id.alias("movie_id"),
-        F.coalesce(F.get(parts, 1), F.lit("")).alias("raw_title"),
-        F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"))
+    typed = movies.select("archive", "line_no", "received_at", "line",
+                          *catalogue_fields(F.col("line")))
     parsed = typed.where(F.col("movie_id").isNotNull()).select(*PARSED_MOVIE_COLUMNS)
     rejected = typed.where(F.col("movie_id").isNull()).select(
         "archive", "line_no", "received_at", "line", F.lit("bad_movie_id").alias("reason"))
