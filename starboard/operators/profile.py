@@ -20,6 +20,21 @@ def group_profile(rows: DataFrame, key: str, value: str = "rating") -> DataFrame
                                  F.count(F.lit(1)).alias("total_ratings"))
 
 
+def parts_profile(rows: DataFrame, parts: list[str], value: str = "rating") -> DataFrame:
+    """``part, value, avg_rating, total_ratings`` for each column in ``parts``.
+
+    Every row is tagged once per part and one aggregation profiles all parts,
+    so the rows are read once however many parts there are; the aggregate
+    combines map-side, so the shuffle carries one row per distinct value and
+    task.  The part columns must share a type; a null value is its own group.
+    """
+    tags = F.array(*[F.struct(F.lit(p).alias("part"), F.col(p).alias("value"))
+                     for p in parts])
+    tagged = rows.select(F.col(value).alias("__v"), F.explode(tags).alias("__t"))
+    return (tagged.groupBy(F.col("__t.part").alias("part"), F.col("__t.value").alias("value"))
+            .agg(F.avg("__v").alias("avg_rating"), F.count(F.lit(1)).alias("total_ratings")))
+
+
 def size_ranks(profile: DataFrame, k: int, descending: bool = True,
                size: str = "total_ratings") -> DataFrame:
     """Sizes whose competition rank is at most ``k``: ``size, rank``.

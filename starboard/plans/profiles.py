@@ -26,6 +26,9 @@ TOP_MOVIES = 35
 TOP_AGES = 15
 BOTTOM_AGES = 15
 
+# The time columns profiled by time_profile.
+TIME_PARTS = ["rating_year", "rating_month", "rating_hour", "release_year"]
+
 # The columns whose distinct values are counted, in report order.
 COUNTED_COLUMNS = ["user_id", "movie_id", "genre", "age"]
 
@@ -165,6 +168,18 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
                            ).select("position", *FEATURE_COLUMNS)
 
 
+def time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and training rows per rating year, month and hour and per release year.
+
+    The time features are derived for every feature row; this is their
+    profile, to show whether when a rating was given or how old the movie was
+    shifts the mean, before trying them as effects.
+    """
+    return prof.parts_profile(train_rows(spark, data_dir), TIME_PARTS).select(
+        "part", F.col("value").cast("int"), "avg_rating",
+        F.col("total_ratings").cast("long"))
+
+
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: distinct rating pairs, genre-grain rows, users and movies."""
     prepared = prepared_tables(spark, data_dir)
@@ -280,6 +295,10 @@ FROM train
 ORDER BY position LIMIT 10
 """
 
+TIME_PROFILE_SQL = TRAIN_VALID_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{part}' AS part, {part}::INTEGER AS value, avg(rating) AS avg_rating, "
+    f"count(*) AS total_ratings FROM train GROUP BY {part}" for part in TIME_PARTS)
+
 SPLIT_SUMMARY_SQL = TRAIN_VALID_SQL + """
 SELECT p.split, p.ratings, coalesce(f.rows, 0) AS rows, p.users, p.movies
 FROM (SELECT split, count(*) AS ratings, count(DISTINCT user_id) AS users,

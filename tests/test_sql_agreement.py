@@ -47,6 +47,7 @@ CASES = {
     "age_summary": (profiles.age_summary, profiles.AGE_SUMMARY_SQL),
     "movie_labels": (profiles.movie_labels, profiles.MOVIE_LABELS_SQL),
     "rating_distribution": (profiles.rating_distribution, profiles.RATING_DISTRIBUTION_SQL),
+    "time_profile": (profiles.time_profile, profiles.TIME_PROFILE_SQL),
     "global_mean": (modeling.global_mean_report, modeling.GLOBAL_MEAN_SQL),
     "mean_baseline": (modeling.mean_baseline, modeling.MEAN_BASELINE_SQL),
     "first_round_effects": (modeling.first_round_effects, modeling.FIRST_ROUND_EFFECTS_SQL),
