@@ -170,6 +170,64 @@ def forward_select(train: DataFrame, valid: DataFrame, mu: float,
     return Selection(ledger, winner, winner2, round1, round2)
 
 
+def forward_select_all(train: DataFrame, valid: DataFrame, mu: float,
+                       candidates: list[Candidate] | None = None,
+                       broadcast_rows: int | None = None,
+                       keep=None) -> list[tuple]:
+    """Forward selection continued while the round's best effect lowers the RMSE.
+
+    Round r fits every remaining candidate on what mu and the r - 1 chosen
+    effects leave, scores each added to them, and chooses the best (nine
+    decimals, null losing, ties by candidate order) only if it beats the
+    model so far; otherwise the round is logged with nothing chosen and the
+    search stops.  Rounds 1 and 2 are those of :func:`forward_select`.
+    ``keep(table, round)`` may materialize each round's effect table (for
+    example write it and read it back) so later rounds do not recompute it.
+    Returns ledger rows ``position, model, rmse, stage, chosen``.
+    """
+    candidates = candidates or CANDIDATES
+    by_column = {c.column: c for c in candidates}
+    remaining = [c.column for c in candidates]
+    best = valid.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(mu), 2)))).first()[0]
+    ledger: list[tuple] = [(1, MEAN_MODEL, best, "0", False)]
+    chosen: list[str] = []
+    train_rows, valid_rows = train, valid
+    while remaining:
+        stage = len(chosen) + 1
+        earlier = [F.col(f"__e{i}") for i in range(1, stage)]
+        if chosen:
+            residual = F.col("rating") - F.lit(mu)
+            for e in earlier:
+                residual = residual - e
+            effects = fit_effects(train_rows, remaining, residual)
+        else:
+            effects = fit_effects(train_rows, remaining, F.col("rating"), offset=mu)
+        if keep is not None:
+            effects = keep(effects, stage)
+        base = F.lit(mu)
+        for e in earlier:
+            base = base + e
+        scores = score_effects(valid_rows, effects, remaining, base,
+                               broadcast_rows=broadcast_rows)
+        winner = _pick(scores, remaining)
+        gains = (scores[winner] is not None
+                 and (best is None or round(scores[winner], 9) < round(best, 9)))
+        for key in remaining:
+            names = ([by_column[key].first_name] if not chosen else
+                     [by_column[k].second_name for k in [*chosen, key]])
+            ledger.append((len(ledger) + 1, "mean_" + "_".join(names), scores[key],
+                           str(stage), gains and key == winner))
+        if not gains:
+            break
+        column = f"__e{stage}"
+        train_rows = with_effect(train_rows, effects, winner, column, broadcast_rows)
+        valid_rows = with_effect(valid_rows, effects, winner, column, broadcast_rows)
+        chosen.append(winner)
+        remaining.remove(winner)
+        best = scores[winner]
+    return ledger
+
+
 def ledger_frame(spark: SparkSession, ledger: list[tuple]) -> DataFrame:
     """The handful of ledger rows as a DataFrame."""
     return spark.createDataFrame(ledger, LEDGER_SCHEMA)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from starboard.operators.effects import AdditiveModel, global_mean, predict, rmse_columns
 from starboard.operators.selection import (CANDIDATES, fit_effects, forward_select,
-                                           ledger_frame, with_effect)
+                                           forward_select_all, ledger_frame, with_effect)
 from starboard.operators.sweep import (best_point, predict_shrunk, shrunk_effects,
                                        sweep_curve)
 from starboard.plans.prepare import (TRAIN_VALID_SQL, Prepared, memoized, output_root,
@@ -198,6 +198,29 @@ def forward_selection_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_and_read(spark, out, f"{output_root(spark, data_dir)}/selection_ledger")
 
 
+def forward_selection_all_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward selection run until no remaining effect lowers the validation RMSE.
+
+    The two-round ledger stops after the second choice; this one goes on
+    while adding an effect still helps, so it shows whether the genre or age
+    effect earns a place after movie and user.  Each round's effect table is
+    written once and read back.
+    """
+    def build():
+        inputs = model_inputs(spark, data_dir)
+        root = output_root(spark, data_dir)
+        train = inputs.train().select("rating", *[c.column for c in CANDIDATES])
+        valid = inputs.valid().select("rating", *[c.column for c in CANDIDATES])
+
+        def keep(table: DataFrame, stage: int) -> DataFrame:
+            return publish_and_read(spark, table, f"{root}/selection_all_effects_{stage}")
+        ledger = forward_select_all(train, valid, inputs.mu, broadcast_rows=BROADCAST_ROWS,
+                                    keep=keep)
+        return publish_and_read(spark, ledger_frame(spark, ledger),
+                                f"{root}/selection_all_ledger")
+    return memoized(spark, ("selection_all", data_dir), build)
+
+
 # -------------------------------------------------------------------- sweep
 
 def _curve(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> DataFrame:
