@@ -34,6 +34,10 @@ def build_session(app_name: str = "starboard", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (deduplication, aggregates) lives on local disk in
+        # RocksDB rather than on the executor heap, so it may outgrow memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

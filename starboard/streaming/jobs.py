@@ -162,10 +162,24 @@ def current_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- day counts
 
 def count_daily_ratings(spark: SparkSession, ratings_path: str, out_dir: str,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Distinct valid ratings per UTC day of rating time, republished after each batch."""
+                        max_files_per_trigger: int | None = None,
+                        redelivery_horizon: str | None = None) -> None:
+    """Distinct valid ratings per UTC day of rating time, republished after each batch.
+
+    An exact repeat carries the same ``ingest_ts`` as its first copy.  With no
+    ``redelivery_horizon`` every distinct row stays in the deduplication state
+    (disk-backed with the RocksDB state store), so a repeat is caught however
+    late it lands.  A horizon such as ``"7 days"`` puts a watermark on
+    ``ingest_ts``: state older than the newest ingest time minus the horizon
+    is dropped, which bounds the state, and rows whose ingest time is older
+    than that are no longer counted.  Rows late in *rating* time are never
+    dropped either way: the day aggregate has no watermark and holds one row
+    per day.
+    """
     log = log_stream(spark, ratings_path, RATINGS_SCHEMA, max_files_per_trigger)
     valid = log.where(is_valid_rating_row(F.col("rating"), F.col("ts_epoch")))
+    if redelivery_horizon:
+        valid = valid.withWatermark("ingest_ts", redelivery_horizon)
     counts = (valid.dropDuplicates(RATING_COLUMNS)
               .groupBy(utc_date("ts_epoch").alias("rating_date"))
               .agg(F.count(F.lit(1)).alias("n")))
