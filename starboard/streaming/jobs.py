@@ -120,15 +120,15 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
     stats_path = f"{out_dir}/movie_stats_log"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        candidates = _pair_candidates(batch).withColumn("batch_id", F.lit(batch_id))
-        candidates.write.mode("append").parquet(changes_path)
-        touched = broadcast_if_small(spark.read.parquet(changes_path)
-                                     .where(F.col("batch_id") == batch_id)
+        # Each batch writes its own folder, overwritten if the batch is replayed.
+        batch_changes = f"{changes_path}/batch_id={batch_id}"
+        _pair_candidates(batch).write.mode("overwrite").parquet(batch_changes)
+        touched = broadcast_if_small(spark.read.parquet(batch_changes)
                                      .select("movie_id").distinct())
         current = _pair_candidates(spark.read.parquet(changes_path)
                                    .join(touched, "movie_id", "left_semi"))
-        (_movie_stats(current).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("append").parquet(stats_path))
+        (_movie_stats(current)
+         .write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}"))
 
     valid = log.where(is_valid_rating_row(F.col("rating"), F.col("ts_epoch")))
     store = (valid.writeStream.foreachBatch(upsert)
