@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starboard.functions.time import time_parts
 from starboard.operators.effects import AdditiveModel, global_mean, predict, rmse_columns
 from starboard.operators.selection import (CANDIDATES, fit_effects, forward_select,
                                            forward_select_all, ledger_frame, with_effect)
@@ -337,9 +338,8 @@ LEDGER_OUT = T.StructType([
 ])
 
 
-def _report(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
-    ledger = _selection(spark, data_dir, prepare)
-    best = _best(spark, data_dir, prepare)
+def _comparison_rows(ledger: list[tuple], best) -> list[tuple]:
+    """The mean model, each chosen selection model and the penalized model."""
     mean_row = ledger[0]
     chosen = [row for row in ledger if row[4]]
     rows = [(1, mean_row[1], mean_row[2], "0")]
@@ -347,11 +347,51 @@ def _report(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
         rows.append((pos, "mean_movie" if name == "mean_movieId" else name, score, stage))
     rows.append((len(rows) + 1, REGULARIZED_MODEL,
                  None if best is None else float(best["rmse"]), "lambda"))
+    return rows
+
+
+def _report(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
+    rows = _comparison_rows(_selection(spark, data_dir, prepare),
+                            _best(spark, data_dir, prepare))
     out = spark.createDataFrame(rows, LEDGER_OUT)
     return publish_and_read(spark, out,
                             f"{output_root(spark, data_dir)}/model_report_{prepare.__name__}")
 
 
+def rating_grain_rows(pairs: DataFrame) -> DataFrame:
+    """Rating-grain candidate columns: one row per rating, never per genre token.
+
+    A rating has no single genre token, so its genre candidate is the movie's
+    whole genre list text; the rating age is as at genre grain.
+    """
+    year = time_parts("ts_epoch")["rating_year"]
+    return pairs.select("user_id", "movie_id", "rating", F.col("genres").alias("genre"),
+                        (year - F.col("release_year")).cast("int").alias("age"))
+
+
+def rating_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four-row model comparison with every rating weighted once.
+
+    Same split, candidates and penalty grid as the model report, but mu, the
+    effects and every RMSE are computed over ratings instead of genre rows,
+    so a movie with many genres no longer weighs more.
+    """
+    def build():
+        prepared = prepared_tables(spark, data_dir)
+        train = rating_grain_rows(prepared.train_pairs())
+        valid = rating_grain_rows(prepared.valid_pairs())
+        mu = global_mean(train)
+        ledger = forward_select(train, valid, mu, broadcast_rows=BROADCAST_ROWS).ledger
+        pairs = ["user_id", "movie_id", "rating"]
+        curve = sweep_curve(train.select(*pairs), valid.select(*pairs), mu,
+                            broadcast_rows=BROADCAST_ROWS)
+        out = spark.createDataFrame(_comparison_rows(ledger, best_point(curve).first()),
+                                    LEDGER_OUT)
+        return publish_and_read(spark, out,
+                                f"{output_root(spark, data_dir)}/rating_grain_report")
+    return memoized(spark, ("rating_grain_report", data_dir), build)
+
+
 def report_for(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
     """The four-row ledger over the split that ``prepare(spark, data_dir)`` gives."""
     return _report(spark, data_dir, prepare)

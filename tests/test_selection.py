@@ -8,6 +8,7 @@ import pytest
 
 from starboard.operators.selection import CANDIDATES, forward_select_all
 from starboard.plans import modeling
+from starboard.plans.prepare import prepared_tables
 
 KEYS = [c.column for c in CANDIDATES]
 SCHEMA = "rating DOUBLE, user_id BIGINT, movie_id BIGINT, genre STRING, age INT"
@@ -106,3 +107,24 @@ def test_first_two_rounds_equal_two_round_ledger(spark, data_root):
     assert [r[4] for r in two[:5]] == [r[4] for r in every[:5]]
     if len(every) > 8:
         assert [r[4] for r in two] == [r[4] for r in every[:8]]
+
+
+def test_rating_grain_report_matches_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    prepared = prepared_tables(spark, folder)
+    cols = ["rating", *KEYS]
+    train = modeling.rating_grain_rows(prepared.train_pairs()).select(*cols).toPandas()
+    valid = modeling.rating_grain_rows(prepared.valid_pairs()).select(*cols).toPandas()
+    ledger = _brute_force(train.astype({"age": "Int64"}), valid.astype({"age": "Int64"}))
+    report = sorted(tuple(r) for r in modeling.rating_grain_report(spark, folder).collect())
+    assert [r[0] for r in report] == [1, 2, 3, 4]
+    assert report[0][1] == "Mean Model" and report[0][2] == pytest.approx(ledger[0][2], 1e-9)
+    first = [row for row in ledger if row[3] == "1"]
+    winner = min(first, key=lambda r: (r[2] is None, round(r[2] or 0, 9), r[0]))
+    assert report[1][2] == pytest.approx(winner[2], 1e-9)
+    second = [row for row in ledger if row[3] == "2"]
+    best2 = min(r[2] for r in second if r[2] is not None)
+    assert report[2][2] == pytest.approx(best2, 1e-9)
+    curve = [r.rmse for r in modeling.rating_grain_sweep(spark, folder).collect()
+             if r.rmse is not None]
+    assert report[3][2] == pytest.approx(min(curve), 1e-12)
