@@ -34,6 +34,10 @@ def build_session(app_name: str = "starboard", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # The penalty sweep aggregates one column per grid point (over 100);
+        # above the default field limit its stage would run without
+        # whole-stage code generation.
+        "spark.sql.codegen.maxFields": "256",
         # Streaming state (deduplication, aggregates) lives on local disk in
         # RocksDB rather than on the executor heap, so it may outgrow memory.
         "spark.sql.streaming.stateStore.providerClass":
