@@ -10,8 +10,9 @@ Three long-running jobs read logs as they land:
   rating log.  Each micro-batch reduces its valid rows to one candidate per
   (user, movie), the greatest (ts_epoch, ingest_ts, rating), and appends the
   candidates to a change log; the store is the same maximum over the change
-  log.  Because a maximum ignores repeats, a micro-batch replayed after a
-  failure changes nothing, and a late row with an older ts_epoch can never
+  log, kept in one folder per batch (overwritten on replay) and split by
+  movie bucket.  Because a maximum ignores repeats, a micro-batch replayed
+  after a failure changes nothing, and a late row with an older ts_epoch can never
   replace a newer rating.  :func:`compact_clean_store` folds the change log
   into a new version of the store table.  Per-movie count and mean of the
   current ratings are refreshed in the same micro-batch for the movies it
@@ -107,6 +108,14 @@ def _pair_candidates(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PAIR).agg(best).select(*PAIR, *[F.col(f"best.{c}") for c in _BEST])
 
 
+# Change-log partitions per batch; a batch re-reads only its movies' buckets.
+MOVIE_BUCKETS = 64
+
+
+def _movie_bucket():
+    return F.pmod(F.xxhash64("movie_id"), F.lit(MOVIE_BUCKETS)).cast("int")
+
+
 def _movie_stats(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                          F.avg("rating").alias("avg_rating"))
@@ -120,13 +129,15 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
     stats_path = f"{out_dir}/movie_stats_log"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Each batch writes its own folder, overwritten if the batch is replayed.
+        # Each batch writes its own folder, overwritten if the batch is replayed,
+        # split by movie bucket so the re-read below prunes to touched buckets.
         batch_changes = f"{changes_path}/batch_id={batch_id}"
-        _pair_candidates(batch).write.mode("overwrite").parquet(batch_changes)
+        (_pair_candidates(batch).withColumn("movie_bucket", _movie_bucket())
+         .write.mode("overwrite").partitionBy("movie_bucket").parquet(batch_changes))
         touched = broadcast_if_small(spark.read.parquet(batch_changes)
-                                     .select("movie_id").distinct())
+                                     .select("movie_bucket", "movie_id").distinct())
         current = _pair_candidates(spark.read.parquet(changes_path)
-                                   .join(touched, "movie_id", "left_semi"))
+                                   .join(touched, ["movie_bucket", "movie_id"], "left_semi"))
         (_movie_stats(current)
          .write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}"))
 
