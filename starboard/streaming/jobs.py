@@ -8,12 +8,12 @@ Three long-running jobs read logs as they land:
   stop and restart neither loses nor repeats rows.
 * :func:`maintain_clean_store` keeps the clean rating store current from the
   rating log.  Each micro-batch reduces its valid rows to one candidate per
-  (user, movie), the greatest (ts_epoch, ingest_ts, rating), and appends the
-  candidates to a change log; the store is the same maximum over the change
-  log, kept in one folder per batch (overwritten on replay) and split by
-  movie bucket.  Because a maximum ignores repeats, a micro-batch replayed
-  after a failure changes nothing, and a late row with an older ts_epoch can never
-  replace a newer rating.  :func:`compact_clean_store` folds the change log
+  (user, movie), the greatest (ts_epoch, ingest_ts, rating), and adds the
+  candidates to a change log, one folder per batch (overwritten on replay)
+  split by movie bucket; the store is the same maximum over the change log.
+  Because a maximum ignores repeats, a micro-batch replayed after a failure
+  changes nothing, and a late row with an older ts_epoch can never replace a
+  newer rating.  :func:`compact_clean_store` folds the change log
   into a new version of the store table.  Per-movie count and mean of the
   current ratings are refreshed in the same micro-batch for the movies it
   touched.  Invalid rows go to a quarantine file sink.
