@@ -381,14 +381,26 @@ def rating_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
         train = rating_grain_rows(prepared.train_pairs())
         valid = rating_grain_rows(prepared.valid_pairs())
         mu = global_mean(train)
-        ledger = forward_select(train, valid, mu, broadcast_rows=BROADCAST_ROWS).ledger
+        root = output_root(spark, data_dir)
+        order = [c.column for c in CANDIDATES]
+        # Each round's effects are written once; scoring and the next round
+        # read them back instead of refitting.
+        round1 = publish_and_read(spark, fit_effects(train, order, F.col("rating"), offset=mu),
+                                  f"{root}/rating_grain_effects")
+
+        def after(first: str) -> DataFrame:
+            fitted = with_effect(train, round1, first, "__b1", BROADCAST_ROWS)
+            rest = [k for k in order if k != first]
+            table = fit_effects(fitted, rest, F.col("rating") - F.lit(mu) - F.col("__b1"))
+            return publish_and_read(spark, table, f"{root}/rating_grain_after_{first}")
+        ledger = forward_select(train, valid, mu, broadcast_rows=BROADCAST_ROWS,
+                                round1=round1, after_first=after).ledger
         pairs = ["user_id", "movie_id", "rating"]
         curve = sweep_curve(train.select(*pairs), valid.select(*pairs), mu,
                             broadcast_rows=BROADCAST_ROWS)
         out = spark.createDataFrame(_comparison_rows(ledger, best_point(curve).first()),
                                     LEDGER_OUT)
-        return publish_and_read(spark, out,
-                                f"{output_root(spark, data_dir)}/rating_grain_report")
+        return publish_and_read(spark, out, f"{root}/rating_grain_report")
     return memoized(spark, ("rating_grain_report", data_dir), build)
 
 
