@@ -8,6 +8,7 @@ from starboard.operators.effects import global_mean
 from starboard.operators.features import attach_catalogue, explode_features
 from starboard.operators.selection import forward_select
 from starboard.operators.sweep import shrunk_effects
+from starboard.plans import profiles
 from starboard.plans.prepare import clean_table, prepared_tables
 from starboard.sources.tables import read_movies
 
@@ -81,3 +82,25 @@ def test_selection_recovers_planted_effects(spark):
     valid = spark.createDataFrame(rows[cut:], schema)
     chosen = forward_select(train, valid, global_mean(train))
     assert (chosen.first, chosen.second) == ("movie_id", "user_id")
+
+
+def test_approximate_profiles_stay_within_their_error(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    train = prepared_tables(spark, folder).train().select(
+        "user_id", "movie_id", "genre", "age", "rating").toPandas()
+    approx = {r.column_name: r.n for r in profiles.approx_distinct_counts(spark, folder).collect()}
+    for col in ("user_id", "movie_id", "genre", "age"):
+        exact = train[col].dropna().nunique()
+        assert abs(approx[col] - exact) <= max(2, 0.04 * exact), col
+    quartiles = profiles.approx_movie_quartiles(spark, folder).toPandas()
+    by_movie = {m: g.rating.to_numpy() for m, g in train.groupby("movie_id")}
+    assert set(quartiles.movie_id) == set(by_movie)
+    for row in quartiles.itertuples():
+        values = by_movie[row.movie_id]
+        n = len(values)
+        assert row.n == n
+        slack = n / 10_000 + 1
+        for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            assert q in set(values)
+            assert (values <= q).sum() >= p * n - slack
+            assert (values < q).sum() <= p * n + slack
