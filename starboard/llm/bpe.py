@@ -58,15 +58,23 @@ def split_words(text: str) -> list[str]:
     return words
 
 
+def squeeze(data: bytes) -> bytes:
+    """``data`` compressed, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def expand(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+
+
 def pack(values: np.ndarray) -> bytes:
-    """``values`` as compressed unsigned 32-bit integers, after their number."""
-    data = values.astype("<u4").tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+    """``values`` as compressed unsigned 32-bit integers: all low bytes first, all high ones last."""
+    return squeeze(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def unpack(data: bytes) -> np.ndarray:
-    size = 4 * int.from_bytes(data[:8], "little")
-    return np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), dtype="<u4")
+    planes = np.frombuffer(expand(data), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -105,7 +113,7 @@ def list_words(docs: DataFrame, buckets: int, batch_chars: int) -> DataFrame:
             cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
             for k in range(buckets):
                 if cuts[k] < cuts[k + 1]:
-                    own = BETWEEN.join([words[w] for w in order[cuts[k]:cuts[k + 1]]])
+                    own = squeeze(BETWEEN.join([words[w] for w in order[cuts[k]:cuts[k + 1]]]))
                     rows.append((batch, k, own, None, None, None, None))
             yield pd.DataFrame(rows, columns=["batch", "bucket", "words", "doc_ids", "sizes",
                                               "places", "buckets"])
@@ -123,7 +131,7 @@ def encode_words(listed: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         rows = []
         for batch, bucket, words in zip(frame.batch, frame.bucket, frame.words):
             found = []
-            for word in words.split(BETWEEN):
+            for word in expand(words).split(BETWEEN):
                 ids = known.get(word)
                 if ids is None:
                     text = word.decode("utf-8", "surrogatepass")
