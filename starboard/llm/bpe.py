@@ -148,8 +148,29 @@ def encode_words(listed: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 encode, "batch string, bucket int, ids binary, sizes binary"))
 
 
-def set_ids(listed: DataFrame, encoded: DataFrame) -> DataFrame:
-    """Put the words' ids in their places: ``doc_id``, ``n_tokens`` and ``ids`` per text."""
+class TokenTable:
+    """The bytes of every token, to decode ids with."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        table = [b""] * len(self.sizes)
+        for token, rank in ranks.items():
+            self.sizes[rank], table[rank] = len(token), token
+        self.data = np.frombuffer(b"".join(table), dtype=np.uint8)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def decode(self, ids: bytes) -> bytes:
+        found = np.frombuffer(ids, dtype="<u4")
+        return gather(self.data, self.starts[found], self.sizes[found]).tobytes()
+
+
+def set_ids(listed: DataFrame, encoded: DataFrame, ranks: dict[bytes, int] | None) -> DataFrame:
+    """Put the words' ids in their places: ``doc_id``, ``n_tokens`` and ``ids`` per text.
+
+    With ``ranks``, ``decoded`` has the bytes that the ids stand for.
+    """
+    shared = listed.sparkSession.sparkContext.broadcast(ranks) if ranks else None
+
     def join(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         words = words.sort_values("bucket")
         ids = np.concatenate([unpack(x) for x in words.ids])
@@ -165,24 +186,28 @@ def set_ids(listed: DataFrame, encoded: DataFrame) -> DataFrame:
             rows.append((doc_id, len(found), found.tobytes()))
             done += n
         result = pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids"])
+        if shared:
+            result["decoded"] = list(map(TokenTable(shared.value).decode, result.ids))
         return result.astype({"doc_id": "Int64"})
 
     texts = listed.where(F.col("bucket").isNull()).select(
         "batch", "doc_ids", "sizes", "places", "buckets")
     return texts.groupBy("batch").cogroup(encoded.groupBy("batch")).applyInPandas(
-        join, "doc_id long, n_tokens long, ids binary")
+        join, "doc_id long, n_tokens long, ids binary" + (", decoded binary" if ranks else ""))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
-                 buckets: int | None = None, batch_chars: int = BATCH_CHARS) -> DataFrame:
+                 decoded: bool = False, buckets: int | None = None,
+                 batch_chars: int = BATCH_CHARS) -> DataFrame:
     """Encode the texts of ``docs`` (``doc_id``, ``text``) without special tokens.
 
     One row per input row, repeated and null ids included: ``ids`` holds the
     token ids as little-endian unsigned 32-bit integers.  A null text is empty.
+    With ``decoded``, the ids are decoded at once, as ``decode_ids`` would.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     listed = written(spark, list_words(docs, buckets, batch_chars), "words")
-    return set_ids(listed, encode_words(listed, ranks))
+    return set_ids(listed, encode_words(listed, ranks), ranks if decoded else None)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -191,15 +216,9 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        sizes = np.zeros(max(shared.value.values()) + 1, dtype=np.int64)
-        table = [b""] * len(sizes)
-        for token, rank in shared.value.items():
-            sizes[rank], table[rank] = len(token), token
-        data, starts = np.frombuffer(b"".join(table), dtype=np.uint8), np.cumsum(sizes) - sizes
+        table = TokenTable(shared.value)
         for column in columns:
-            found = (np.frombuffer(ids, dtype="<u4") for ids in column)
-            yield pd.Series([gather(data, starts[ids], sizes[ids]).tobytes() for ids in found],
-                            dtype=object)
+            yield column.map(table.decode)
 
     return encoded.withColumn("decoded", decode("ids"))
 
@@ -207,7 +226,6 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the text decoded from them, per document."""
     ranks = read_ranks("byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(spark, read_documents(spark, data_dir), ranks)
-    return decode_ids(encoded, ranks).select(
+    return encode_texts(spark, read_documents(spark, data_dir), ranks, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
