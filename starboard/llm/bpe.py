@@ -22,11 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starboard.llm.tables import read_documents, written
+from starboard.llm.tables import read_documents
 from starboard.llm.tokenizers import encoding, read_ranks
 
 BATCH_CHARS = 16_000_000
@@ -100,7 +101,10 @@ def list_words(docs: DataFrame, buckets: int, batch_chars: int) -> DataFrame:
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, (ids, texts) in enumerate(batches(frames)):
-            batch = f"{TaskContext.get().partitionId()}-{number}"
+            content = xxhash.xxh3_128()
+            for text in texts:
+                content.update(text.encode() + BETWEEN)
+            batch = f"{TaskContext.get().partitionId()}-{number}-{content.hexdigest()}"
             numbers, places, sizes = Numbering(), [], []
             for text in texts:
                 words = split_words(text)
@@ -172,6 +176,8 @@ def set_ids(listed: DataFrame, encoded: DataFrame, ranks: dict[bytes, int] | Non
     shared = listed.sparkSession.sparkContext.broadcast(ranks) if ranks else None
 
     def join(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        if texts.empty or words.empty:
+            raise RuntimeError("the texts came in another order when read again; store them first")
         words = words.sort_values("bucket")
         ids = np.concatenate([unpack(x) for x in words.ids])
         in_order = np.concatenate([unpack(x) for x in words.sizes]).astype(np.int64)
@@ -204,9 +210,13 @@ def encode_texts(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
     One row per input row, repeated and null ids included: ``ids`` holds the
     token ids as little-endian unsigned 32-bit integers.  A null text is empty.
     With ``decoded``, the ids are decoded at once, as ``decode_ids`` would.
+
+    The texts are split twice, for their words and for the words' places, which
+    costs less than storing the places in between.  ``docs`` must therefore give its
+    rows in the same order each time, as a stored table does; if not, this fails.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    listed = written(spark, list_words(docs, buckets, batch_chars), "words")
+    listed = list_words(docs, buckets, batch_chars)
     return set_ids(listed, encode_words(listed, ranks), ranks if decoded else None)
 
 
