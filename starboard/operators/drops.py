@@ -27,8 +27,9 @@ from starboard.functions.stars import on_star_scale
 RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
-_DIGITS = r"^[0-9]+$"
-_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+_DIGITS = r"^[0-9]+\z"
+_PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
 
 PARSED_RATING_COLUMNS = ["archive", "line_no", "received_at", "user_id", "movie_id",
                          "rating", "ts_epoch"]
@@ -38,7 +39,7 @@ PARSED_MOVIE_COLUMNS = ["archive", "line_no", "received_at", "movie_id", "raw_ti
 
 def _strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def rating_fields(line: Column) -> Column:

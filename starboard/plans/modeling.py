@@ -19,8 +19,8 @@ from starboard.operators.selection import (CANDIDATES, fit_effects, forward_sele
                                            forward_select_all, ledger_frame, with_effect)
 from starboard.operators.sweep import (best_point, predict_shrunk, shrunk_effects,
                                        sweep_curve)
-from starboard.plans.prepare import (TRAIN_VALID_SQL, Prepared, memoized, output_root,
-                                     prepared_tables, resplit)
+from starboard.plans.prepare import (TRAIN_VALID_SQL, Prepared, both_splits, memoized,
+                                     output_root, prepared_tables, resplit)
 from starboard.sources.store import publish_and_read
 
 # Effect tables with at most this many rows are broadcast to the scoring tasks.
@@ -147,7 +147,9 @@ def rmse_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = inputs.prepared.features.select("split", "user_id", "movie_id", "rating")
     scored = predict(rows, model, BROADCAST_ROWS)
     cols = rmse_columns()
-    return scored.groupBy("split").agg(*cols).select("split", "n", "n_missing", "rmse")
+    scores = both_splits(spark).join(scored.groupBy("split").agg(*cols), "split", "left")
+    return scores.select("split", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                         F.coalesce("n_missing", F.lit(0)).cast("long").alias("n_missing"), "rmse")
 
 
 def effect_support(spark: SparkSession, data_dir: str) -> DataFrame:

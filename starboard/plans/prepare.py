@@ -23,9 +23,8 @@ from starboard.session import work_dir
 from starboard.sources.store import publish_and_read
 from starboard.sources.tables import read_movies, read_ratings
 
-PAIR_COLUMNS = ["user_id", "movie_id", "rating", "ts_epoch", "raw_title", "genres"]
-
-_LOCK = threading.RLock()
+_LOCK = threading.Lock()
+_LOCKS: dict[tuple, threading.RLock] = {}
 _MEMO: dict[tuple, object] = {}
 
 
@@ -61,15 +60,38 @@ def output_root(spark: SparkSession, source: str) -> str:
     return f"{work_dir(spark)}/starboard/{tag}"
 
 
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Path, size and time of every input file below ``data_dir``."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(data_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
+
+
 def memoized(spark: SparkSession, key: tuple, build):
-    """Compute ``build()`` once per Spark application and key."""
-    full = (spark.sparkContext.applicationId, *key)
+    """Compute ``build()`` once per Spark application, key and state of the input files.
+
+    The second part of ``key`` is the input folder.  Jobs with different keys can
+    run at the same time; a second caller of the same one waits for its result.
+    """
+    full = (spark.sparkContext.applicationId, *key, input_state(spark, key[1]))
     with _LOCK:
+        own = _LOCKS.setdefault(full, threading.RLock())
+    with own:
         if full not in _MEMO:
             _MEMO[full] = build()
         return _MEMO[full]
 
 
+def both_splits(spark: SparkSession) -> DataFrame:
+    """The names of the two splits, for reports that list a split without rows too."""
+    return spark.range(1).select(F.explode(F.array(F.lit("train"), F.lit("valid"))).alias("split"))
+
+
 def prepare_train_valid(spark: SparkSession, clean: DataFrame, movies: DataFrame,
                         out_dir: str, seed: int | str = 1, p: float | str = 0.1) -> Prepared:
     """Split clean ratings, repair cold rows and write both feature tables.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starboard.operators import profile as prof
 from starboard.operators.features import FEATURE_COLUMNS
-from starboard.plans.prepare import TRAIN_VALID_SQL, prepared_tables
+from starboard.plans.prepare import both_splits, TRAIN_VALID_SQL, prepared_tables
 
 # Near-median bands and the position ranges shown from them.
 USER_BAND = (162, 165)
@@ -188,10 +188,9 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("movie_id").alias("movies"))
     rows = prepared.features.groupBy("split").agg(F.count(F.lit(1)).alias("rows"))
-    return pairs.join(rows, "split", "left").select(
-        "split", F.col("ratings").cast("long"), F.coalesce(F.col("rows"), F.lit(0))
-        .cast("long").alias("rows"), F.col("users").cast("long"),
-        F.col("movies").cast("long"))
+    counted = both_splits(spark).join(pairs, "split", "left").join(rows, "split", "left")
+    return counted.select("split", *[F.coalesce(name, F.lit(0)).cast("long").alias(name)
+                                     for name in ("ratings", "rows", "users", "movies")])
 
 
 # DuckDB statements of the same rules over the raw tables, used in tests.

@@ -30,6 +30,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from starboard.functions.stars import is_valid_rating_row, rating_issue
@@ -116,6 +117,16 @@ def _movie_bucket():
     return F.pmod(F.xxhash64("movie_id"), F.lit(MOVIE_BUCKETS)).cast("int")
 
 
+# Declared, since a batch without valid rows writes no file to infer it from.
+CHANGES_SCHEMA = T.StructType(
+    [RATINGS_SCHEMA[name] for name in [*PAIR, *_BEST]]
+    + [T.StructField("batch_id", T.LongType()), T.StructField("movie_bucket", T.IntegerType())])
+
+
+def _read_changes(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CHANGES_SCHEMA).parquet(path)
+
+
 def _movie_stats(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                          F.avg("rating").alias("avg_rating"))
@@ -134,9 +145,9 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
         batch_changes = f"{changes_path}/batch_id={batch_id}"
         (_pair_candidates(batch).withColumn("movie_bucket", _movie_bucket())
          .write.mode("overwrite").partitionBy("movie_bucket").parquet(batch_changes))
-        touched = broadcast_if_small(spark.read.parquet(batch_changes)
+        touched = broadcast_if_small(_read_changes(spark, batch_changes)
                                      .select("movie_bucket", "movie_id").distinct())
-        current = _pair_candidates(spark.read.parquet(changes_path)
+        current = _pair_candidates(_read_changes(spark, changes_path)
                                    .join(touched, ["movie_bucket", "movie_id"], "left_semi"))
         (_movie_stats(current)
          .write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}"))
@@ -153,7 +164,7 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
 
 def current_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean ratings as of the change log: one row per pair."""
-    changes = spark.read.parquet(f"{out_dir}/changes")
+    changes = _read_changes(spark, f"{out_dir}/changes")
     return _pair_candidates(changes).select(*PAIR, "rating", "ts_epoch")
 
 
@@ -173,24 +184,16 @@ def current_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- day counts
 
 def count_daily_ratings(spark: SparkSession, ratings_path: str, out_dir: str,
-                        max_files_per_trigger: int | None = None,
-                        redelivery_horizon: str | None = None) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Distinct valid ratings per UTC day of rating time, republished after each batch.
 
-    An exact repeat carries the same ``ingest_ts`` as its first copy.  With no
-    ``redelivery_horizon`` every distinct row stays in the deduplication state
-    (disk-backed with the RocksDB state store), so a repeat is caught however
-    late it lands.  A horizon such as ``"7 days"`` puts a watermark on
-    ``ingest_ts``: state older than the newest ingest time minus the horizon
-    is dropped, which bounds the state, and rows whose ingest time is older
-    than that are no longer counted.  Rows late in *rating* time are never
-    dropped either way: the day aggregate has no watermark and holds one row
-    per day.
+    An exact repeat carries the same ``ingest_ts`` as its first copy.  Every
+    distinct row stays in the deduplication state (on disk with the RocksDB state
+    store), so a repeat is caught however late it lands, and no row is dropped
+    for being late.
     """
     log = log_stream(spark, ratings_path, RATINGS_SCHEMA, max_files_per_trigger)
     valid = log.where(is_valid_rating_row(F.col("rating"), F.col("ts_epoch")))
-    if redelivery_horizon:
-        valid = valid.withWatermark("ingest_ts", redelivery_horizon)
     counts = (valid.dropDuplicates(RATING_COLUMNS)
               .groupBy(utc_date("ts_epoch").alias("rating_date"))
               .agg(F.count(F.lit(1)).alias("n")))

@@ -85,21 +85,16 @@ def test_drop_ingest_survives_restart(spark, data_root):
     assert _sorted(spark.read.parquet(parsed_path)) == _sorted(expected)
 
 
-def test_daily_counts_with_redelivery_horizon(spark, data_root):
-    """With the log landing in ingest order, a one-day horizon loses no row."""
+def test_clean_store_survives_a_batch_without_valid_rows(spark, data_root):
+    """Three files, the middle one all invalid, with a restart in between."""
     folder = tempfile.mkdtemp(prefix="sb-stream-")
     ratings = read_ratings(spark, f"{data_root}/sf0.001")
-    staged = _land(ratings, folder, "ingest_ts", 4)
     inbox, out = f"{folder}/inbox", f"{folder}/out"
-    _move_in(spark, staged[0], inbox)
-    _move_in(spark, staged[1], inbox)
-    jobs.count_daily_ratings(spark, inbox, out, max_files_per_trigger=1,
-                             redelivery_horizon="1 day")
-    for path in staged[2:]:
-        _move_in(spark, path, inbox)
-    jobs.count_daily_ratings(spark, inbox, out, max_files_per_trigger=1,
-                             redelivery_horizon="1 day")
-    valid = ratings.where("rating IN (0.5,1.0,1.5,2.0,2.5,3.0,3.5,4.0,4.5,5.0) AND ts_epoch > 0")
-    days = (valid.distinct().groupBy(F.to_date(F.timestamp_seconds("ts_epoch")).alias("d"))
-            .agg(F.count(F.lit(1)).alias("n")))
-    assert _sorted(jobs.daily_counts(spark, out)) == _sorted(days)
+    parts = [ratings.where("user_id % 2 = 0"), ratings.limit(50).withColumn("rating", F.lit(-1.0)),
+             ratings.where("user_id % 2 = 1")]
+    for number, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{folder}/staged-{number}")
+        _move_in(spark, f"{folder}/staged-{number}", inbox)
+        jobs.maintain_clean_store(spark, inbox, out, max_files_per_trigger=1)
+    expected = clean_ratings(ratings).select("user_id", "movie_id", "rating", "ts_epoch")
+    assert _sorted(jobs.current_store(spark, out)) == _sorted(expected)
