@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starboard.operators import profile as prof
 from starboard.operators.features import FEATURE_COLUMNS
-from starboard.plans.prepare import both_splits, TRAIN_VALID_SQL, prepared_tables
+from starboard.plans.prepare import TRAIN_VALID_SQL, both_splits, prepared_tables
 
 # Near-median bands and the position ranges shown from them.
 USER_BAND = (162, 165)
