@@ -177,15 +177,14 @@ def judge(stats: DataFrame, model: RuleModel, threshold: float = 0.5) -> DataFra
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= threshold))
 
 
-def quality_filter(docs: DataFrame) -> DataFrame:
+def quality_filter(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged.
 
-    The texts are measured twice, once to fit and once to filter, so that no
-    text is shuffled and rows need no key.
+    The measured rows are written once; fitting and filtering both read them, so
+    no text is measured twice or shuffled, and rows need no key.
     """
-    stats = text_stats(docs)
-    model = fit_rules(stats)
-    return judge(stats, model).where("kept").select("row.*")
+    stats = written(spark, text_stats(docs), "measured_texts")
+    return judge(stats, fit_rules(stats)).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

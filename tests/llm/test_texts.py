@@ -124,9 +124,9 @@ def test_quality_statistics_and_filter(spark):
                          for _ in range(60))) for k in range(200)]
     bad = [(k, text.replace(" ", "### ")) for k, text in good[:20]]
     docs = spark.createDataFrame(good + [(k + 1000, text) for k, text in bad], SCHEMA)
-    kept = {r.doc_id for r in quality_rules.quality_filter(docs).collect()}
+    kept = {r.doc_id for r in quality_rules.quality_filter(spark, docs).collect()}
     assert kept == set(range(200))
-    assert quality_rules.quality_filter(docs.limit(0)).count() == 0
+    assert quality_rules.quality_filter(spark, docs.limit(0)).count() == 0
 
 
 def test_language_of_held_out_texts(spark, data_root):
