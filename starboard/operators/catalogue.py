@@ -19,7 +19,7 @@ ISSUE_CODES = ["genre_empty_token", "genre_padded", "genres_missing", "no_year",
 LONG_TITLE_CHARS = 150
 
 
-def parse_catalogue(movies: DataFrame) -> DataFrame:
+def parse_catalogue(movies: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per movie: trimmed title, release year and genre list.
 
     Title and year are null when the trimmed raw title is not ``Name (YYYY)``;
@@ -31,7 +31,8 @@ def parse_catalogue(movies: DataFrame) -> DataFrame:
         "movie_id",
         title.alias("title"),
         year.alias("release_year"),
-        genre_tokens("genres").alias("genre_list"))
+        genre_tokens("genres").alias("genre_list"),
+        *(keep or []))
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ has no effect gets no prediction, and one missing prediction makes the RMSE
 null (``n_missing`` says how many).
 
 All fits are single aggregations that combine map-side; lookups are null-safe
-equi-joins, broadcast when the effect table is counted small.
+equi-joins, which Spark broadcasts when the effect table is below its byte threshold.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starboard.operators.joins import broadcast_if_small, null_safe_join
+from starboard.operators.joins import null_safe_join
 
 
 def global_mean(rows: DataFrame, value: str = "rating") -> float | None:
@@ -41,14 +41,11 @@ def _effect_col(key: str) -> str:
     return f"b_{key}"
 
 
-def add_effect_columns(rows: DataFrame, model: AdditiveModel,
-                       broadcast_rows: int | None = None) -> DataFrame:
+def add_effect_columns(rows: DataFrame, model: AdditiveModel) -> DataFrame:
     """Look up every effect of ``model`` on ``rows`` as columns ``b_<key>``."""
     out = rows
     for key, table in model.effects:
         lookup = table.select(key, F.col("effect").alias(_effect_col(key)))
-        if broadcast_rows is not None:
-            lookup = broadcast_if_small(lookup, broadcast_rows)
         out = null_safe_join(out, lookup, [key], "left")
     return out
 
@@ -62,14 +59,14 @@ def prediction(model: AdditiveModel):
 
 
 def fit_effect(train: DataFrame, key: str, model: AdditiveModel,
-               value: str = "rating", broadcast_rows: int | None = None) -> DataFrame:
+               value: str = "rating") -> DataFrame:
     """Mean residual of ``value`` after ``model`` per value of ``key``.
 
     Returns ``key, effect, n``.  The residual needs the earlier effects looked
     up on every training row; with no earlier effect it is ``value - mu``.
     """
     needed = list(dict.fromkeys([value, key, *model.keys()]))
-    rows = add_effect_columns(train.select(*needed), model, broadcast_rows)
+    rows = add_effect_columns(train.select(*needed), model)
     if not model.effects:
         # Half-star sums are exact, so avg(value) - mu gives groups with equal
         # ratings bit-equal effects whatever order the partial sums arrive in.
@@ -83,10 +80,10 @@ def extend(model: AdditiveModel, key: str, table: DataFrame) -> AdditiveModel:
     return AdditiveModel(model.mu, [*model.effects, (key, table)])
 
 
-def predict(rows: DataFrame, model: AdditiveModel, broadcast_rows: int | None = None,
+def predict(rows: DataFrame, model: AdditiveModel,
             output: str = "prediction") -> DataFrame:
     """Add ``output`` = mu + effects to ``rows``; never clipped to the star scale."""
-    with_effects = add_effect_columns(rows, model, broadcast_rows)
+    with_effects = add_effect_columns(rows, model)
     return (with_effects.withColumn(output, prediction(model))
             .drop(*[_effect_col(k) for k in model.keys()]))
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starboard.functions.time import time_parts
 from starboard.operators.catalogue import parse_catalogue
-from starboard.operators.joins import broadcast_if_small
 
 FEATURE_COLUMNS = ["user_id", "movie_id", "rating", "title", "release_year", "genre",
                    "rating_year", "rating_month", "rating_hour", "age"]
@@ -26,11 +25,10 @@ def attach_catalogue(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     """Left-join ratings to the catalogue; ratings of unknown movies survive.
 
     Adds raw_title and genres plus the parsed title, release_year and
-    genre_list.  The catalogue is broadcast only after a row-count check.
+    genre_list.
     """
-    parsed = parse_catalogue(movies).join(
-        movies.select("movie_id", "raw_title", "genres"), "movie_id")
-    return pairs.join(broadcast_if_small(parsed), "movie_id", "left")
+    parsed = parse_catalogue(movies, keep=["raw_title", "genres"])
+    return pairs.join(parsed, "movie_id", "left")
 
 
 def explode_features(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:

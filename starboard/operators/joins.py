@@ -1,25 +1,8 @@
-"""Join helpers: size-checked broadcasts and null-safe key joins."""
+"""Null-safe key joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are shipped to every task instead of
-# shuffling the large side.  A catalogue or an effect table of a few hundred
-# thousand narrow rows is a few tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
-
-    ``df`` should be cheap to count: a scan of a small table or a persisted
-    aggregate.  Beyond the bound the plan falls back to a shuffle join, where
-    AQE can still split skewed partitions.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str],
                    how: str = "left") -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starboard.operators.joins import broadcast_if_small
 
 
 def group_profile(rows: DataFrame, key: str, value: str = "rating") -> DataFrame:
@@ -79,11 +78,9 @@ def band_slice(profile: DataFrame, key: str, lo: int, hi: int,
                                        F.col("position").cast("int"))
 
 
-def cohort_rows(rows: DataFrame, cohort: DataFrame, key: str,
-                max_broadcast: int = 100_000) -> DataFrame:
+def cohort_rows(rows: DataFrame, cohort: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` is in ``cohort`` (null matching null)."""
     keys = cohort.select(F.col(key).alias("__k")).distinct()
-    keys = broadcast_if_small(keys, max_broadcast)
     return rows.join(keys, rows[key].eqNullSafe(keys["__k"]), "left_semi")
 
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starboard.operators.joins import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -74,31 +73,28 @@ def fit_effects(rows: DataFrame, keys: list[str], residual: Column,
         F.count(F.lit(1)).cast("long").alias("n"))
 
 
-def _lookup(effects: DataFrame, broadcast_rows: int | None) -> DataFrame:
-    table = effects.select(F.col("feature").alias("__f"), F.col("key").alias("__k"),
-                           F.col("effect").alias("__e"))
-    return broadcast_if_small(table, broadcast_rows) if broadcast_rows else table
+def _lookup(effects: DataFrame) -> DataFrame:
+    return effects.select(F.col("feature").alias("__f"), F.col("key").alias("__k"),
+                          F.col("effect").alias("__e"))
 
 
-def with_effect(rows: DataFrame, effects: DataFrame, feature: str, out: str,
-                broadcast_rows: int | None = None) -> DataFrame:
+def with_effect(rows: DataFrame, effects: DataFrame, feature: str, out: str) -> DataFrame:
     """Add column ``out``: the effect of ``feature`` for each row's key (null matching null)."""
-    table = _lookup(effects.where(F.col("feature") == feature), broadcast_rows)
+    table = _lookup(effects.where(F.col("feature") == feature))
     key = F.col(feature).cast("string")
     return (rows.join(table, key.eqNullSafe(F.col("__k")), "left")
             .withColumnRenamed("__e", out).drop("__f", "__k"))
 
 
 def score_effects(rows: DataFrame, effects: DataFrame, keys: list[str], base: Column,
-                  value: str = "rating",
-                  broadcast_rows: int | None = None) -> dict[str, float | None]:
+                  value: str = "rating") -> dict[str, float | None]:
     """RMSE on ``rows`` of ``base`` plus each key's effect, all keys in one job.
 
     A row whose key value has no effect (or whose base is null) has no
     prediction, and one missing prediction makes that key's RMSE null.
     """
     tagged = tag_keys(rows.withColumn("__base", base), keys, [value, "__base"])
-    table = _lookup(effects, broadcast_rows)
+    table = _lookup(effects)
     joined = tagged.join(table, (tagged["feature"] == table["__f"])
                          & tagged["key"].eqNullSafe(table["__k"]), "left")
     pred = F.col("__base") + F.col("__e")
@@ -131,7 +127,6 @@ class Selection:
 
 def forward_select(train: DataFrame, valid: DataFrame, mu: float,
                    candidates: list[Candidate] | None = None,
-                   broadcast_rows: int | None = None,
                    round1: DataFrame | None = None,
                    after_first=None) -> Selection:
     """Two rounds of forward selection over additive effects.
@@ -148,7 +143,7 @@ def forward_select(train: DataFrame, valid: DataFrame, mu: float,
 
     if round1 is None:
         round1 = fit_effects(train, order, F.col("rating"), offset=mu)
-    scores1 = score_effects(valid, round1, order, F.lit(mu), broadcast_rows=broadcast_rows)
+    scores1 = score_effects(valid, round1, order, F.lit(mu))
     winner = _pick(scores1, order)
     for key in order:
         ledger.append((len(ledger) + 1, f"mean_{by_column[key].first_name}", scores1[key],
@@ -158,11 +153,10 @@ def forward_select(train: DataFrame, valid: DataFrame, mu: float,
     if after_first is not None:
         round2 = after_first(winner)
     else:
-        fitted = with_effect(train, round1, winner, "__b1", broadcast_rows)
+        fitted = with_effect(train, round1, winner, "__b1")
         round2 = fit_effects(fitted, rest, F.col("rating") - F.lit(mu) - F.col("__b1"))
-    scored = with_effect(valid, round1, winner, "__b1", broadcast_rows)
-    scores2 = score_effects(scored, round2, rest, F.lit(mu) + F.col("__b1"),
-                            broadcast_rows=broadcast_rows)
+    scored = with_effect(valid, round1, winner, "__b1")
+    scores2 = score_effects(scored, round2, rest, F.lit(mu) + F.col("__b1"))
     winner2 = _pick(scores2, rest)
     for key in rest:
         name = f"mean_{by_column[winner].second_name}_{by_column[key].second_name}"
@@ -172,7 +166,6 @@ def forward_select(train: DataFrame, valid: DataFrame, mu: float,
 
 def forward_select_all(train: DataFrame, valid: DataFrame, mu: float,
                        candidates: list[Candidate] | None = None,
-                       broadcast_rows: int | None = None,
                        keep=None) -> list[tuple]:
     """Forward selection continued while the round's best effect lowers the RMSE.
 
@@ -207,8 +200,7 @@ def forward_select_all(train: DataFrame, valid: DataFrame, mu: float,
         base = F.lit(mu)
         for e in earlier:
             base = base + e
-        scores = score_effects(valid_rows, effects, remaining, base,
-                               broadcast_rows=broadcast_rows)
+        scores = score_effects(valid_rows, effects, remaining, base)
         winner = _pick(scores, remaining)
         gains = (scores[winner] is not None
                  and (best is None or round(scores[winner], 9) < round(best, 9)))
@@ -220,8 +212,8 @@ def forward_select_all(train: DataFrame, valid: DataFrame, mu: float,
         if not gains:
             break
         column = f"__e{stage}"
-        train_rows = with_effect(train_rows, effects, winner, column, broadcast_rows)
-        valid_rows = with_effect(valid_rows, effects, winner, column, broadcast_rows)
+        train_rows = with_effect(train_rows, effects, winner, column)
+        valid_rows = with_effect(valid_rows, effects, winner, column)
         chosen.append(winner)
         remaining.remove(winner)
         best = scores[winner]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starboard.operators import distributions as dist
-from starboard.operators.joins import broadcast_if_small
 from starboard.plans import profiles
 from starboard.plans.prepare import memoized, output_root
 from starboard.sources.store import publish_and_read
@@ -76,13 +75,11 @@ def _cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     One scan of the training rows serves all cohorts: each row is tagged with
     its user, movie and age keys and joined once to the member table (null
     age matching null), then reduced to counts per cohort, key and rating
-    before anything is shuffled.  The member table is broadcast only after a
-    size check; ties can make a top-k cohort larger than k.
+    before anything is shuffled.  Ties can make a top-k cohort larger than k.
     """
     def build():
-        members = broadcast_if_small(
-            publish_and_read(spark, cohort_members(spark, data_dir),
-                             f"{output_root(spark, data_dir)}/cohort_members"))
+        members = publish_and_read(spark, cohort_members(spark, data_dir),
+                                   f"{output_root(spark, data_dir)}/cohort_members")
         rows = profiles.train_rows(spark, data_dir).select(
             "rating", F.explode(F.array(*[
                 F.struct(F.lit(k).alias("kind"), F.col(k).cast("string").alias("key"))

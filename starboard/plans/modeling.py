@@ -23,9 +23,6 @@ from starboard.plans.prepare import (TRAIN_VALID_SQL, Prepared, both_splits, mem
                                      output_root, prepared_tables, resplit)
 from starboard.sources.store import publish_and_read
 
-# Effect tables with at most this many rows are broadcast to the scoring tasks.
-BROADCAST_ROWS = 500_000
-
 # The final ledger row's model name.
 REGULARIZED_MODEL = "Regularized Mean, Movie, and UserId model"
 
@@ -96,7 +93,7 @@ def _after(spark: SparkSession, data_dir: str, first: str,
         inputs = model_inputs(spark, data_dir, prepare)
         rest = [c.column for c in CANDIDATES if c.column != first]
         fitted = with_effect(inputs.train(), _round_one(spark, data_dir, prepare), first,
-                             "__b1", BROADCAST_ROWS)
+                             "__b1")
         table = fit_effects(fitted, rest, F.col("rating") - F.lit(inputs.mu) - F.col("__b1"))
         return publish_and_read(
             spark, table, f"{output_root(spark, data_dir)}/after_{first}_{prepare.__name__}")
@@ -136,7 +133,7 @@ def movie_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = model_inputs(spark, data_dir)
     model = _movie_user_model(spark, data_dir)
     rows = inputs.valid().select("user_id", "movie_id", "genre", "rating")
-    return predict(rows, model, BROADCAST_ROWS).select(
+    return predict(rows, model).select(
         "user_id", "movie_id", "genre", "rating", "prediction")
 
 
@@ -145,7 +142,7 @@ def rmse_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = model_inputs(spark, data_dir)
     model = _movie_user_model(spark, data_dir)
     rows = inputs.prepared.features.select("split", "user_id", "movie_id", "rating")
-    scored = predict(rows, model, BROADCAST_ROWS)
+    scored = predict(rows, model)
     cols = rmse_columns()
     scores = both_splits(spark).join(scored.groupBy("split").agg(*cols), "split", "left")
     return scores.select("split", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
@@ -187,7 +184,7 @@ def _selection(spark: SparkSession, data_dir: str, prepare=prepared_tables):
     def build():
         inputs = model_inputs(spark, data_dir, prepare)
         chosen = forward_select(
-            inputs.train(), inputs.valid(), inputs.mu, broadcast_rows=BROADCAST_ROWS,
+            inputs.train(), inputs.valid(), inputs.mu,
             round1=_round_one(spark, data_dir, prepare),
             after_first=lambda first: _after(spark, data_dir, first, prepare))
         return chosen.ledger
@@ -217,7 +214,7 @@ def forward_selection_all_rounds(spark: SparkSession, data_dir: str) -> DataFram
 
         def keep(table: DataFrame, stage: int) -> DataFrame:
             return publish_and_read(spark, table, f"{root}/selection_all_effects_{stage}")
-        ledger = forward_select_all(train, valid, inputs.mu, broadcast_rows=BROADCAST_ROWS,
+        ledger = forward_select_all(train, valid, inputs.mu,
                                     keep=keep)
         return publish_and_read(spark, ledger_frame(spark, ledger),
                                 f"{root}/selection_all_ledger")
@@ -226,14 +223,19 @@ def forward_selection_all_rounds(spark: SparkSession, data_dir: str) -> DataFram
 
 # -------------------------------------------------------------------- sweep
 
+def weighted_valid_pairs(prepared: Prepared) -> DataFrame:
+    """Validation ratings, each with ``w``, its number of genre rows."""
+    tokens = F.greatest(F.coalesce(F.size("genre_list"), F.lit(1)), F.lit(1))
+    return prepared.valid_pairs().select("user_id", "movie_id", "rating", tokens.alias("w"))
+
+
 def _curve(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> DataFrame:
     def build():
         inputs = model_inputs(spark, data_dir, prepare)
         prepared = inputs.prepared
         fit = prepared.train_pairs().select("user_id", "movie_id", "rating")
-        valid = (prepared.valid().groupBy("user_id", "movie_id", "rating")
-                 .agg(F.count(F.lit(1)).alias("w")))
-        curve = sweep_curve(fit, valid, inputs.mu, weight="w", broadcast_rows=BROADCAST_ROWS)
+        valid = weighted_valid_pairs(prepared)
+        curve = sweep_curve(fit, valid, inputs.mu, weight="w")
         root = output_root(spark, data_dir)
         return publish_and_read(spark, curve.coalesce(1),
                                 f"{root}/lambda_curve_{prepare.__name__}")
@@ -270,7 +272,7 @@ def shrunk_effects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = model_inputs(spark, data_dir)
     lam = _chosen_lambda(spark, data_dir)
     fit = inputs.prepared.train_pairs().select("user_id", "movie_id", "rating")
-    b_m, b_u = shrunk_effects(fit, inputs.mu, lam, BROADCAST_ROWS)
+    b_m, b_u = shrunk_effects(fit, inputs.mu, lam)
     rows = (b_m.select(F.lit("movie_id").alias("feature"), F.col("movie_id").alias("key"),
                        "effect", "n")
             .unionByName(b_u.select(F.lit("user_id").alias("feature"),
@@ -285,9 +287,9 @@ def regularized_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = model_inputs(spark, data_dir)
     lam = _chosen_lambda(spark, data_dir)
     fit = inputs.prepared.train_pairs().select("user_id", "movie_id", "rating")
-    b_m, b_u = shrunk_effects(fit, inputs.mu, lam, BROADCAST_ROWS)
+    b_m, b_u = shrunk_effects(fit, inputs.mu, lam)
     rows = inputs.valid().select("user_id", "movie_id", "genre", "rating")
-    return predict_shrunk(rows, b_m, b_u, inputs.mu, BROADCAST_ROWS).select(
+    return predict_shrunk(rows, b_m, b_u, inputs.mu).select(
         "user_id", "movie_id", "genre", "rating", "prediction")
 
 
@@ -297,7 +299,7 @@ def rating_grain_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = prepared.train_pairs().select("user_id", "movie_id", "rating")
     mu = global_mean(fit)
     valid = prepared.valid_pairs().select("user_id", "movie_id", "rating")
-    return sweep_curve(fit, valid, mu, broadcast_rows=BROADCAST_ROWS).select(
+    return sweep_curve(fit, valid, mu).select(
         F.col("idx").cast("int"), F.col("lambda").cast("double"), F.col("rmse").cast("double"))
 
 
@@ -310,20 +312,16 @@ def tuned_lambda_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return resplit(spark, prepared, f"{output_root(spark, data_dir)}/tuning", seed=2)
     tuning = memoized(spark, ("tuning", data_dir), carve)
     fit_mu = global_mean(tuning.train())
-    tune_rows = (tuning.valid().groupBy("user_id", "movie_id", "rating")
-                 .agg(F.count(F.lit(1)).alias("w")))
+    tune_rows = weighted_valid_pairs(tuning)
     fit_pairs = tuning.train_pairs().select("user_id", "movie_id", "rating")
-    tune_curve = sweep_curve(fit_pairs, tune_rows, fit_mu, weight="w",
-                             broadcast_rows=BROADCAST_ROWS)
+    tune_curve = sweep_curve(fit_pairs, tune_rows, fit_mu, weight="w")
     best = best_point(tune_curve).first()
     if best is None:
         raise ValueError("every tuning point has a null RMSE")
     lam = float(best["lambda"])
     all_fit = prepared.train_pairs().select("user_id", "movie_id", "rating")
-    valid_rows = (prepared.valid().groupBy("user_id", "movie_id", "rating")
-                  .agg(F.count(F.lit(1)).alias("w")))
-    final = sweep_curve(all_fit, valid_rows, inputs.mu, grid=[(0, lam)], weight="w",
-                        broadcast_rows=BROADCAST_ROWS).first()
+    valid_rows = weighted_valid_pairs(prepared)
+    final = sweep_curve(all_fit, valid_rows, inputs.mu, grid=[(0, lam)], weight="w").first()
     return spark.range(1).select(
         F.lit(lam).cast("double").alias("lambda"),
         F.lit(best["rmse"]).cast("double").alias("tune_rmse"),
@@ -391,15 +389,14 @@ def rating_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                   f"{root}/rating_grain_effects")
 
         def after(first: str) -> DataFrame:
-            fitted = with_effect(train, round1, first, "__b1", BROADCAST_ROWS)
+            fitted = with_effect(train, round1, first, "__b1")
             rest = [k for k in order if k != first]
             table = fit_effects(fitted, rest, F.col("rating") - F.lit(mu) - F.col("__b1"))
             return publish_and_read(spark, table, f"{root}/rating_grain_after_{first}")
-        ledger = forward_select(train, valid, mu, broadcast_rows=BROADCAST_ROWS,
+        ledger = forward_select(train, valid, mu,
                                 round1=round1, after_first=after).ledger
         pairs = ["user_id", "movie_id", "rating"]
-        curve = sweep_curve(train.select(*pairs), valid.select(*pairs), mu,
-                            broadcast_rows=BROADCAST_ROWS)
+        curve = sweep_curve(train.select(*pairs), valid.select(*pairs), mu)
         out = spark.createDataFrame(_comparison_rows(ledger, best_point(curve).first()),
                                     LEDGER_OUT)
         return publish_and_read(spark, out, f"{root}/rating_grain_report")

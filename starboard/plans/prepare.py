@@ -99,8 +99,10 @@ def prepare_train_valid(spark: SparkSession, clean: DataFrame, movies: DataFrame
     ``clean`` must be materialized (it is scanned several times).  Writes
     ``<out_dir>/pairs`` and ``<out_dir>/features`` as new versions.
     """
-    flagged = stratified_holdout(clean.select("user_id", "movie_id", "rating", "ts_epoch"),
-                                 p=p, seed=seed)
+    # The repair reads the flagged rows several times.
+    flagged = publish_and_read(spark, stratified_holdout(
+        clean.select("user_id", "movie_id", "rating", "ts_epoch"), p=p, seed=seed),
+        f"{out_dir}/flagged")
     split = repair_split(flagged)
     pairs = publish_and_read(spark, attach_catalogue(split, movies), f"{out_dir}/pairs",
                              partition_by=["split"])
@@ -117,7 +119,9 @@ def resplit(spark: SparkSession, prepared: Prepared, out_dir: str, seed: int | s
     choose a penalty without touching the validation rows.
     """
     train_pairs = prepared.train_pairs().drop("split", "stratum", "held_out", "cold_reason")
-    split = repair_split(stratified_holdout(train_pairs, p=p, seed=seed))
+    flagged = publish_and_read(spark, stratified_holdout(train_pairs, p=p, seed=seed),
+                               f"{out_dir}/flagged")
+    split = repair_split(flagged)
     pairs = publish_and_read(spark, split, f"{out_dir}/pairs", partition_by=["split"])
     features = publish_and_read(spark, explode_features(pairs, keep=["split"]),
                                 f"{out_dir}/features", partition_by=["split"])

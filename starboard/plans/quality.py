@@ -16,7 +16,6 @@ from starboard.functions.stars import is_valid_rating_row, rating_issue
 from starboard.functions.time import time_parts, timestamp_utc_date, utc_timestamp
 from starboard.operators import catalogue as cat
 from starboard.operators.cleaning import RATING_COLUMNS, validate_ratings as quarantine_rows
-from starboard.operators.joins import broadcast_if_small
 from starboard.plans.prepare import (TRAIN_VALID_SQL, WHITE_SPACE_CLASS, clean_table,
                                      memoized, output_root)
 from starboard.sources.store import publish_and_read
@@ -47,7 +46,7 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcast_if_small(read_movies(spark, data_dir).select("movie_id"))
+    return read_movies(spark, data_dir).select("movie_id")
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,19 +37,24 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) ->
     return path
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest finished version of ``table``, or None."""
+def finished_folders(spark: SparkSession, table: str, prefix: str) -> Iterator[str]:
+    """Names of the finished folders of ``table`` that start with ``prefix``, last name first."""
     fs, root, jvm = _jvm_fs(spark, table)
     if not fs.exists(root):
-        return None
+        return
     names = sorted(
         (status.getPath().getName() for status in fs.listStatus(root)
-         if status.isDirectory() and status.getPath().getName().startswith("v=")),
+         if status.isDirectory() and status.getPath().getName().startswith(prefix)),
         reverse=True)
     for name in names:
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{table.rstrip('/')}/{name}"
-    return None
+            yield name
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest finished version of ``table``, or None."""
+    name = next(finished_folders(spark, table, "v="), None)
+    return name and f"{table.rstrip('/')}/{name}"
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:

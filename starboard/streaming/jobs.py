@@ -35,10 +35,9 @@ from pyspark.sql.types import StructType
 
 from starboard.functions.stars import is_valid_rating_row, rating_issue
 from starboard.functions.time import utc_date
-from starboard.operators.cleaning import PAIR, RATING_COLUMNS
+from starboard.operators.cleaning import PAIR, RATING_COLUMNS, quarantine_rows
 from starboard.operators.drops import PARSED_RATING_COLUMNS, RATINGS_MEMBER, parse_rating_lines
-from starboard.operators.joins import broadcast_if_small
-from starboard.sources.store import publish_and_read, read_latest
+from starboard.sources.store import finished_folders, publish_and_read, read_latest
 from starboard.sources.tables import DROP_LINES_SCHEMA, RATINGS_SCHEMA
 
 # Candidate per pair: the greatest of these, compared in this order.
@@ -127,6 +126,26 @@ def _read_changes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHANGES_SCHEMA).parquet(path)
 
 
+def _write_candidates(candidates: DataFrame, path: str) -> None:
+    """One file per movie bucket, more where a bucket is large."""
+    (candidates.withColumn("movie_bucket", _movie_bucket()).hint("rebalance", "movie_bucket")
+     .write.mode("overwrite").partitionBy("movie_bucket").parquet(path))
+
+
+def _folder_number(name: str | None) -> int:
+    return int(name.split("=")[1]) if name else -1
+
+
+def store_candidates(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What the store is the maximum of: the last compacted base and the batches after it."""
+    changes = _read_changes(spark, f"{out_dir}/changes")
+    base = next(finished_folders(spark, f"{out_dir}/base", "through="), None)
+    if base is None:
+        return changes.drop("batch_id")
+    later = changes.where(F.col("batch_id") > _folder_number(base))
+    return _read_changes(spark, f"{out_dir}/base/{base}").unionByName(later).drop("batch_id")
+
+
 def _movie_stats(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                          F.avg("rating").alias("avg_rating"))
@@ -143,11 +162,10 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
         # Each batch writes its own folder, overwritten if the batch is replayed,
         # split by movie bucket so the re-read below prunes to touched buckets.
         batch_changes = f"{changes_path}/batch_id={batch_id}"
-        (_pair_candidates(batch).withColumn("movie_bucket", _movie_bucket())
-         .write.mode("overwrite").partitionBy("movie_bucket").parquet(batch_changes))
-        touched = broadcast_if_small(_read_changes(spark, batch_changes)
-                                     .select("movie_bucket", "movie_id").distinct())
-        current = _pair_candidates(_read_changes(spark, changes_path)
+        _write_candidates(_pair_candidates(batch), batch_changes)
+        touched = (_read_changes(spark, batch_changes)
+                   .select("movie_bucket", "movie_id").distinct())
+        current = _pair_candidates(store_candidates(spark, out_dir)
                                    .join(touched, ["movie_bucket", "movie_id"], "left_semi"))
         (_movie_stats(current)
          .write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}"))
@@ -163,16 +181,30 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
 
 
 def current_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean ratings as of the change log: one row per pair."""
-    changes = _read_changes(spark, f"{out_dir}/changes")
-    return _pair_candidates(changes).select(*PAIR, "rating", "ts_epoch")
+    """The clean ratings as of the last batch: one row per pair."""
+    return _pair_candidates(store_candidates(spark, out_dir)).select(*PAIR, "rating", "ts_epoch")
 
 
 def compact_clean_store(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Publish the current store as a new version of ``<out>/clean_ratings``."""
+    """Publish the current store as a new version of ``<out>/clean_ratings``.
+
+    It also becomes the base that later batches and compactions start from, so
+    none of them reads the batches before it again.  Run it while no batch is being written.
+    """
+    last = max(map(_folder_number, finished_folders(spark, f"{out_dir}/changes", "batch_id=")),
+               default=-1)
+    base = _folder_number(next(finished_folders(spark, f"{out_dir}/base", "through="), None))
+    if last > base:
+        _write_candidates(_pair_candidates(store_candidates(spark, out_dir)),
+                          f"{out_dir}/base/through={last:012d}")
     return publish_and_read(spark, current_store(spark, out_dir), f"{out_dir}/clean_ratings")
 
 
+def quarantined_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The invalid rows seen so far, repeats counted, as the batch quarantine lists them."""
+    return quarantine_rows(spark.read.parquet(f"{out_dir}/quarantine").select(*RATING_COLUMNS))
+
+
 def current_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per movie, the count and mean of current ratings from its latest refresh."""
     log = spark.read.parquet(f"{out_dir}/movie_stats_log")

@@ -14,7 +14,7 @@ from starboard.operators.cleaning import clean_ratings
 from starboard.operators.effects import AdditiveModel, extend, fit_effect, predict, rmse
 from starboard.operators.profile import band_slice, top_groups
 from starboard.operators.split import repair_split, stratified_holdout
-from starboard.operators.sweep import best_point, sweep_curve
+from starboard.operators.sweep import best_point, predict_shrunk, shrunk_effects, sweep_curve
 
 RATING_SCHEMA = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, ts_epoch BIGINT, ingest_ts TIMESTAMP"
 
@@ -214,3 +214,19 @@ def test_unseen_level_makes_rmse_null(spark):
     model = extend(base, "age", fit_effect(train, "age", base))
     got = rmse(predict(valid, model)).first()
     assert got.rmse is None and got.n_missing == 1 and got.n == 2
+
+
+def test_shrunk_effects_and_predictions_by_hand(spark):
+    """Penalty 1 and mean 3, worked out as fractions; a movie without effect has no prediction."""
+    fit = spark.createDataFrame([(1, 10, 5.0), (1, 20, 2.0), (2, 10, 4.0)],
+                                "user_id BIGINT, movie_id BIGINT, rating DOUBLE")
+    movies, users = shrunk_effects(fit, 3.0, 1.0)
+    b_m = {10: Fraction(2 + 1, 2 + 1), 20: Fraction(-1, 1 + 1)}
+    b_u = {1: Fraction(2 - b_m[10] - 1 - b_m[20], 2 + 1), 2: Fraction(1 - b_m[10], 1 + 1)}
+    assert {r.movie_id: r.effect for r in movies.collect()} == pytest.approx(
+        {k: float(v) for k, v in b_m.items()})
+    assert {r.user_id: r.effect for r in users.collect()} == pytest.approx(
+        {k: float(v) for k, v in b_u.items()})
+    rows = spark.createDataFrame([(2, 20), (1, 30)], "user_id BIGINT, movie_id BIGINT")
+    got = {r.movie_id: r.prediction for r in predict_shrunk(rows, movies, users, 3.0).collect()}
+    assert got[20] == pytest.approx(float(3 + b_m[20] + b_u[2])) and got[30] is None

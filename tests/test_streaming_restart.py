@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starboard.operators import drops
-from starboard.operators.cleaning import clean_ratings
+from starboard.operators.cleaning import clean_ratings, quarantine_rows
 from starboard.sources.tables import read_drop_lines, read_ratings
 from starboard.streaming import jobs
 
@@ -98,3 +98,17 @@ def test_clean_store_survives_a_batch_without_valid_rows(spark, data_root):
         jobs.maintain_clean_store(spark, inbox, out, max_files_per_trigger=1)
     expected = clean_ratings(ratings).select("user_id", "movie_id", "rating", "ts_epoch")
     assert _sorted(jobs.current_store(spark, out)) == _sorted(expected)
+    # After a compaction the batches before it are not read again, even if they are changed.
+    jobs.compact_clean_store(spark, out)
+    extra = jobs._read_changes(spark, f"{out}/changes/batch_id=0").withColumn("rating", F.lit(9.0))
+    extra.drop("batch_id").limit(5).write.mode("append").partitionBy("movie_bucket").parquet(
+        f"{out}/changes/batch_id=0")
+    assert _sorted(jobs.current_store(spark, out)) == _sorted(expected)
+    ratings.limit(20).withColumn("rating", F.lit(5.0)).withColumn(
+        "ts_epoch", F.col("ts_epoch") + 10 ** 8).coalesce(1).write.parquet(f"{folder}/staged-9")
+    _move_in(spark, f"{folder}/staged-9", inbox)
+    jobs.maintain_clean_store(spark, inbox, out)
+    everything = spark.read.parquet(inbox)
+    assert _sorted(jobs.compact_clean_store(spark, out)) == _sorted(clean_ratings(everything))
+    assert (_sorted(jobs.quarantined_ratings(spark, out))
+            == _sorted(quarantine_rows(everything)))
