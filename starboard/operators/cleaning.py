@@ -5,9 +5,9 @@ off-scale ratings and missing times.  The clean table keeps, for each
 (user, movie), the valid row with the greatest rating time, then the latest
 ingest time, then the greatest rating.
 
-Choosing that row is written as ``max(struct(...))`` per pair rather than a
-``row_number`` window: the aggregate combines map-side, so the shuffle carries
-at most one row per pair and partition, and repeats collapse for free.
+Choosing that row is written as ``max(struct(...))`` per pair: repeats within a
+partition collapse before the shuffle.  Spark sorts for it, as it would for a
+``row_number`` window, and the two take about the same time.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(is_valid_rating_row(F.col("rating"), F.col("ts_epoch")))
 
 
-def validate_ratings(ratings: DataFrame) -> DataFrame:
-    """Quarantine rows that fail validation, one row per distinct failing row.
+def quarantine_rows(ratings: DataFrame) -> DataFrame:
+    """The rows that fail validation, one row per distinct failing row.
 
     Grouping on all five columns treats nulls as equal and NaN as equal, so
     ``n`` counts the delivered copies of each failing row.
@@ -43,14 +43,6 @@ def validate_ratings(ratings: DataFrame) -> DataFrame:
             .select(*RATING_COLUMNS, "reason", "n"))
 
 
-def validation_counts(ratings: DataFrame) -> DataFrame:
-    """One row: rows passing and rows failing validation."""
-    bad = rating_issue(F.col("rating"), F.col("ts_epoch")).isNotNull()
-    return ratings.agg(
-        F.count_if(~bad).alias("passing"),
-        F.count_if(bad).alias("failing"))
-
-
 def latest_per_pair(candidates: DataFrame, ingest_col: str = "ingest_ts",
                     keys: list[str] | None = None) -> DataFrame:
     """Keep one row per pair: greatest ts_epoch, then ingest time, then rating.

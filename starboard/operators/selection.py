@@ -4,8 +4,8 @@ Round 1 scores every candidate effect alone on top of mu; the lowest RMSE
 (compared at nine decimals, null losing, ties by candidate order) wins.
 Round 2 scores each remaining candidate fitted on the residual the winner
 leaves.  Each round is one aggregation that fits every candidate (rows are
-tagged with each candidate's key) and one join and aggregation that scores
-them all, so only a handful of scalars reach the driver.
+tagged with each candidate's key) and one that scores them all, so only a
+handful of scalars reach the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 @dataclass(frozen=True)
 class Candidate:
     """A feature column and its two display names (alone, and after a winner)."""
@@ -92,15 +91,23 @@ def score_effects(rows: DataFrame, effects: DataFrame, keys: list[str], base: Co
 
     A row whose key value has no effect (or whose base is null) has no
     prediction, and one missing prediction makes that key's RMSE null.
+
+    All rows of a key value get the same effect, so their squared error follows
+    from the count, mean and variance of what ``base`` leaves.  These combine
+    map-side: the join with the effects sees one row per key value, and a
+    popular genre or movie never gathers its ratings in one task.
     """
-    tagged = tag_keys(rows.withColumn("__base", base), keys, [value, "__base"])
+    tagged = tag_keys(rows.withColumn("__res", F.col(value) - base), keys, ["__res"])
+    groups = tagged.groupBy("feature", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("__res").isNull()).alias("unknown"),
+        F.avg("__res").alias("mean"), F.var_pop("__res").alias("variance"))
     table = _lookup(effects)
-    joined = tagged.join(table, (tagged["feature"] == table["__f"])
-                         & tagged["key"].eqNullSafe(table["__k"]), "left")
-    pred = F.col("__base") + F.col("__e")
+    joined = groups.join(table, (groups["feature"] == table["__f"])
+                         & groups["key"].eqNullSafe(table["__k"]), "left")
+    squares = F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("__e"), 2))
     totals = joined.groupBy("feature").agg(
-        F.count_if(pred.isNull()).alias("missing"),
-        F.sqrt(F.avg(F.pow(F.col(value) - pred, 2))).alias("rmse"))
+        F.count_if((F.col("unknown") > 0) | F.col("__e").isNull()).alias("missing"),
+        F.sqrt(F.sum(squares) / F.sum("n")).alias("rmse"))
     found = {r["feature"]: (r["rmse"] if r["missing"] == 0 else None)
              for r in totals.collect()}
     return {k: found.get(k) for k in keys}

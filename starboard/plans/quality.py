@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starboard.functions.stars import is_valid_rating_row, rating_issue
 from starboard.functions.time import time_parts, timestamp_utc_date, utc_timestamp
 from starboard.operators import catalogue as cat
-from starboard.operators.cleaning import RATING_COLUMNS, validate_ratings as quarantine_rows
+from starboard.operators.cleaning import RATING_COLUMNS, quarantine_rows
 from starboard.plans.prepare import (TRAIN_VALID_SQL, WHITE_SPACE_CLASS, clean_table,
                                      memoized, output_root)
 from starboard.sources.store import publish_and_read
