@@ -40,8 +40,3 @@ def genre_tokens(genres: Column | str) -> Column:
     """Split a ``|``-separated genre list, keeping empty tokens; null stays null."""
     c = F.col(genres) if isinstance(genres, str) else genres
     return F.split(c, r"\|", -1)
-
-
-def is_decimal_integer(col: Column) -> Column:
-    """True when the text is a run of ASCII digits (leading zeros allowed)."""
-    return col.rlike(r"^[0-9]+$")

@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from starboard.functions.text import (TITLE_YEAR_PATTERN, genre_tokens, title_and_year,
                                       unicode_trim)
 
-# Catalogue issue codes, reported in ascending order.
-ISSUE_CODES = ["genre_empty_token", "genre_padded", "genres_missing", "no_year",
-               "title_empty", "title_long", "title_padded"]
-
 LONG_TITLE_CHARS = 150
 
 

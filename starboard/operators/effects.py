@@ -7,7 +7,7 @@ group of its own and looks up with null matching null.  A row whose key value
 has no effect gets no prediction, and one missing prediction makes the RMSE
 null (``n_missing`` says how many).
 
-All fits are single aggregations that combine map-side; lookups are null-safe
+Effects are fitted by ``selection.fit_effects``; lookups are null-safe
 equi-joins, which Spark broadcasts when the effect table is below its byte threshold.
 """
 
@@ -58,28 +58,6 @@ def prediction(model: AdditiveModel):
     return expr
 
 
-def fit_effect(train: DataFrame, key: str, model: AdditiveModel,
-               value: str = "rating") -> DataFrame:
-    """Mean residual of ``value`` after ``model`` per value of ``key``.
-
-    Returns ``key, effect, n``.  The residual needs the earlier effects looked
-    up on every training row; with no earlier effect it is ``value - mu``.
-    """
-    needed = list(dict.fromkeys([value, key, *model.keys()]))
-    rows = add_effect_columns(train.select(*needed), model)
-    if not model.effects:
-        # Half-star sums are exact, so avg(value) - mu gives groups with equal
-        # ratings bit-equal effects whatever order the partial sums arrive in.
-        effect = F.avg(value) - F.lit(model.mu)
-    else:
-        effect = F.avg(F.col(value) - prediction(model))
-    return rows.groupBy(key).agg(effect.alias("effect"), F.count(F.lit(1)).alias("n"))
-
-
-def extend(model: AdditiveModel, key: str, table: DataFrame) -> AdditiveModel:
-    return AdditiveModel(model.mu, [*model.effects, (key, table)])
-
-
 def predict(rows: DataFrame, model: AdditiveModel,
             output: str = "prediction") -> DataFrame:
     """Add ``output`` = mu + effects to ``rows``; never clipped to the star scale."""

@@ -8,11 +8,10 @@ each task keeps its first rows and one task merges them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def group_profile(rows: DataFrame, key: str, value: str = "rating") -> DataFrame:
     """``key, avg_rating, total_ratings`` per key value; a null key is its own group."""
     return rows.groupBy(key).agg(F.avg(value).alias("avg_rating"),
@@ -108,12 +107,6 @@ def ranked_counts(rows: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def distinct_with_null(col: str) -> Column:
-    """Exact distinct values of ``col``, counting null as one value when present."""
-    return (F.count_distinct(F.col(col))
-            + F.max(F.when(F.col(col).isNull(), 1).otherwise(0))).cast("long")
-
-
 def distinct_counts(rows: DataFrame, cols: list[str]) -> DataFrame:
     """``column_name, n`` per column: exact distinct values, null counted once.
 

@@ -574,7 +574,37 @@ FORWARD_SELECTION_SQL = _SELECTION_CTES + """
 SELECT position::INTEGER AS position, model, rmse, stage, chosen FROM ledger
 """
 
-MODEL_REPORT_SQL = _SELECTION_CTES + f"""
-, best AS ({BEST_LAMBDA_SQL.replace(TRAIN_VALID_SQL, "").strip()})
-SELECT 1 AS position, 'x' AS model, 0.0 AS rmse, 'x' AS stage
+MODEL_REPORT_SQL = f"""
+WITH selection AS ({FORWARD_SELECTION_SQL}), best AS ({BEST_LAMBDA_SQL})
+SELECT 1 AS position, model, rmse, stage FROM selection WHERE stage = '0'
+UNION ALL
+SELECT (1 + row_number() OVER (ORDER BY position))::INTEGER,
+       CASE model WHEN 'mean_movieId' THEN 'mean_movie' ELSE model END, rmse, stage
+FROM selection WHERE chosen
+UNION ALL
+SELECT 4, '{REGULARIZED_MODEL}', (SELECT rmse FROM best), 'lambda'
+"""
+
+_SHRUNK = TRAIN_VALID_SQL + _MU + f"""
+, best AS ({BEST_LAMBDA_SQL})
+, fit AS (SELECT DISTINCT user_id, movie_id, rating FROM train)
+, b_movie AS (
+  SELECT movie_id, sum(rating - mu) / (count(*) + any_value("lambda")) AS effect, count(*) AS n
+  FROM fit, mu, best GROUP BY movie_id)
+, b_user AS (
+  SELECT user_id, sum(rating - mu - b.effect) / (count(*) + any_value("lambda")) AS effect,
+         count(*) AS n
+  FROM fit CROSS JOIN mu CROSS JOIN best JOIN b_movie b USING (movie_id) GROUP BY user_id)
+"""
+
+SHRUNK_EFFECTS_SQL = _SHRUNK + """
+SELECT 'movie_id' AS feature, movie_id AS key, effect, n, mu FROM b_movie, mu
+UNION ALL
+SELECT 'user_id', user_id, effect, n, mu FROM b_user, mu
+"""
+
+REGULARIZED_PREDICTIONS_SQL = _SHRUNK + """
+SELECT v.user_id, v.movie_id, v.genre, v.rating, mu + m.effect + u.effect AS prediction
+FROM valid v CROSS JOIN mu LEFT JOIN b_movie m ON m.movie_id = v.movie_id
+LEFT JOIN b_user u ON u.user_id = v.user_id
 """

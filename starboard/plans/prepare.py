@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starboard.operators.cleaning import clean_ratings
 from starboard.operators.features import FEATURE_COLUMNS, attach_catalogue, explode_features
-from starboard.operators.split import repair_split, stratified_holdout
+from starboard.operators.split import cold_rows, repair_split, stratified_holdout
 from starboard.session import work_dir
 from starboard.sources.store import publish_and_read
 from starboard.sources.tables import read_movies, read_ratings
@@ -156,9 +156,7 @@ def stratified_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings moved back to training, with the unseen side."""
-    pairs = prepared_tables(spark, data_dir).pairs
-    return (pairs.where(F.col("cold_reason").isNotNull())
-            .select("user_id", "movie_id", "rating", F.col("cold_reason").alias("reason")))
+    return cold_rows(prepared_tables(spark, data_dir).pairs)
 
 
 def train_valid_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from starboard.operators import catalogue as cat
 from starboard.operators import distributions as dist
 from starboard.operators import drops
 from starboard.operators.cleaning import clean_ratings
-from starboard.operators.effects import AdditiveModel, extend, fit_effect, predict, rmse
+from starboard.operators.effects import AdditiveModel, predict, rmse
 from starboard.operators.profile import band_slice, top_groups
+from starboard.operators.selection import fit_effects
 from starboard.operators.split import repair_split, stratified_holdout
 from starboard.operators.sweep import best_point, predict_shrunk, shrunk_effects, sweep_curve
 
@@ -179,6 +180,14 @@ def _rows(spark, pairs, explode):
     return spark.createDataFrame(rows, "user_id BIGINT, movie_id BIGINT, rating DOUBLE, genre STRING")
 
 
+def _extended(train, key, model):
+    """``model`` with the effect of ``key`` fitted on what it leaves of the training rows."""
+    left = F.col("rating") - F.col("prediction")
+    table = fit_effects(predict(train, model), [key], left).select(
+        F.col("key").cast("long").alias(key), "effect")
+    return AdditiveModel(model.mu, [*model.effects, (key, table)])
+
+
 @pytest.mark.parametrize("explode,expected", [
     (True, {"mu": Fraction(83, 28), "mean": 0.451283, "item": 0.918559,
             "item_user": 0.528543, "sweep": {0: 0.579601, 10: 0.175416, 100: 0.333632},
@@ -194,9 +203,9 @@ def test_tiny_model_matches_exact_fractions(spark, explode, expected):
     base = AdditiveModel(mu)
     scored = valid.withColumn("prediction", F.lit(mu))
     assert rmse(scored).first().rmse == pytest.approx(expected["mean"], abs=1e-6)
-    movie = extend(base, "movie_id", fit_effect(train, "movie_id", base))
+    movie = _extended(train, "movie_id", base)
     assert rmse(predict(valid, movie)).first().rmse == pytest.approx(expected["item"], abs=1e-6)
-    both = extend(movie, "user_id", fit_effect(train, "user_id", movie))
+    both = _extended(train, "user_id", movie)
     assert rmse(predict(valid, both)).first().rmse == pytest.approx(expected["item_user"],
                                                                      abs=1e-6)
     fit_pairs = train.select("user_id", "movie_id", "rating").distinct()
@@ -210,8 +219,7 @@ def test_tiny_model_matches_exact_fractions(spark, explode, expected):
 def test_unseen_level_makes_rmse_null(spark):
     train = spark.createDataFrame([(1, 3.0), (2, 4.0)], "age INT, rating DOUBLE")
     valid = spark.createDataFrame([(1, 3.5), (3, 4.0)], "age INT, rating DOUBLE")
-    base = AdditiveModel(3.5)
-    model = extend(base, "age", fit_effect(train, "age", base))
+    model = _extended(train, "age", AdditiveModel(3.5))
     got = rmse(predict(valid, model)).first()
     assert got.rmse is None and got.n_missing == 1 and got.n == 2
 

@@ -60,6 +60,12 @@ CASES = {
     "worst_movies": (modeling.worst_movies, modeling.WORST_MOVIES_SQL),
     "lambda_sweep": (modeling.lambda_sweep, modeling.LAMBDA_SWEEP_SQL),
     "best_lambda": (modeling.best_lambda, modeling.BEST_LAMBDA_SQL),
+    "forward_selection_ledger": (modeling.forward_selection_ledger,
+                                 modeling.FORWARD_SELECTION_SQL),
+    "shrunk_effects": (modeling.shrunk_effects_report, modeling.SHRUNK_EFFECTS_SQL),
+    "regularized_predictions": (modeling.regularized_predictions,
+                                modeling.REGULARIZED_PREDICTIONS_SQL),
+    "model_report": (modeling.model_report, modeling.MODEL_REPORT_SQL),
     "load_drop_ratings": (drops.load_drop_ratings, drops.LOAD_DROP_RATINGS_SQL),
     "load_drop_catalogue": (drops.load_drop_catalogue, drops.LOAD_DROP_CATALOGUE_SQL),
     "redelivered_archives": (drops.redelivered_archives, drops.REDELIVERED_ARCHIVES_SQL),
@@ -108,3 +114,35 @@ def test_job_matches_reference_sql(spark, tables, name):
     result = con.execute(sql)
     assert got.columns == [d[0] for d in result.description]
     assert _rows(tuple(r) for r in got.collect()) == _rows(result.fetchall())
+
+
+def _with_ratings(con, ratings_sql, movies_sql="SELECT * FROM movies"):
+    """A connection whose tables are the given results; pairs occur once in the ratings."""
+    other = duckdb.connect()
+    ratings = con.execute(f"SELECT user_id, movie_id, rating, ts_epoch, TIMESTAMP '2020-01-01' "
+                          f"AS ingest_ts FROM ({ratings_sql})").to_arrow_table()
+    movies = con.execute(f"SELECT movie_id, raw_title, genres FROM ({movies_sql})").to_arrow_table()
+    other.execute("CREATE TABLE ratings AS SELECT * FROM ratings")
+    other.execute("CREATE TABLE movies AS SELECT * FROM movies")
+    assert ratings.num_rows and movies.num_rows
+    return other
+
+
+def test_report_after_archives_is_the_report_over_merged_tables(spark, tables):
+    folder, con = tables
+    merged = _with_ratings(con, drops.MERGE_DROP_RATINGS_SQL, drops.UPSERT_CATALOGUE_SQL)
+    got = drops.refresh_after_drop(spark, folder).collect()
+    assert _rows(map(tuple, got)) == _rows(merged.execute(modeling.MODEL_REPORT_SQL).fetchall())
+
+
+def test_tuned_penalty_is_chosen_within_training(spark, tables):
+    """The training ratings are split again with seed 2; the validation rows only score."""
+    folder, con = tables
+    training = _with_ratings(con, prepare.TRAIN_VALID_SQL
+                             + "SELECT * FROM pairs WHERE split = 'train'")
+    idx, penalty, tune_rmse = training.execute(
+        modeling.BEST_LAMBDA_SQL.replace("md5('1:'", "md5('2:'")).fetchone()
+    valid_rmse = con.execute(
+        f"SELECT rmse FROM ({modeling.LAMBDA_SWEEP_SQL}) WHERE idx = {idx}").fetchone()[0]
+    got = modeling.tuned_lambda_report(spark, folder).collect()
+    assert _rows(map(tuple, got)) == _rows([(penalty, tune_rmse, valid_rmse)])

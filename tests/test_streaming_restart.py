@@ -110,5 +110,6 @@ def test_clean_store_survives_a_batch_without_valid_rows(spark, data_root):
     jobs.maintain_clean_store(spark, inbox, out)
     everything = spark.read.parquet(inbox)
     assert _sorted(jobs.compact_clean_store(spark, out)) == _sorted(clean_ratings(everything))
-    assert (_sorted(jobs.quarantined_ratings(spark, out))
-            == _sorted(quarantine_rows(everything)))
+    # As text, since a missing rating may be NaN, which equals nothing.
+    assert (sorted(map(repr, jobs.quarantined_ratings(spark, out).collect()))
+            == sorted(map(repr, quarantine_rows(everything).collect())))
