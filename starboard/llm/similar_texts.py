@@ -232,9 +232,23 @@ def similar_texts(spark: SparkSession, docs: DataFrame, similarity: float = SIMI
 
 
 def first_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those similar to one with a smaller id."""
-    later = similar_texts(spark, docs).where("class_id < doc_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each class of similar texts: that with the smallest id.
+
+    Rows are told apart by a number of their own, so repeated rows and rows without
+    id are copies like any others, and different texts may share an id.  Rows
+    without id come last; ties go by the text's hash.
+    """
+    numbered = written(spark, docs.select(
+        F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    classes = similar_texts(spark, numbered.select(F.col("number").alias("doc_id"), "row.text"))
+    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id",
+                     F.xxhash64("row.text").alias("hash"), "number")
+    linked = written(spark, classes.where("n_links > 0").select(
+        F.col("doc_id").alias("number"), "class_id").join(
+        numbered.select("number", order.alias("order")), "number"), "linked_texts")
+    first = linked.groupBy("class_id").agg(F.min("order").alias("first")).select("first.number")
+    later = linked.select("number").join(first, "number", "left_anti")
+    return numbered.join(later, "number", "left_anti").select("row.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

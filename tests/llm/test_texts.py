@@ -86,6 +86,18 @@ def test_similar_texts_equal_brute_force(spark, block):
         None: (None, 0)} | {a: (roots[a], len(links[a])) for a in grams}
 
 
+def test_one_whole_text_stays_of_repeated_and_unnamed_rows(spark):
+    draw = random.Random(8)
+    texts = [" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(150)) for _ in range(4)]
+    near = texts[0].rsplit(" ", 1)[0] + " end"
+    rows = [(5, texts[0]), (5, texts[0]), (2, near), (5, texts[1]), (None, texts[2]), (None, texts[2]),
+            (None, texts[3]), (7, texts[3]), (8, None)]
+    kept = similar_texts.first_of_each_class(spark, spark.createDataFrame(rows, SCHEMA))
+    found = repeated_bytes.without_repeated_bytes(spark, kept).collect()
+    assert Counter(map(tuple, found)) == Counter(
+        [(2, near), (5, texts[1]), (None, texts[2]), (7, texts[3]), (8, None)])
+
+
 def test_packing_equals_best_fit_decreasing_one_by_one():
     draw = random.Random(1)
     for _ in range(100):
