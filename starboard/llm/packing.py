@@ -12,7 +12,6 @@ Executors then number the pieces of each length and look their place up.
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -25,7 +24,9 @@ from starboard.llm.tables import read_documents, written
 from starboard.llm.tokenizers import END_OF_TEXT, encoding, read_ranks
 
 SEQUENCE_TOKENS = 1024
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# Ends each document where pieces are compared by checksum.
+CHECKSUM_END = 2
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
 class RoomTree:
@@ -114,6 +115,7 @@ def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int = END_OF
                   capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode each text, append ``end_id`` and cut what exceeds ``capacity``.
 
+    ``ids`` has a piece's token ids, four bytes each, the lowest byte first.
     Only the first piece of a long document may be shorter than ``capacity``.
     A null text is an empty one: a single piece holding ``end_id``.
     """
@@ -128,10 +130,9 @@ def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int = END_OF
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
-                    rows.append((doc_id, piece, start, end - start,
-                                 zlib.crc32(ids[start:end].tobytes())))
+                    rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
                     start = end
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
 
@@ -171,12 +172,18 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame,
     return ranked.select(*names, "place.sequence_id", "place.offset")
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Cut and pack the texts of ``docs``: one row per piece with its place."""
-    return pack_pieces(spark, written(spark, cut_documents(docs, ranks), "pieces"))
+def pack_documents(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int],
+                   end_id: int = END_OF_TEXT) -> DataFrame:
+    """Cut and pack the texts of ``docs``: one row per piece with its token ids and place.
+
+    A training sequence is the ``ids`` of its ``sequence_id``, in order of ``offset``.
+    """
+    return pack_pieces(spark, written(spark, cut_documents(docs, ranks, end_id), "pieces"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's pieces, packed into sequences of 1024 tokens."""
-    return pack_documents(spark, read_documents(spark, data_dir),
-                          read_ranks("byte_bpe_50k.tiktoken"))
+    """Every document's pieces, packed into sequences of 1024 tokens, with checksums of their ids."""
+    packed = pack_documents(spark, read_documents(spark, data_dir),
+                            read_ranks("byte_bpe_50k.tiktoken"), CHECKSUM_END)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

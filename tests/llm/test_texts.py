@@ -127,6 +127,20 @@ def test_packed_pieces_cover_each_document(spark):
     assert {p.doc_id for p in pieces} == {*range(len(ODD)), 50}
 
 
+def test_packed_sequences_hold_the_token_ids(spark):
+    ranks = read_ranks("byte_bpe_50k.tiktoken")
+    rows = [*enumerate(ODD), (50, "word " * 3000)]
+    pieces = packing.pack_documents(spark, spark.createDataFrame(rows, SCHEMA), ranks, 7).collect()
+    texts, sequences = defaultdict(list), defaultdict(list)
+    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+        texts[p.doc_id] += np.frombuffer(p.ids, dtype="<u4").tolist()
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.offset == len(sequences[p.sequence_id])
+        sequences[p.sequence_id] += np.frombuffer(p.ids, dtype="<u4").tolist()
+    assert texts == {i: encoding(ranks).encode_ordinary(text or "") + [7] for i, text in rows}
+    assert max(map(len, sequences.values())) == 1024
+
+
 def test_quality_statistics_and_filter(spark):
     rows = [(0, None), (1, "a b c d e f a b c d e"), (2, "x # y\nsame line\nsame line\n\n")]
     stats = {r.row.doc_id: r for r in quality_rules.text_stats(spark.createDataFrame(rows, SCHEMA)).collect()}
