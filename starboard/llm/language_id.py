@@ -27,6 +27,9 @@ MAX_ORDER = 3
 UNKNOWN = "und"
 # Texts per language that the model is trained on, about; more change little.
 TRAINING_TEXTS = 1500
+# A text that takes so many times the bits per byte of a language's usual text is not in it.
+# Over 200 bytes, 99 in 100 texts of the language itself stay below 1.4; other languages begin at 1.8.
+FOREIGN = 1.6
 
 
 @dataclass
@@ -124,12 +127,10 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> ContextTrees | None:
-    """Learn from a sample of the labelled rows of ``docs`` (``doc_id``, ``lang``, ``text``).
+def draw_labelled(docs: DataFrame, texts_per_language: int, purpose: str) -> DataFrame | None:
+    """About ``texts_per_language`` labelled rows of each language, by a hash of ``doc_id``.
 
-    About ``texts_per_language`` texts of each language are drawn by a hash of
-    ``doc_id`` and used whole, which bounds the trees at any input size.
-    Without labelled text there is no model.
+    Each ``purpose`` draws anew.  None if no row is labelled.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = labelled.groupBy("lang").count().collect()
@@ -137,24 +138,38 @@ def train(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> ContextT
         return None
     share = F.create_map(*[F.lit(x) for r in sizes
                            for x in (r.lang, min(1.0, texts_per_language / r["count"]))])
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(1_000_000)) / 1_000_000
-    counts = count_grams(labelled.where(drawn < share[F.col("lang")])).toPandas()
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(purpose)), F.lit(1_000_000)) / 1_000_000
+    return labelled.where(drawn < share[F.col("lang")])
+
+
+def train(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> ContextTrees | None:
+    """Learn from a sample of the labelled rows of ``docs`` (``doc_id``, ``lang``, ``text``).
+
+    About ``texts_per_language`` texts of each language are used, and used whole,
+    which bounds the trees at any input size.  Without labelled text there is no model.
+    """
+    drawn = draw_labelled(docs, texts_per_language, "training")
+    if drawn is None:
+        return None
+    counts = count_grams(drawn).toPandas()
     return build_trees(counts) if len(counts) else None
 
 
 def predict(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to ``docs``, from ``text`` alone.
+    """Add ``lang_pred``, ``score`` and ``byte_bits`` to ``docs``, from ``text`` alone.
 
     ``score`` is the share of the best language if each language weighs
     ``2 ** -bits`` with the text's mean bits per byte times its letters, up to
-    one hundred.  A text that is null or has no letter is ``und`` with score 0.
+    one hundred.  ``byte_bits`` is that mean for the best language.  A text that is
+    null or has no letter is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, byte_bits double")
     def best(texts: pd.Series) -> pd.DataFrame:
         trees = shared.value
-        result = pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
+        result = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "byte_bits": 0.0},
+                              index=range(len(texts)))
         if trees is None:
             return result
         known = [k for k, text in enumerate(texts) if text and any(map(str.isalpha, text))]
@@ -168,11 +183,13 @@ def predict(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
             weights = np.exp2(bits.min(axis=1, keepdims=True) - bits)
             result.iloc[part, 0] = np.array(trees.languages, dtype=object)[bits.argmin(axis=1)]
             result.iloc[part, 1] = 1 / weights.sum(axis=1)
+            result.iloc[part, 2] = bits.min(axis=1) / np.minimum(sizes, 100)
         return result
 
     return (docs.withColumn("_language", best("text"))
             .select(*docs.columns, F.col("_language.lang").alias("lang_pred"),
-                    F.col("_language.score").alias("score")))
+                    F.col("_language.score").alias("score"),
+                    F.col("_language.byte_bits").alias("byte_bits")))
 
 
 def held_out() -> Column:
@@ -181,13 +198,28 @@ def held_out() -> Column:
 
 
 def known_language_filter(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text is clearly in one of the languages labelled there."""
-    named = predict(docs.select(F.struct("*").alias("row"), "text"), train(docs))
-    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("row.*")
+    """The rows of ``docs`` whose text is clearly in one of the languages labelled there.
+
+    The score only compares those languages with each other.  A text in none of them
+    shows by its code length, far above the median of the best language's own texts.
+    """
+    trees = train(docs)
+    if trees is None:
+        return docs.limit(0)
+    own = predict(draw_labelled(docs, TRAINING_TEXTS, "code lengths").select("lang", "text"), trees)
+    usual = own.where("lang = lang_pred").groupBy("lang").agg(F.median("byte_bits").alias("bits")).collect()
+    # A language of which no text was drawn sets no limit.
+    most = F.create_map(F.lit(UNKNOWN), F.lit(0.0),
+                        *[F.lit(x) for r in usual for x in (r.lang, FOREIGN * r.bits)])
+    named = predict(docs.select(F.struct("*").alias("row"), "text"), trees)
+    return named.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)
+                       & (F.col("byte_bits") <= F.coalesce(most[F.col("lang_pred")], F.lit(float("inf"))))
+                       ).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; trained on those not held out."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "lang")
     trees = train(docs.where(~held_out()))
-    return predict(docs.select("doc_id", "text", held_out().alias("held_out")), trees).drop("text")
+    return predict(docs.select("doc_id", "text", held_out().alias("held_out")), trees).drop(
+        "text", "byte_bits")

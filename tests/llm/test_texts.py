@@ -164,6 +164,17 @@ def test_language_of_held_out_texts(spark, data_root):
     assert {r.lang_pred for r in odd.collect()} == {"und"}
 
 
+@pytest.mark.parametrize("foreign", ["de", "en"])
+def test_texts_in_no_labelled_language_go(spark, data_root, foreign):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    docs = docs.where(F.length("text") > 200).withColumn("own", F.col("lang") != foreign)
+    labelled = F.col("own") & ~language_id.held_out()
+    kept = language_id.known_language_filter(docs.withColumn("lang", F.when(labelled, F.col("lang"))))
+    total, left = ({r.own: r["count"] for r in x.groupBy("own").count().collect()} for x in (docs, kept))
+    assert left[True] > 0.98 * total[True]
+    assert left.get(False, 0) < 0.02 * total[False]
+
+
 def test_earliest_line_stays(spark):
     line = "this line is in several documents"
     docs = spark.createDataFrame([(2, f"own\n{line}"), (1, f"{line}!\n{line}"), (3, None)], SCHEMA)
