@@ -2,7 +2,9 @@
 
 Each line is normalised (lower case, marks and blanks folded) and digested.  All
 digests are grouped at once and the earliest line of each, by document and
-place, stays; the others go.  What goes is reported by its place in the original
+place, stays; the others go.  A short line proves nothing alone, so it is digested
+with the lines before it and with those after it: it goes with a repeated passage
+and stays where only the line itself recurs.  What goes is reported by its place in the original
 text, so a decision can be audited or applied to another copy.
 
 The grouping adds occurrences up before it shuffles them, so a line that every
@@ -22,23 +24,49 @@ from pyspark.sql import types as T
 
 from starboard.llm.tables import read_documents, written
 
-# Shorter lines ("Yes.", "See below.") recur without being copied.
+# Shorter lines ("Yes.", "See below.") recur without being copied, so neighbours must recur too.
 MIN_WORDS = 5
 
 WORD = re.compile(r"\w+")
+# Chinese and Japanese put no blanks between words; two characters count as a word there.
+UNSPACED = "\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+COUNTED = re.compile(rf"[{UNSPACED}]{{1,2}}|[^\W{UNSPACED}]+")
 PLACES = "array<struct<start: int, length: int>>"
 
 
-def line_digest(line: str, min_words: int) -> bytes | None:
-    """Digest of the words of ``line`` in lower case; None if they are fewer than ``min_words``."""
-    words = WORD.findall(line.lower())
-    if len(words) < min_words:
-        return None
-    return hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
+def count_words(line: str) -> int:
+    return len((WORD if line.isascii() else COUNTED).findall(line))
+
+
+def line_digests(text: str, min_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(start, length, digest)`` of the lines of ``text``, by their words in lower case.
+
+    A line of fewer than ``min_words`` words has up to two digests: with as many lines
+    before it as make up that number, and with as many after it.  Lines without
+    words are passed over.
+    """
+    lines, start = [], 0
+    for line in text.split("\n"):
+        words = " ".join(WORD.findall(line.lower()))
+        if words:
+            lines.append((start, len(line), words, count_words(line)))
+        start += len(line) + 1
+    for number, (start, length, words, size) in enumerate(lines):
+        if size >= min_words:
+            yield start, length, hashlib.blake2b(words.encode(), digest_size=16).digest()
+            continue
+        for mark, step in (("<", -1), (">", 1)):
+            passage, total, other = [mark, words], size, number + step
+            while total < min_words and 0 <= other < len(lines):
+                passage.append(lines[other][2])
+                total += lines[other][3]
+                other += step
+            if total >= min_words:
+                yield start, length, hashlib.blake2b("\n".join(passage).encode(), digest_size=16).digest()
 
 
 def text_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The lines long enough to judge: ``doc_id``, ``version``, ``start``, ``length``, ``digest``.
+    """The digests of all lines: ``doc_id``, ``version``, ``start``, ``length``, ``digest``.
 
     Places are in code points and leave out the line break.
     """
@@ -46,13 +74,9 @@ def text_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         for frame in frames:
             keys, places = [], []
             for row, text in enumerate(frame.text):
-                start = 0
-                for line in text.split("\n"):
-                    digest = line_digest(line, min_words)
-                    if digest:
-                        keys.append(row)
-                        places.append((start, len(line), digest))
-                    start += len(line) + 1
+                for place in line_digests(text, min_words):
+                    keys.append(row)
+                    places.append(place)
             lines = pd.DataFrame(places, columns=["start", "length", "digest"])
             for name in ("doc_id", "version"):
                 lines[name] = frame[name].values[keys]

@@ -183,6 +183,19 @@ def test_earliest_line_stays(spark):
     assert [tuple(x) for x in found[2].removed] == [(4, len(line))]
 
 
+def test_short_lines_go_with_a_repeated_passage_only(spark):
+    passage = "See below.\nthis line is in several documents\nYes.\n\nOh no."
+    chinese = "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed"
+    docs = spark.createDataFrame([
+        (1, passage), (2, f"a line of its own here\n{passage}\nand one more line of it"),
+        (3, "some clean prose is in here\nYes.\nand some more of it there"),
+        (4, f"{chinese}\nYes."), (5, f"Yes.\n{chinese}"), (6, "Yes.\nNo.\nYes.\nNo.\nYes.")], SCHEMA)
+    found = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(spark, docs).collect()}
+    assert found == {1: passage, 2: "a line of its own here\n\nand one more line of it",
+                     3: "some clean prose is in here\nYes.\nand some more of it there",
+                     4: f"{chinese}\nYes.", 5: "Yes.", 6: "Yes.\nNo.\nYes.\nNo.\nYes."}
+
+
 @pytest.mark.parametrize("block", [1, 3, 100])
 def test_token_counts_across_blocks(spark, tmp_path, block):
     expected = []
