@@ -100,6 +100,8 @@ def window_rows(conv_id: int | None, turns: Iterator[tuple[str, str, int]], budg
             new = []
         if not new:
             repeated = sum(old[2] for old in earlier) + (system[2] if system and number else 0)
+            while earlier and repeated + turn[2] > budget:
+                repeated -= earlier.pop(0)[2]
             limit = total + budget - repeated
         new.append(turn)
         total += turn[2]
@@ -114,7 +116,8 @@ def format_windows(turns: DataFrame, ranks: dict[bytes, int], budget: int = WIND
     Returns a row per window: ``conv_id``, ``window`` (from 0), its ``text``, the
     place ``new_from`` which new turns start at, and the stretches under the
     ``loss`` mask, in code points of ``text``.  A window holds up to ``budget``
-    tokens; a single turn beyond that stands whole in a window of its own.
+    tokens; a turn that goes beyond that with the system turn alone stands whole
+    in a window without history.
     Turns with the same number are ordered by role and text, repeated rows stay,
     and a null role or text is an empty one.
     """

@@ -221,3 +221,10 @@ def test_chat_windows_read_back(spark, ranks):
     assert found.turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
     assert found.loss_sha256 == hashlib.sha256(targets.encode()).hexdigest()
     assert all(r.text.startswith("<turn system>\nbe brief</turn>") for r in windows.collect())
+
+
+def test_history_gives_way_to_a_turn_that_fits_without_it():
+    # Made-up turns with their token counts.
+    turns = [("system", "s", 50), ("user", "a", 700), ("user", "b", 100), ("user", "c", 100), ("user", "d", 850)]
+    windows = list(chat.window_rows(1, iter(turns), 1024, 256))
+    assert [w[2] for w in windows] == ["sabc", "scd"]
