@@ -5,7 +5,7 @@ vector keeps its best ``DEGREE`` neighbours.  In each round it sends itself to
 some vectors that it lists and some that list it; those who meet there are compared
 with each other, and whoever finds a better neighbour than its worst one takes
 it.  The first lists come from blocks of vectors on the same side of random
-planes.
+planes.  Rounds go on until hardly any list changes.
 
 *Search.*  Greedy: from the best vectors found so far, a query moves on to their
 neighbours, until its best ones have all been visited.
@@ -18,6 +18,7 @@ ids; the work per vector does not depend on how many there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -31,13 +32,13 @@ NEIGHBOURS = 20
 DEGREE = 60
 # Of its own neighbours, and of those that list it, a vector meets this many a round.
 MEETINGS = 25
-ROUNDS = 4
+# The graph is done when a round changes at most this share of its edges.
+CHANGED = 0.01
 # Best candidates that each vector takes from one meeting.
 TAKEN = 6
 BLOCKINGS = 8
 BLOCK = 1000
 WIDTH = 10
-HOPS = 3
 
 EDGES = "node long, other long, score float"
 
@@ -81,9 +82,9 @@ def halves(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.frombuffer(x, dtype=np.float16) for x in vectors]).astype(np.float32)
 
 
-def first_edges(nodes: DataFrame, count: int, degree: int) -> DataFrame:
+def first_edges(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     """Compare vectors within blocks on the same side of random planes, in several ways."""
-    planes = max(1, int(np.ceil(np.log2(max(count, 2) / BLOCK))))
+    planes = max(1, int(np.ceil(np.log2(max(size, 2) / BLOCK))))
 
     @F.pandas_udf("array<struct<blocking: int, side: long, along: float>>")
     def places(vectors: pd.Series) -> pd.Series:
@@ -157,7 +158,7 @@ def meet(nodes: DataFrame, edges: DataFrame, salt: int) -> DataFrame:
 
 
 def neighbour_graph(spark: SparkSession, vectors: DataFrame, degree: int = DEGREE,
-                    rounds: int = ROUNDS) -> DataFrame:
+                    changed: float = CHANGED) -> DataFrame:
     """The approximate ``degree`` nearest neighbours of each row of ``vectors``.
 
     Takes ``node`` and ``vector`` (array of float) and returns ``node``, ``other``, ``score``,
@@ -169,10 +170,12 @@ def neighbour_graph(spark: SparkSession, vectors: DataFrame, degree: int = DEGRE
 
     nodes = written(spark, vectors.select("node", coded("vector").alias("vector")), "vectors")
     edges = written(spark, merge_edges(first_edges(nodes, nodes.count(), degree), degree), "edges")
-    for k in range(rounds):
-        found = meet(nodes, edges, k)
-        edges = written(spark, merge_edges(edges.unionByName(found), degree), "edges")
-    return edges
+    for k in count():
+        before = edges
+        edges = written(spark, merge_edges(before.unionByName(meet(nodes, before, k)), degree), "edges")
+        new = edges.join(before, ["node", "other"], "left_anti").count()
+        if new <= changed * edges.count():
+            return edges
 
 
 def inner_product(a: str, b: str) -> Column:
@@ -181,12 +184,12 @@ def inner_product(a: str, b: str) -> Column:
 
 
 def greedy_search(spark: SparkSession, vectors: DataFrame, edges: DataFrame, queries: DataFrame,
-                  width: int = WIDTH, hops: int = HOPS, keep: int = 2 * NEIGHBOURS) -> DataFrame:
+                  width: int = WIDTH, keep: int = 2 * NEIGHBOURS) -> DataFrame:
     """Search the graph for the best partners of ``queries`` (``query``, ``vector``).
 
     Queries are nodes of the graph and start at their own neighbours.  In each hop
-    a query visits the neighbours of its ``width`` best finds not visited yet.
-    Returns up to ``keep`` rows ``query``, ``node``, ``score`` per query, scored in
+    a query visits the neighbours of up to ``width`` of its ``keep`` best finds, those
+    not visited yet, until there are none.  Returns up to ``keep`` rows ``query``, ``node``, ``score`` per query, scored in
     double precision.
     """
     def scored(pairs: DataFrame) -> DataFrame:
@@ -198,15 +201,17 @@ def greedy_search(spark: SparkSession, vectors: DataFrame, edges: DataFrame, que
     start = edges.join(queries.select(F.col("query").alias("node")), "node", "left_semi")
     found = written(spark, scored(start.select(F.col("node").alias("query"), F.col("other").alias("node")))
                     .withColumn("visited", F.lit(False)), "found")
-    for _ in range(hops):
-        ahead = found.where("NOT visited").withColumn("k", F.row_number().over(best)).where(
-            F.col("k") <= width).select("query", "node")
+    while True:
+        nearest = found.withColumn("k", F.row_number().over(best)).where(F.col("k") <= keep)
+        ahead = written(spark, nearest.where("NOT visited").withColumn("k", F.row_number().over(best)).where(
+            F.col("k") <= width).select("query", "node"), "ahead")
+        if ahead.isEmpty():
+            return nearest.drop("k", "visited")
         reached = ahead.join(edges, "node").select("query", F.col("other").alias("node")).distinct()
         new = reached.where("query != node").join(found, ["query", "node"], "left_anti")
         seen = found.join(ahead.withColumn("now", F.lit(True)), ["query", "node"], "left").select(
             "query", "node", "score", (F.col("visited") | F.col("now").isNotNull()).alias("visited"))
         found = written(spark, seen.unionByName(scored(new).withColumn("visited", F.lit(False))), "found")
-    return found.withColumn("k", F.row_number().over(best)).where(F.col("k") <= keep).drop("k", "visited")
 
 
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, wanted: Column,

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from starboard.llm.neighbours import nearest_neighbours
+from starboard.llm.neighbours import greedy_search, nearest_neighbours
 
 
 def test_recall_and_order(spark):
@@ -22,3 +22,13 @@ def test_recall_and_order(spark):
         assert np.allclose([r[2] for r in own], exact[query, [r[1] for r in own]])
         hits += len({r[1] for r in own} & set(np.lexsort((np.arange(600), -exact[query]))[:20].tolist()))
     assert len(found) == 600 and hits >= 0.9 * 600
+
+
+def test_search_reaches_all_that_the_graph_links(spark):
+    line = [(k, [float(k), 1.0]) for k in range(200)]
+    vectors = spark.createDataFrame(line, "node long, vector array<float>")
+    edges = vectors.where("node < 199").selectExpr(
+        "node", "node + 1 AS other", "CAST(node * (node + 1) + 1 AS float) AS score")
+    query = vectors.where("node = 192").withColumnRenamed("node", "query")
+    found = greedy_search(spark, vectors, edges, query, keep=5).collect()
+    assert {r.node for r in found} == {195, 196, 197, 198, 199}
