@@ -214,6 +214,17 @@ def greedy_search(spark: SparkSession, vectors: DataFrame, edges: DataFrame, que
         found = written(spark, seen.unionByName(scored(new).withColumn("visited", F.lit(False))), "found")
 
 
+def name_copies(vectors: DataFrame) -> DataFrame:
+    """Add ``node``, the smallest ``vec_id`` with an equal ``vector``.
+
+    The hash among the keys makes the join deal rows out anew, so adaptive execution
+    can split a vector that very many rows share.
+    """
+    first = vectors.groupBy("vector").agg(F.min("vec_id").alias("node"))
+    keyed = [df.withColumn("hash", F.xxhash64("vector")) for df in (vectors, first)]
+    return keyed[0].join(keyed[1], ["hash", "vector"]).select(*vectors.columns, "node")
+
+
 def nearest_neighbours(spark: SparkSession, vectors: DataFrame, wanted: Column,
                        neighbours: int = NEIGHBOURS) -> DataFrame:
     """The nearest other rows of each row of ``vectors`` for which ``wanted`` holds.
@@ -223,8 +234,7 @@ def nearest_neighbours(spark: SparkSession, vectors: DataFrame, wanted: Column,
     Vectors that are null, zero or not finite take no part.
     """
     vectors = vectors.select("vec_id", F.col("embedding").alias("vector")).where(usable("vector"))
-    named = written(spark, vectors.withColumn("node", F.min("vec_id").over(
-        Window.partitionBy("vector"))), "named_vectors")
+    named = written(spark, name_copies(vectors), "named_vectors")
     nodes = named.where("vec_id = node").select("node", "vector").dropDuplicates(["node"])
     asked = named.where(wanted).select("vec_id", "node")
     queries = nodes.join(asked, "node", "left_semi").withColumnRenamed("node", "query")

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from starboard.llm.neighbours import greedy_search, nearest_neighbours
+from starboard.llm.neighbours import greedy_search, name_copies, nearest_neighbours
 
 
 def test_recall_and_order(spark):
@@ -32,3 +32,25 @@ def test_search_reaches_all_that_the_graph_links(spark):
     query = vectors.where("node = 192").withColumnRenamed("node", "query")
     found = greedy_search(spark, vectors, edges, query, keep=5).collect()
     assert {r.node for r in found} == {195, 196, 197, 198, 199}
+
+
+def test_copies_of_one_vector_are_spread_over_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rows = spark.range(0, 6000, 1, 8).selectExpr("id AS vec_id", """
+        CASE WHEN id % 3 = 1 THEN array(0F, 1F) WHEN id % 3000 = 0 THEN array(-0F, 1F)
+        ELSE array(CAST(id AS float), 2F) END AS vector""")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        named = name_copies(rows).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    copies = [r for r in named if r.vector[1] == 1]
+    assert len(named) == 6000 and len(copies) == 2002
+    assert {r.node for r in copies} == {0} and all(r.node == r.vec_id for r in named if r.vector[1] == 2)
+    assert len({r.task for r in copies}) > 1
