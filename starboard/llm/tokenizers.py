@@ -18,7 +18,7 @@ END_OF_TEXT = 50256
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-_ENCODINGS: dict[int, tiktoken.Encoding] = {}
+_ENCODINGS: list[tuple[dict[bytes, int], tiktoken.Encoding]] = []
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -29,9 +29,14 @@ def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
 
 
 def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    """An encoder without special tokens, built once per Python worker and vocabulary."""
-    key = hash((len(ranks), next(iter(ranks.items()), None), max(ranks.items(), default=None)))
-    if key not in _ENCODINGS:
-        _ENCODINGS[key] = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _ENCODINGS[key]
+    """An encoder without special tokens, built once per Python worker and vocabulary.
+
+    A worker serves several jobs in turn, so vocabularies are told apart by all their entries.
+    """
+    for known, encoder in _ENCODINGS:
+        if known is ranks or known == ranks:
+            return encoder
+    encoder = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                special_tokens={})
+    _ENCODINGS.append((ranks, encoder))
+    return encoder

@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from starboard.llm import (bpe, chat, language_id, packing, quality_rules, repeated_bytes,
-                           repeated_lines, similar_texts, token_files)
+                           repeated_lines, similar_texts, token_files, tokenizers)
 from starboard.llm.tokenizers import encoding, read_ranks
 
 SCHEMA = "doc_id long, text string"
@@ -34,6 +35,23 @@ def test_encoding_equals_whole_text_encoding_and_decodes_back(spark, ranks):
     assert bpe.encode_texts(spark, docs.limit(0), ranks).count() == 0
 
 
+@pytest.mark.parametrize("order", [[0, 1], [1, 0]])
+def test_one_worker_keeps_vocabularies_apart(spark, order):
+    names = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
+    both = [read_ranks(names[k]) for k in order]
+    text = "These words and \u00e9t\u00e9 have other ids in each vocabulary"
+
+    def encode(rows):
+        tokenizers._ENCODINGS.clear()
+        for _ in rows:
+            yield [encoding(ranks).encode_ordinary(text) for ranks in both]
+
+    found = spark.sparkContext.parallelize([0], 1).mapPartitions(encode).first()
+    expected = [tiktoken.Encoding("own", pat_str=tokenizers.SPLIT_PATTERN, mergeable_ranks=ranks,
+                                  special_tokens={}).encode_ordinary(text) for ranks in both]
+    assert found == expected and found[0] != found[1]
+
+
 def repeated_by_brute_force(rows, length):
     places = defaultdict(list)
     for row, (_, text) in enumerate(rows):
