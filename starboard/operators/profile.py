@@ -59,22 +59,19 @@ def top_groups(profile: DataFrame, key: str, k: int, descending: bool = True) ->
             .select(key, "avg_rating", "total_ratings", "rank"))
 
 
-def band_slice(profile: DataFrame, key: str, lo: int, hi: int,
-               positions: list[tuple[int, int]]) -> DataFrame:
-    """Groups with ``lo <= total_ratings <= hi``, sorted by size descending then key,
-    numbered from 1, at the inclusive ``positions`` ranges; past the end gives no row.
+def nearest_median(profile: DataFrame, key: str, k: int) -> DataFrame:
+    """The ``k`` groups whose size lies nearest the median size, numbered from 1.
+
+    The median of an even number of sizes is the mean of the two in the middle.  Ties in
+    distance go to the larger group, then to the smaller key; positions run from
+    the largest group down, ties by key.
     """
-    last = max(b for _, b in positions)
-    order = [F.col("total_ratings").desc(), F.col(key).asc_nulls_first()]
-    head = (profile.where(F.col("total_ratings").between(lo, hi))
-            .orderBy(*order).limit(last))
-    numbered = head.withColumn("position", F.row_number().over(Window.orderBy(*order)))
-    keep = None
-    for a, b in positions:
-        term = F.col("position").between(a, b)
-        keep = term if keep is None else keep | term
-    return numbered.where(keep).select(key, "avg_rating", "total_ratings",
-                                       F.col("position").cast("int"))
+    median = profile.agg(F.percentile("total_ratings", 0.5)).first()[0]
+    by_size = [F.col("total_ratings").desc(), F.col(key).asc_nulls_first()]
+    # A top-k: each task keeps its k best, one task merges them.
+    near = profile.orderBy(F.abs(F.col("total_ratings") - F.lit(median)), *by_size).limit(k)
+    return near.select(key, "avg_rating", "total_ratings",
+                       F.row_number().over(Window.orderBy(*by_size)).cast("int").alias("position"))
 
 
 def cohort_rows(rows: DataFrame, cohort: DataFrame, key: str) -> DataFrame:

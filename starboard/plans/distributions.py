@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starboard.operators import distributions as dist
 from starboard.plans import profiles
-from starboard.plans.prepare import memoized, output_root
+from starboard.plans.prepare import MODEL_TABLES, memoized, output_root
 from starboard.sources.store import publish_and_read
 
 COUNT_BINS = {"user_id": 30, "movie_id": 10}
@@ -90,7 +90,7 @@ def _cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = (joined.groupBy("cohort", tagged["key"], "rating")
                   .agg(F.count(F.lit(1)).alias("cnt")))
         return publish_and_read(spark, counts, f"{output_root(spark, data_dir)}/cohort_counts")
-    return memoized(spark, ("cohort_counts", data_dir), build)
+    return memoized(spark, ("cohort_counts", data_dir), build, MODEL_TABLES)
 
 
 def cohort_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def _box_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
                                "rating", "cnt")
         return publish_and_read(spark, _cohort_counts(spark, data_dir).unionByName(genres),
                                 f"{output_root(spark, data_dir)}/box_counts")
-    return memoized(spark, ("box_counts", data_dir), build)
+    return memoized(spark, ("box_counts", data_dir), build, MODEL_TABLES)
 
 
 def cohort_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:

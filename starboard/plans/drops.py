@@ -1,7 +1,7 @@
 """Archive ingest jobs: parse delivered lines, merge them, rebuild the models.
 
 Each public function takes ``(spark, data_dir)``, where ``data_dir`` holds the
-``ratings``, ``movies`` and ``drop_lines`` parquet tables.  Parsed rows and
+``ratings``, ``movies``, ``drop_lines`` and ``drop_archives`` parquet tables.  Parsed rows and
 quarantined lines are published as tables; the merged rating store and the
 updated catalogue are new versions of their tables, so a rerun after a stop
 replaces a half-written result instead of appending to it.
@@ -10,14 +10,16 @@ replaces a half-written result instead of appending to it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starboard.operators import drops
 from starboard.operators.catalogue import upsert_catalogue as apply_catalogue
 from starboard.operators.cleaning import merge_rating_candidates
-from starboard.plans.prepare import (Prepared, memoized, output_root,
+from starboard.plans.prepare import (MODEL_TABLES, Prepared, memoized, output_root,
                                      prepare_train_valid)
+from starboard.sources.archives import unpacked
 from starboard.sources.store import publish_and_read
-from starboard.sources.tables import read_drop_lines, read_movies, read_ratings
+from starboard.sources.tables import read_drop_lines, read_movies, read_ratings, read_table
 
 
 def load_drop_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +29,7 @@ def load_drop_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         parsed, rejected = drops.drop_ratings(read_drop_lines(spark, data_dir))
         publish_and_read(spark, rejected, f"{root}/drop_ratings_quarantine")
         return publish_and_read(spark, parsed, f"{root}/drop_ratings")
-    return memoized(spark, ("drop_ratings", data_dir), build)
+    return memoized(spark, ("drop_ratings", data_dir), build, ["drop_lines"])
 
 
 def load_drop_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,51 @@ def load_drop_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
         parsed, rejected = drops.drop_catalogue(read_drop_lines(spark, data_dir))
         publish_and_read(spark, rejected, f"{root}/drop_catalogue_quarantine")
         return publish_and_read(spark, parsed, f"{root}/drop_catalogue")
-    return memoized(spark, ("drop_catalogue", data_dir), build)
+    return memoized(spark, ("drop_catalogue", data_dir), build, ["drop_lines"])
+
+
+def _unpacked_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text lines in all whole archives and the problems of damaged ones, unpacked once."""
+    def build():
+        return publish_and_read(spark, unpacked(read_table(spark, data_dir, "drop_archives")),
+                                f"{output_root(spark, data_dir)}/unpacked_archives")
+    return memoized(spark, ("unpacked", data_dir), build, ["drop_archives"])
+
+
+def archive_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All that whole archives hold, in five written tables.
+
+    ``ratings`` and ``movies`` have the parsed lines, ``bad_ratings`` and ``bad_movies`` the
+    non-empty lines that do not parse, and ``bad_archives`` the files that could not be
+    read whole, each with a reason.
+    """
+    def build():
+        found = _unpacked_archives(spark, data_dir)
+        place = ["archive", "member", "line_no", "received_at"]
+        base_name = F.element_at(F.split("member", "/"), -1)
+        rated = drops.parse_rating_lines(
+            found.where(base_name == drops.RATINGS_MEMBER).drop("problem"))
+        movies = found.where(base_name == drops.MOVIES_MEMBER).select(
+            *place, "line", *drops.catalogue_fields(F.col("line")))
+        tables = {
+            "ratings": rated.where("reason IS NULL").select(
+                *place, "user_id", "movie_id", "rating", "ts_epoch"),
+            "bad_ratings": rated.where("reason IS NOT NULL AND reason != 'empty'").select(
+                *place, "line", "reason"),
+            "movies": movies.where("movie_id IS NOT NULL").drop("line"),
+            "bad_movies": movies.where("movie_id IS NULL AND line != ''").select(
+                *place, "line", F.lit("bad_movie_id").alias("reason")),
+            "bad_archives": found.where("problem IS NOT NULL").select(
+                "archive", "received_at", F.col("problem").alias("reason")),
+        }
+        root = f"{output_root(spark, data_dir)}/archives"
+        return {name: publish_and_read(spark, df, f"{root}/{name}") for name, df in tables.items()}
+    return memoized(spark, ("archive_tables", data_dir), build, ["drop_archives"])
+
+
+def ingest_zip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rating rows from whole zip archives; what is damaged is set aside with a reason."""
+    return archive_tables(spark, data_dir)["ratings"]
 
 
 def redelivered_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +91,7 @@ def redelivered_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         found = drops.redelivered_archives(read_drop_lines(spark, data_dir))
         return publish_and_read(spark, found, f"{output_root(spark, data_dir)}/redelivered")
-    return memoized(spark, ("redelivered", data_dir), build)
+    return memoized(spark, ("redelivered", data_dir), build, ["drop_lines"])
 
 
 def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +107,7 @@ def merge_drop_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         merged = merge_rating_candidates(read_ratings(spark, data_dir),
                                          load_drop_ratings(spark, data_dir))
         return publish_and_read(spark, merged, f"{output_root(spark, data_dir)}/merged_ratings")
-    return memoized(spark, ("merged_ratings", data_dir), build)
+    return memoized(spark, ("merged_ratings", data_dir), build, ["ratings", "drop_lines"])
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +116,7 @@ def upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
         updated = apply_catalogue(read_movies(spark, data_dir),
                                   load_drop_catalogue(spark, data_dir))
         return publish_and_read(spark, updated, f"{output_root(spark, data_dir)}/catalogue_updated")
-    return memoized(spark, ("catalogue_updated", data_dir), build)
+    return memoized(spark, ("catalogue_updated", data_dir), build, ["movies", "drop_lines"])
 
 
 def refreshed_tables(spark: SparkSession, data_dir: str) -> Prepared:
@@ -79,7 +125,7 @@ def refreshed_tables(spark: SparkSession, data_dir: str) -> Prepared:
         return prepare_train_valid(spark, merge_drop_ratings(spark, data_dir),
                                    upsert_catalogue(spark, data_dir),
                                    f"{output_root(spark, data_dir)}/refreshed")
-    return memoized(spark, ("refreshed", data_dir), build)
+    return memoized(spark, ("refreshed", data_dir), build, [*MODEL_TABLES, "drop_lines"])
 
 
 def refresh_after_drop(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from starboard.operators.selection import (CANDIDATES, fit_effects, forward_sele
                                            forward_select_all, ledger_frame, with_effect)
 from starboard.operators.sweep import (best_point, predict_shrunk, shrunk_effects,
                                        sweep_curve)
-from starboard.plans.prepare import (TRAIN_VALID_SQL, Prepared, both_splits, memoized,
-                                     output_root, prepared_tables, resplit)
+from starboard.plans.prepare import (MODEL_TABLES, TRAIN_VALID_SQL, Prepared, both_splits,
+                                     memoized, output_root, prepared_tables, resplit)
 from starboard.sources.store import publish_and_read
 
 # The final ledger row's model name.
@@ -48,11 +48,16 @@ class ModelInputs:
         return self.prepared.valid()
 
 
+def _tables(prepare) -> tuple[str, ...]:
+    """The tables behind a split; one other than the usual one has delivered lines in it."""
+    return MODEL_TABLES if prepare is prepared_tables else (*MODEL_TABLES, "drop_lines")
+
+
 def model_inputs(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> ModelInputs:
     def build():
         prepared = prepare(spark, data_dir)
         return ModelInputs(prepared, global_mean(prepared.train()))
-    return memoized(spark, ("inputs", data_dir, prepare.__name__), build)
+    return memoized(spark, ("inputs", data_dir, prepare.__name__), build, _tables(prepare))
 
 
 # ---------------------------------------------------------------- baselines
@@ -83,7 +88,7 @@ def _round_one(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> D
                             F.col("rating"), offset=inputs.mu)
         return publish_and_read(
             spark, table, f"{output_root(spark, data_dir)}/effects_{prepare.__name__}")
-    return memoized(spark, ("round_one", data_dir, prepare.__name__), build)
+    return memoized(spark, ("round_one", data_dir, prepare.__name__), build, _tables(prepare))
 
 
 def _after(spark: SparkSession, data_dir: str, first: str,
@@ -97,7 +102,7 @@ def _after(spark: SparkSession, data_dir: str, first: str,
         table = fit_effects(fitted, rest, F.col("rating") - F.lit(inputs.mu) - F.col("__b1"))
         return publish_and_read(
             spark, table, f"{output_root(spark, data_dir)}/after_{first}_{prepare.__name__}")
-    return memoized(spark, ("after", data_dir, first, prepare.__name__), build)
+    return memoized(spark, ("after", data_dir, first, prepare.__name__), build, _tables(prepare))
 
 
 def _typed(effects: DataFrame, feature: str, key_type: str) -> DataFrame:
@@ -188,7 +193,7 @@ def _selection(spark: SparkSession, data_dir: str, prepare=prepared_tables):
             round1=_round_one(spark, data_dir, prepare),
             after_first=lambda first: _after(spark, data_dir, first, prepare))
         return chosen.ledger
-    return memoized(spark, ("selection", data_dir, prepare.__name__), build)
+    return memoized(spark, ("selection", data_dir, prepare.__name__), build, _tables(prepare))
 
 
 def forward_selection_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +223,7 @@ def forward_selection_all_rounds(spark: SparkSession, data_dir: str) -> DataFram
                                     keep=keep)
         return publish_and_read(spark, ledger_frame(spark, ledger),
                                 f"{root}/selection_all_ledger")
-    return memoized(spark, ("selection_all", data_dir), build)
+    return memoized(spark, ("selection_all", data_dir), build, MODEL_TABLES)
 
 
 # -------------------------------------------------------------------- sweep
@@ -239,7 +244,7 @@ def _curve(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> DataF
         root = output_root(spark, data_dir)
         return publish_and_read(spark, curve.coalesce(1),
                                 f"{root}/lambda_curve_{prepare.__name__}")
-    return memoized(spark, ("curve", data_dir, prepare.__name__), build)
+    return memoized(spark, ("curve", data_dir, prepare.__name__), build, _tables(prepare))
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +256,7 @@ def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def _best(spark: SparkSession, data_dir: str, prepare=prepared_tables):
     def build():
         return best_point(_curve(spark, data_dir, prepare)).first()
-    return memoized(spark, ("best", data_dir, prepare.__name__), build)
+    return memoized(spark, ("best", data_dir, prepare.__name__), build, _tables(prepare))
 
 
 def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,19 +265,25 @@ def best_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("idx").cast("int"), F.col("lambda").cast("double"), F.col("rmse").cast("double"))
 
 
-def _chosen_lambda(spark: SparkSession, data_dir: str) -> float:
+def chosen_lambda(spark: SparkSession, data_dir: str) -> float:
+    """The penalty with the lowest validation RMSE."""
     best = _best(spark, data_dir)
     if best is None:
         raise ValueError("every point of the sweep has a null RMSE")
     return float(best["lambda"])
 
 
+def final_effects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The penalized movie and user effects at the chosen penalty."""
+    inputs = model_inputs(spark, data_dir)
+    fit = inputs.prepared.train_pairs().select("user_id", "movie_id", "rating")
+    return shrunk_effects(fit, inputs.mu, chosen_lambda(spark, data_dir))
+
+
 def shrunk_effects_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final model's penalized movie and user effects at the chosen penalty."""
     inputs = model_inputs(spark, data_dir)
-    lam = _chosen_lambda(spark, data_dir)
-    fit = inputs.prepared.train_pairs().select("user_id", "movie_id", "rating")
-    b_m, b_u = shrunk_effects(fit, inputs.mu, lam)
+    b_m, b_u = final_effects(spark, data_dir)
     rows = (b_m.select(F.lit("movie_id").alias("feature"), F.col("movie_id").alias("key"),
                        "effect", "n")
             .unionByName(b_u.select(F.lit("user_id").alias("feature"),
@@ -285,9 +296,7 @@ def shrunk_effects_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def regularized_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation predictions of the penalized movie + user model at the chosen penalty."""
     inputs = model_inputs(spark, data_dir)
-    lam = _chosen_lambda(spark, data_dir)
-    fit = inputs.prepared.train_pairs().select("user_id", "movie_id", "rating")
-    b_m, b_u = shrunk_effects(fit, inputs.mu, lam)
+    b_m, b_u = final_effects(spark, data_dir)
     rows = inputs.valid().select("user_id", "movie_id", "genre", "rating")
     return predict_shrunk(rows, b_m, b_u, inputs.mu).select(
         "user_id", "movie_id", "genre", "rating", "prediction")
@@ -310,7 +319,7 @@ def tuned_lambda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def carve():
         return resplit(spark, prepared, f"{output_root(spark, data_dir)}/tuning", seed=2)
-    tuning = memoized(spark, ("tuning", data_dir), carve)
+    tuning = memoized(spark, ("tuning", data_dir), carve, MODEL_TABLES)
     fit_mu = global_mean(tuning.train())
     tune_rows = weighted_valid_pairs(tuning)
     fit_pairs = tuning.train_pairs().select("user_id", "movie_id", "rating")
@@ -400,7 +409,7 @@ def rating_grain_report(spark: SparkSession, data_dir: str) -> DataFrame:
         out = spark.createDataFrame(_comparison_rows(ledger, best_point(curve).first()),
                                     LEDGER_OUT)
         return publish_and_read(spark, out, f"{root}/rating_grain_report")
-    return memoized(spark, ("rating_grain_report", data_dir), build)
+    return memoized(spark, ("rating_grain_report", data_dir), build, MODEL_TABLES)
 
 
 def report_for(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
@@ -585,7 +594,7 @@ UNION ALL
 SELECT 4, '{REGULARIZED_MODEL}', (SELECT rmse FROM best), 'lambda'
 """
 
-_SHRUNK = TRAIN_VALID_SQL + _MU + f"""
+SHRUNK_SQL = TRAIN_VALID_SQL + _MU + f"""
 , best AS ({BEST_LAMBDA_SQL})
 , fit AS (SELECT DISTINCT user_id, movie_id, rating FROM train)
 , b_movie AS (
@@ -597,13 +606,13 @@ _SHRUNK = TRAIN_VALID_SQL + _MU + f"""
   FROM fit CROSS JOIN mu CROSS JOIN best JOIN b_movie b USING (movie_id) GROUP BY user_id)
 """
 
-SHRUNK_EFFECTS_SQL = _SHRUNK + """
+SHRUNK_EFFECTS_SQL = SHRUNK_SQL + """
 SELECT 'movie_id' AS feature, movie_id AS key, effect, n, mu FROM b_movie, mu
 UNION ALL
 SELECT 'user_id', user_id, effect, n, mu FROM b_user, mu
 """
 
-REGULARIZED_PREDICTIONS_SQL = _SHRUNK + """
+REGULARIZED_PREDICTIONS_SQL = SHRUNK_SQL + """
 SELECT v.user_id, v.movie_id, v.genre, v.rating, mu + m.effect + u.effect AS prediction
 FROM valid v CROSS JOIN mu LEFT JOIN b_movie m ON m.movie_id = v.movie_id
 LEFT JOIN b_user u ON u.user_id = v.user_id

@@ -10,7 +10,9 @@ from the raw log.
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,10 @@ from starboard.operators.features import FEATURE_COLUMNS, attach_catalogue, expl
 from starboard.operators.split import cold_rows, repair_split, stratified_holdout
 from starboard.session import work_dir
 from starboard.sources.store import publish_and_read
-from starboard.sources.tables import read_movies, read_ratings
+from starboard.sources.tables import read_movies, read_ratings, table_path
+
+# The tables that the split and the models on it are made from.
+MODEL_TABLES = ("ratings", "movies")
 
 _LOCK = threading.Lock()
 _LOCKS: dict[tuple, threading.RLock] = {}
@@ -60,25 +65,35 @@ def output_root(spark: SparkSession, source: str) -> str:
     return f"{work_dir(spark)}/starboard/{tag}"
 
 
-def input_state(spark: SparkSession, data_dir: str) -> tuple:
-    """Path, size and time of every input file below ``data_dir``."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(data_dir)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
-    found = []
-    while files.hasNext():
-        file = files.next()
-        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return tuple(sorted(found))
-
+def input_state(spark: SparkSession, paths: list[str]) -> tuple[str, ...]:
+    """Name, size and time of every file at or below ``paths``.
 
-def memoized(spark: SparkSession, key: tuple, build):
-    """Compute ``build()`` once per Spark application, key and state of the input files.
-
-    The second part of ``key`` is the input folder.  Jobs with different keys can
-    run at the same time; a second caller of the same one waits for its result.
+    A folder's files come as one text, so a table of many files costs one call.
+    """
+    jvm, found = spark.sparkContext._jvm, []
+    for path in paths:
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(at):
+            continue
+        listed = fs.listStatus(at)
+        # Reading a file changes its access time only.
+        found.append(re.sub(r"access_time=\d+", "", jvm.org.apache.commons.lang3.ArrayUtils.toString(listed)))
+        if "isDirectory=true" in found[-1]:
+            found += input_state(spark, [f.getPath().toString() for f in listed if f.isDirectory()])
+    return tuple(found)
+
+
+def memoized(spark: SparkSession, key: tuple, build, tables: Sequence[str] | None = None):
+    """Compute ``build()`` once per Spark application, key and state of its input files.
+
+    The second part of ``key`` is the input folder and ``tables`` names the tables
+    in it that ``build`` reads; by default, all files of the folder count.  Jobs with
+    different keys can run at the same time; a second caller of the same one waits
+    for its result.
     """
-    full = (spark.sparkContext.applicationId, *key, input_state(spark, key[1]))
+    paths = [table_path(key[1], name) for name in tables] if tables else [key[1]]
+    full = (spark.sparkContext.applicationId, *key, input_state(spark, paths))
     with _LOCK:
         own = _LOCKS.setdefault(full, threading.RLock())
     with own:
@@ -134,7 +149,7 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
         root = output_root(spark, data_dir)
         return publish_and_read(spark, clean_ratings(read_ratings(spark, data_dir)),
                                 f"{root}/clean_ratings")
-    return memoized(spark, ("clean", data_dir), build)
+    return memoized(spark, ("clean", data_dir), build, ["ratings"])
 
 
 def prepared_tables(spark: SparkSession, data_dir: str) -> Prepared:
@@ -143,7 +158,7 @@ def prepared_tables(spark: SparkSession, data_dir: str) -> Prepared:
         return prepare_train_valid(spark, clean_table(spark, data_dir),
                                    read_movies(spark, data_dir),
                                    f"{output_root(spark, data_dir)}/prepared")
-    return memoized(spark, ("prepared", data_dir), build)
+    return memoized(spark, ("prepared", data_dir), build, MODEL_TABLES)
 
 
 # ------------------------------------------------------------ split reports

@@ -15,11 +15,9 @@ from starboard.operators import profile as prof
 from starboard.operators.features import FEATURE_COLUMNS
 from starboard.plans.prepare import TRAIN_VALID_SQL, both_splits, prepared_tables
 
-# Near-median bands and the position ranges shown from them.
-USER_BAND = (162, 165)
-USER_POSITIONS = [(1, 17), (601, 613)]
-MOVIE_BAND = (200, 206)
-MOVIE_POSITIONS = [(1, 17), (59, 72)]
+# How many groups of median size are shown.
+MEDIAN_USERS = 30
+MEDIAN_MOVIES = 31
 
 TOP_USERS = 35
 TOP_MOVIES = 35
@@ -83,15 +81,13 @@ def bottom_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fixed slice of users whose row count lies in a band near the median."""
-    return prof.band_slice(user_profile(spark, data_dir), "user_id", *USER_BAND,
-                           USER_POSITIONS)
+    """The users whose row counts lie nearest the median: typical ones."""
+    return prof.nearest_median(user_profile(spark, data_dir), "user_id", MEDIAN_USERS)
 
 
 def median_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fixed slice of movies whose row count lies in a band near the median."""
-    return prof.band_slice(movie_profile(spark, data_dir), "movie_id", *MOVIE_BAND,
-                           MOVIE_POSITIONS)
+    """The movies whose row counts lie nearest the median: typical ones."""
+    return prof.nearest_median(movie_profile(spark, data_dir), "movie_id", MEDIAN_MOVIES)
 
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,20 +218,20 @@ TOP_AGES_SQL = _ranked_sql("age", TOP_AGES, True)
 BOTTOM_AGES_SQL = _ranked_sql("age", BOTTOM_AGES, False)
 
 
-def _band_sql(key: str, band: tuple[int, int], positions: list[tuple[int, int]]) -> str:
-    keep = " OR ".join(f"position BETWEEN {a} AND {b}" for a, b in positions)
+def _median_sql(key: str, k: int) -> str:
     return TRAIN_VALID_SQL + f"""
 , prof AS ({_profile_sql(key)})
-SELECT * FROM (
-  SELECT {key}, avg_rating, total_ratings,
-         (row_number() OVER (ORDER BY total_ratings DESC, {key}))::INTEGER AS position
-  FROM prof WHERE total_ratings BETWEEN {band[0]} AND {band[1]})
-WHERE {keep}
+, middle AS (SELECT median(total_ratings) AS m FROM prof)
+, near AS (SELECT prof.* FROM prof, middle
+           ORDER BY abs(total_ratings - m), total_ratings DESC, {key} LIMIT {k})
+SELECT {key}, avg_rating, total_ratings,
+       (row_number() OVER (ORDER BY total_ratings DESC, {key}))::INTEGER AS position
+FROM near
 """
 
 
-MEDIAN_USERS_SQL = _band_sql("user_id", USER_BAND, USER_POSITIONS)
-MEDIAN_MOVIES_SQL = _band_sql("movie_id", MOVIE_BAND, MOVIE_POSITIONS)
+MEDIAN_USERS_SQL = _median_sql("user_id", MEDIAN_USERS)
+MEDIAN_MOVIES_SQL = _median_sql("movie_id", MEDIAN_MOVIES)
 
 ACTIVITY_SUMMARY_SQL = TRAIN_VALID_SQL + """
 SELECT 'user_id' AS key, count(*) AS groups, avg(c)::DOUBLE AS mean_n,

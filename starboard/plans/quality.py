@@ -42,7 +42,7 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
                                             F.count_if(bad).alias("failing")),
                          f"{root}/quarantine_counts")
         return publish_and_read(spark, quarantine_rows(ratings), f"{root}/quarantine")
-    return memoized(spark, ("quarantine", data_dir), build)
+    return memoized(spark, ("quarantine", data_dir), build, ["ratings"])
 
 
 def _movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def parse_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         parsed = cat.parse_catalogue(read_movies(spark, data_dir))
         return publish_and_read(spark, parsed, f"{output_root(spark, data_dir)}/catalogue")
-    return memoized(spark, ("catalogue", data_dir), build)
+    return memoized(spark, ("catalogue", data_dir), build, ["movies"])
 
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def catalogue_issues(spark: SparkSession, data_dir: str) -> DataFrame:
         issues = cat.catalogue_issues(read_movies(spark, data_dir))
         return publish_and_read(spark, issues,
                                 f"{output_root(spark, data_dir)}/catalogue_issues")
-    return memoized(spark, ("catalogue_issues", data_dir), build)
+    return memoized(spark, ("catalogue_issues", data_dir), build, ["movies"])
 
 
 # DuckDB statements of the same rules over the raw tables, used in tests.

@@ -20,14 +20,14 @@ def _clean_store_dir(spark: SparkSession, data_dir: str) -> str:
         out = f"{output_root(spark, data_dir)}/stream_store"
         jobs.maintain_clean_store(spark, table_path(data_dir, "ratings"), out)
         return out
-    return memoized(spark, ("stream_store", data_dir), build)
+    return memoized(spark, ("stream_store", data_dir), build, ["ratings"])
 
 
 def stream_clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rating store as maintained from the streamed rating log."""
     def build():
         return jobs.compact_clean_store(spark, _clean_store_dir(spark, data_dir))
-    return memoized(spark, ("stream_clean", data_dir), build)
+    return memoized(spark, ("stream_clean", data_dir), build, ["ratings"])
 
 
 def stream_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         out = f"{output_root(spark, data_dir)}/stream_daily"
         jobs.count_daily_ratings(spark, table_path(data_dir, "ratings"), out)
         return out
-    return jobs.daily_counts(spark, memoized(spark, ("stream_daily", data_dir), build))
+    return jobs.daily_counts(spark, memoized(spark, ("stream_daily", data_dir), build, ["ratings"]))
 
 
 def stream_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def stream_drop_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     def build():
         out = f"{output_root(spark, data_dir)}/stream_drops"
         return jobs.ingest_drop_lines(spark, table_path(data_dir, "drop_lines"), out)[0]
-    return spark.read.parquet(memoized(spark, ("stream_drops", data_dir), build))
+    return spark.read.parquet(memoized(spark, ("stream_drops", data_dir), build, ["drop_lines"]))

@@ -8,7 +8,8 @@ one on an executor and streams its members' lines out in bounded Arrow
 batches.  Archives are spread over tasks like any file source, so many
 archives decode in parallel; one archive is decoded by one task, as a zip
 file cannot be split, and must fit in that task's memory (``binaryFile``
-holds the whole file in one row).
+holds the whole file in one row).  :func:`unpacked` does the same for archives
+that are rows of a table, and says what is wrong with those that are damaged.
 
 :func:`read_rating_text` and :func:`read_catalogue_text` read extracted
 ``ratings.dat`` and ``movies.dat`` files with the text source, which splits
@@ -38,15 +39,25 @@ ARCHIVE_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
+# As above, with the member's full name, and with ``problem`` for a file that is not sound.
+UNPACKED_SCHEMA = T.StructType([
+    T.StructField("archive", T.StringType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("problem", T.StringType()),
+])
+
 _ARROW_SCHEMA = pa.schema([
-    pa.field("archive", pa.string(), False),
-    pa.field("member", pa.string(), False),
-    pa.field("line_no", pa.int64(), False),
-    pa.field("received_at", pa.timestamp("us", tz="UTC"), False),
-    pa.field("line", pa.string(), False),
+    pa.field("archive", pa.string()),
+    pa.field("member", pa.string()),
+    pa.field("line_no", pa.int64()),
+    pa.field("received_at", pa.timestamp("us", tz="UTC")),
+    pa.field("line", pa.string()),
+    pa.field("problem", pa.string()),
 ])
 
-# The fixed columns of Spark's binaryFile source; a stream must declare them.
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("modificationTime", T.TimestampType(), False),
@@ -54,8 +65,27 @@ BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("content", T.BinaryType(), True),
 ])
 
-# Lines per Arrow batch handed back to Spark; bounds executor memory per task.
+# Lines and bytes of text per Arrow batch handed back to Spark; bounds executor memory per task.
 LINES_PER_BATCH = 65_536
+BYTES_PER_BATCH = 1 << 24
+
+
+def archive_problem(content: bytes) -> str | None:
+    """Why ``content`` is not a complete zip archive of undamaged members, or None if it is.
+
+    Every member is decompressed once and held against its checksum, a piece at a time.
+    """
+    if not content:
+        return "empty"
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            damaged = archive.testzip()
+    except MemoryError:
+        raise
+    # Damaged bytes can make the reader fail in any way; none may stop the other archives.
+    except Exception as error:
+        return f"{type(error).__name__}: {error}"
+    return f"damaged member: {damaged}" if damaged is not None else None
 
 
 def _member_lines(archive: str, received_at, content: bytes, members: frozenset[str],
@@ -63,59 +93,74 @@ def _member_lines(archive: str, received_at, content: bytes, members: frozenset[
     """Arrow batches of the wanted members' lines, read through the decompressor."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         for info in zf.infolist():
-            name = posixpath.basename(info.filename)
-            if info.is_dir() or name not in members:
+            if info.is_dir() or posixpath.basename(info.filename) not in members:
                 continue
             with zf.open(info) as fh:
                 lines: list[str] = []
-                first = 1
+                first, size = 1, 0
                 for line_no, raw in enumerate(fh, start=1):
-                    if raw.endswith(b"\n"):
-                        raw = raw[:-1]
-                    lines.append(raw.decode("utf-8", errors="replace"))
-                    if len(lines) == batch_rows:
-                        yield _batch(archive, name, first, received_at, lines)
-                        first = line_no + 1
-                        lines = []
+                    lines.append(raw.removesuffix(b"\n").decode("utf-8", errors="replace"))
+                    size += len(raw)
+                    if len(lines) == batch_rows or size > BYTES_PER_BATCH:
+                        yield _batch(archive, info.filename, first, received_at, lines)
+                        first, size, lines = line_no + 1, 0, []
                 if lines:
-                    yield _batch(archive, name, first, received_at, lines)
+                    yield _batch(archive, info.filename, first, received_at, lines)
 
 
-def _batch(archive: str, member: str, first: int, received_at,
-           lines: list[str]) -> pa.RecordBatch:
+def _batch(archive: str, member: str | None, first: int | None, received_at,
+           lines: list[str | None], problem: str | None = None) -> pa.RecordBatch:
     n = len(lines)
+    numbers = [None] * n if first is None else range(first, first + n)
     return pa.RecordBatch.from_arrays([
         pa.array([archive] * n, pa.string()),
         pa.array([member] * n, pa.string()),
-        pa.array(range(first, first + n), pa.int64()),
+        pa.array(numbers, pa.int64()),
         pa.array([received_at] * n, pa.timestamp("us", tz="UTC")),
         pa.array(lines, pa.string()),
+        pa.array([problem] * n, pa.string()),
     ], schema=_ARROW_SCHEMA)
 
 
-def archive_lines(files: DataFrame, members: Iterable[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
-                  batch_rows: int = LINES_PER_BATCH) -> DataFrame:
-    """The lines of the named members of each zip in a ``binaryFile`` DataFrame.
+def unpacked(files: DataFrame, members: Iterable[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
+             batch_rows: int = LINES_PER_BATCH) -> DataFrame:
+    """The lines of the named members of every sound archive, and one row per other file.
 
-    ``files`` has the ``binaryFile`` columns ``path, modificationTime,
-    content``; batch or streaming both work.  A member matches on its base
-    name, wherever it sits inside the archive.  ``received_at`` is the
-    archive's modification time.  Lines lose their ``\\n`` only (a ``\\r``
-    stays for the parsers to strip); bytes that are not UTF-8 become U+FFFD.
+    ``files`` has ``archive`` (a name), ``received_at`` and ``content`` (the file's
+    bytes).  A member matches on its base name, wherever it sits inside the
+    archive; ``member`` is its full name.  Lines lose their ``\\n`` only (a ``\\r``
+    stays for the parsers to strip); bytes that are not UTF-8 become U+FFFD.  A
+    file that is empty, cut short, damaged in any member or no zip archive gives a
+    single row, with the reason in ``problem`` and no line.  A sound archive is
+    decompressed twice, so that no line of it has to wait in memory for the checksums.
     """
     wanted = frozenset(members)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            times = batch.column("modificationTime").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                yield from _member_lines(posixpath.basename(path), times[i],
-                                         contents[i].as_py(), wanted, batch_rows)
-
-    return files.select("path", "modificationTime", "content").mapInArrow(
-        decode, ARCHIVE_LINE_SCHEMA)
+            for name, received_at, content in zip(*batch.columns):
+                name, received_at, content = name.as_py(), received_at.as_py(), content.as_py()
+                problem = archive_problem(content)
+                if problem:
+                    yield _batch(name, None, None, received_at, [None], problem)
+                else:
+                    yield from _member_lines(name, received_at, content, wanted, batch_rows)
+
+    return files.select("archive", "received_at", "content").mapInArrow(decode, UNPACKED_SCHEMA)
+
+
+def archive_lines(files: DataFrame, members: Iterable[str] = (RATINGS_MEMBER, MOVIES_MEMBER),
+                  batch_rows: int = LINES_PER_BATCH) -> DataFrame:
+    """The line table of the archives in a ``binaryFile`` DataFrame, batch or streaming.
+
+    ``received_at`` is the archive's modification time and ``member`` the member's base
+    name.  Damaged files give no lines; see :func:`unpacked` for their reasons.
+    """
+    named = files.select(F.element_at(F.split("path", "/"), -1).alias("archive"),
+                         F.col("modificationTime").alias("received_at"), "content")
+    return unpacked(named, members, batch_rows).where("problem IS NULL").select(
+        "archive", F.element_at(F.split("member", "/"), -1).alias("member"), "line_no",
+        "received_at", "line")
 
 
 def read_zip_lines(spark: SparkSession, path: str,

@@ -1,4 +1,4 @@
-"""Declared schemas and readers for the three input tables.
+"""Declared schemas and readers for the input tables.
 
 Every source is read with a declared schema, so a file that drifts in type
 fails loudly instead of silently changing the plan.
@@ -31,10 +31,17 @@ DROP_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+DROP_ARCHIVES_SCHEMA = T.StructType([
+    T.StructField("archive", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     "drop_lines": DROP_LINES_SCHEMA,
+    "drop_archives": DROP_ARCHIVES_SCHEMA,
 }
 
 
@@ -43,7 +50,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of ``ratings``, ``movies`` or ``drop_lines`` from a folder of parquet tables."""
+    """Read one of the tables in ``SCHEMAS`` from a folder of parquet tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

@@ -1,15 +1,19 @@
 """Zip archives and extracted .dat files read into the archive line table."""
 
 import datetime as dt
+import io
 import os
+import re
 import zipfile
 
 import duckdb
 import pytest
 
 from starboard.operators import drops
+from starboard.plans import drops as plans
 from starboard.sources.archives import (read_catalogue_text, read_rating_text,
                                         read_zip_lines, stream_zip_lines)
+from starboard.sources.tables import DROP_ARCHIVES_SCHEMA
 
 ARRIVAL = dt.datetime(2009, 3, 1, 12, 30, 15, tzinfo=dt.timezone.utc)
 
@@ -117,3 +121,70 @@ def test_extracted_dat_files(spark, tmp_path):
     movies = read_catalogue_text(spark, str(tmp_path / "movies.dat"))
     assert sorted((r.movie_id or -1, r.raw_title, r.genres) for r in movies.collect()) == [
         (-1, "Bad", "Drama"), (10, "Heat (1995)", "Action|Crime"), (12, "A", "B::C")]
+
+
+def _zipped(members):
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, data in members.items():
+            zf.writestr(name, data)
+    return out.getvalue()
+
+
+def test_damaged_archives_stop_nothing_and_are_set_aside(spark, tmp_path):
+    # Made-up deliveries; each damaged one has good lines that must not come out.
+    text = "".join(f"{k}::{k % 9}::4::{1000 + k}\n" for k in range(3000)).encode()
+    whole = _zipped({"ratings.dat": text, "movies.dat": b"1::A (1999)::Drama\n"})
+    damaged = bytearray(whole)
+    damaged[300:340] = bytes(40)
+    second = bytearray(_zipped({"ratings.dat": b"1::1::4::100\n", "README.txt": text}))
+    second[200:240] = bytes(40)
+    files = {
+        "good.zip": _zipped({"x/y/ratings.dat": b"1::2::4::100\r\n\nbad\n2::2::9::100\n3::2::5::300",
+                             "._ratings.dat": b"9::9::5::900\n", "ratings.dat": b"7::7::1::700\n",
+                             "x/movies.dat": b"1::A (1999)::Drama\nno id\n\n", "x/": b""}),
+        "again.zip": _zipped({"ratings.dat": b"7::7::1::700\n7::7::1::700\n"}),
+        "no_ratings.zip": _zipped({"movies.dat": b"2::B::\n"}),
+        "empty.zip": b"", "cut.zip": whole[:len(whole) // 2], "damaged.zip": bytes(damaged),
+        "page.zip": b"<html>not found</html>", "second_member.zip": bytes(second),
+    }
+    rows = [(name, ARRIVAL, bytearray(content)) for name, content in files.items()]
+    spark.createDataFrame(rows, DROP_ARCHIVES_SCHEMA).write.parquet(f"{tmp_path}/drop_archives.parquet")
+    found = {name: df.collect() for name, df in plans.archive_tables(spark, str(tmp_path)).items()}
+    assert sorted((r.archive, r.member, r.line_no, r.user_id) for r in found["ratings"]) == [
+        ("again.zip", "ratings.dat", 1, 7), ("again.zip", "ratings.dat", 2, 7),
+        ("good.zip", "ratings.dat", 1, 7), ("good.zip", "x/y/ratings.dat", 1, 1),
+        ("good.zip", "x/y/ratings.dat", 5, 3)]
+    assert sorted((r.line_no, r.reason) for r in found["bad_ratings"]) == [
+        (3, "field_count"), (4, "bad_rating")]
+    assert sorted((r.archive, r.movie_id) for r in found["movies"]) == [
+        ("good.zip", 1), ("no_ratings.zip", 2)]
+    assert [(r.archive, r.line) for r in found["bad_movies"]] == [("good.zip", "no id")]
+    assert {r.archive for r in found["bad_archives"]} == {
+        "empty.zip", "cut.zip", "damaged.zip", "page.zip", "second_member.zip"}
+    assert all(r.reason for r in found["bad_archives"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_archive_ratings_equal_a_plain_reading(spark, data_root, scale):
+    """Every delivered archive, read by one loop with the parsing rules spelled out again."""
+    table = f"{data_root}/{scale}/drop_archives.parquet"
+    expected = []
+    for archive, content in duckdb.connect().execute(f"SELECT archive, content FROM '{table}'").fetchall():
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                members = {name: zf.read(name) for name in zf.namelist()}
+        except Exception:
+            continue
+        for name, data in members.items():
+            if name.split("/")[-1] != "ratings.dat":
+                continue
+            for number, line in enumerate(data.decode().split("\n"), 1):
+                line = line.removesuffix("\r")
+                parts = [x.strip(" ") for x in line.split("::" if "::" in line else "\t")]
+                if (len(parts) == 4 and re.fullmatch(r"[0-9]+;[0-9]+;[0-9]+(\.[0-9]+)?;[0-9]+", ";".join(parts))
+                        and float(parts[2]) * 2 in range(1, 11) and int(parts[3]) > 0):
+                    expected.append((archive, name, number, int(parts[0]), int(parts[1]),
+                                     float(parts[2]), int(parts[3])))
+    found = plans.ingest_zip_archives(spark, f"{data_root}/{scale}").drop("received_at").collect()
+    assert expected and sorted(map(tuple, found)) == sorted(expected)

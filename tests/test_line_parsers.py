@@ -22,3 +22,20 @@ def test_results_follow_a_rewritten_input(spark, tmp_path):
     assert rows() == 3
     spark.range(5).write.mode("overwrite").parquet(f"{tmp_path}/t.parquet")
     assert rows() == 5
+
+
+def test_other_tables_do_not_recompute_a_result(spark, tmp_path):
+    runs = []
+    spark.range(3).write.parquet(f"{tmp_path}/ratings.parquet")
+
+    def rows():
+        return memoized(spark, ("count", str(tmp_path)), lambda: runs.append(1), ["ratings"])
+
+    rows()
+    spark.read.parquet(f"{tmp_path}/ratings.parquet").count()
+    spark.range(3).write.parquet(f"{tmp_path}/other.parquet")
+    rows()
+    assert len(runs) == 1
+    spark.range(4).selectExpr("id", "id AS part").write.partitionBy("part").mode("append").parquet(f"{tmp_path}/ratings.parquet")
+    rows()
+    assert len(runs) == 2

@@ -12,7 +12,7 @@ from starboard.operators import distributions as dist
 from starboard.operators import drops
 from starboard.operators.cleaning import clean_ratings
 from starboard.operators.effects import AdditiveModel, predict, rmse
-from starboard.operators.profile import band_slice, top_groups
+from starboard.operators.profile import nearest_median, top_groups
 from starboard.operators.selection import fit_effects
 from starboard.operators.split import repair_split, stratified_holdout
 from starboard.operators.sweep import best_point, predict_shrunk, shrunk_effects, sweep_curve
@@ -110,8 +110,20 @@ def test_top_groups_keep_ties(spark):
     assert top == [(1, 1), (2, 2), (3, 2)]
     bottom = sorted((r.k, r.rank) for r in top_groups(profile, "k", 2, descending=False).collect())
     assert bottom == [(2, 2), (3, 2), (4, 1)]
-    sliced = band_slice(profile, "k", 0, 100, [(1, 2), (9, 10)])
-    assert sorted(r.k for r in sliced.collect()) == [1, 2]
+
+
+def test_groups_nearest_the_median(spark):
+    # Sizes 1, 2, 4, 6, 8, 9: the median is 5, both 4 and 6 are 1 from it, 2 and 8 are 3 from it.
+    sizes = {10: 9, 11: 8, 12: 2, 13: 6, 14: 4, 15: 1}
+    profile = spark.createDataFrame([(k, 3.0, n) for k, n in sizes.items()],
+                                    "k BIGINT, avg_rating DOUBLE, total_ratings BIGINT")
+    for k, expected in [(1, [13]), (3, [11, 13, 14]), (9, [10, 11, 13, 14, 12, 15])]:
+        found = sorted(nearest_median(profile, "k", k).collect(), key=lambda r: r.position)
+        assert [r.position for r in found] == list(range(1, len(expected) + 1))
+        assert [r.k for r in found] == expected
+    equal = profile.withColumn("total_ratings", F.lit(5).cast("long"))
+    assert sorted(r.k for r in nearest_median(equal, "k", 2).collect()) == [10, 11]
+    assert nearest_median(profile.limit(0), "k", 2).count() == 0
 
 
 def test_histogram_bins(spark):

@@ -12,7 +12,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from starboard.plans import drops, modeling, prepare, profiles, quality, streams
+from starboard.plans import drops, modeling, prepare, profiles, quality, recommendations, streams
 
 CASES = {
     "clean_ratings": (quality.clean_ratings, quality.CLEAN_RATINGS_SQL),
@@ -66,6 +66,9 @@ CASES = {
     "regularized_predictions": (modeling.regularized_predictions,
                                 modeling.REGULARIZED_PREDICTIONS_SQL),
     "model_report": (modeling.model_report, modeling.MODEL_REPORT_SQL),
+    "recommend_movies": (recommendations.recommend_movies, recommendations.RECOMMEND_MOVIES_SQL),
+    "similar_movies": (recommendations.similar_movies, recommendations.SIMILAR_MOVIES_SQL),
+    "yearly_backtest": (recommendations.yearly_backtest, recommendations.YEARLY_BACKTEST_SQL),
     "load_drop_ratings": (drops.load_drop_ratings, drops.LOAD_DROP_RATINGS_SQL),
     "load_drop_catalogue": (drops.load_drop_catalogue, drops.LOAD_DROP_CATALOGUE_SQL),
     "redelivered_archives": (drops.redelivered_archives, drops.REDELIVERED_ARCHIVES_SQL),
