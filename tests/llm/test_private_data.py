@@ -46,7 +46,7 @@ def test_spans_equal_plain_expressions(spark):
 
 def test_long_runs_take_no_longer_than_other_texts(spark):
     rows = [("x" * 3_000_000,), ("1" * 3_000_000,), (".a" * 10 ** 6 + "@" + "a." * 10 ** 6,)]
-    found = find_spans(spark.createDataFrame(rows, "text string")).selectExpr("spans[0].end AS end").collect()
+    found = find_spans(spark.createDataFrame(rows, "text string")).selectExpr("get(spans, 0).end AS end").collect()
     assert [r.end for r in found] == [None, None, 4 * 10 ** 6]
 
 
