@@ -69,6 +69,7 @@ def publish_and_read(spark: SparkSession, df: DataFrame, table: str,
     """Materialize ``df`` as a new version and return a DataFrame over it.
 
     Reading the written table back cuts the lineage: later jobs restart from
-    the files, not from the raw inputs, if an executor is lost.
+    the files, not from the raw inputs, if an executor is lost.  The schema is
+    declared, as a partitioned table without rows has no file to take it from.
     """
-    return spark.read.parquet(publish(df, table, partition_by))
+    return spark.read.schema(df.schema).parquet(publish(df, table, partition_by))
