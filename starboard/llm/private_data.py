@@ -147,6 +147,10 @@ def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     return rows.select("row.*", F.sort_array("spans").alias("spans"))
 
 
+def named(name: str) -> Callable[[Column], Column]:
+    return lambda span: span["name"] == name
+
+
 def listed(spans: Column) -> Column:
     """Spans as ``name:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["name"], s["start"], s["end"])), ",")
@@ -155,8 +159,7 @@ def listed(spans: Column) -> Column:
 def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """What personal data every document holds, and where."""
     found = find_spans(read_documents(spark, data_dir).select("doc_id", "text"))
-    counts = [F.size(F.filter("spans", lambda s, name=name: s["name"] == name)).cast("long").alias(f"n_{name}")
-              for name in PLAIN]
+    counts = [F.size(F.filter("spans", named(name))).cast("long").alias(f"n_{name}") for name in PLAIN]
     plain = F.filter("spans", lambda s: s["kind"] < len(PLAIN))
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))

@@ -1,9 +1,10 @@
 """Spans of personal data against plain regular expressions, on made-up texts."""
 
+import hashlib
 import random
 import re
 
-from starboard.llm.private_data import PLAIN, find_spans
+from starboard.llm.private_data import PLAIN, document_private_data, find_spans
 
 BASE = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -64,6 +65,17 @@ def test_checks_and_context_decide_on_the_other_kinds(spark):
     assert {r.text: [s.name for s in r.spans] for r in find_spans(docs).collect()} == texts
 
 
+def test_report_of_a_table(spark, tmp_path):
+    text = "a@b.c 1.2.3.4 token = \"04dbebab91ab85687d33eeaaf9ac699e1188f962\" x@y.org"
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in document_private_data(spark, str(tmp_path)).collect()}
+    plain = "email:0:5,ip:6:13,email:65:72"
+    assert tuple(found[1])[1:] == (2, 1, 0, 0, hashlib.sha256(plain.encode()).hexdigest(),
+                                   "email:0:5,ip:6:13,secret:23:63,email:65:72")
+    assert tuple(found[2])[1:] == (0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
+
+
 def test_context_raises_the_score(spark):
     docs = spark.createDataFrame([("call +1 212 555 0100",), ("or +1 212 555 0100",)], "text string")
     with_word, without = [r.spans[0].score for r in find_spans(docs).collect()]
