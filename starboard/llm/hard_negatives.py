@@ -217,7 +217,8 @@ def search(spark: SparkSession, pieces: DataFrame, bounds: pd.DataFrame, windows
 
     def read(packs: DataFrame, first: bool) -> DataFrame:
         asked = packs.withColumn("block", F.explode(blocks_to_read(first)("windows", "vectors")))
-        return asked.join(pieces.select("block", "ids", "labels", F.col("vectors").alias("candidates")), "block").select(
+        # Packs compress well, so Spark would take them for small and broadcast them.
+        return asked.hint("merge").join(pieces.select("block", "ids", "labels", F.col("vectors").alias("candidates")), "block").select(
             "windows", "vectors", "ids", "labels", "candidates").mapInPandas(compare, FOUND)
 
     best = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "found_id")
