@@ -12,7 +12,7 @@ partition collapse before the shuffle.  Spark sorts for it, as it would for a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.stars import is_valid_rating_row, rating_issue
@@ -68,6 +68,26 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     return latest_per_pair(valid_ratings(ratings).select(*RATING_COLUMNS))
 
 
+def rating_history(ratings: DataFrame) -> DataFrame:
+    """Every state that the clean rating of a pair has been in, with the time it held.
+
+    The clean table at a time is :func:`clean_ratings` of the rows that had arrived by then.
+    ``known_from`` is when a state began, ``known_to`` when the next one did (null: it holds).
+    Rows that arrive together count together; those that change neither the rating nor
+    its time start no new state.
+    """
+    arrived = valid_ratings(ratings).groupBy(*PAIR, "ingest_ts").agg(
+        F.max(F.struct("ts_epoch", "ingest_ts", "rating")).alias("best"))
+    pair = Window.partitionBy(*PAIR).orderBy("ingest_ts")
+    states = arrived.withColumn("best", F.max("best").over(pair)).select(
+        *PAIR, "best.rating", "best.ts_epoch", F.col("ingest_ts").alias("known_from"))
+    pair = Window.partitionBy(*PAIR).orderBy("known_from")
+    same = [F.lag(c).over(pair).eqNullSafe(F.col(c)) for c in ("rating", "ts_epoch")]
+    began = states.withColumn("same", same[0] & same[1]).where("NOT same")
+    return began.select(*PAIR, "rating", "ts_epoch", "known_from",
+                        F.lead("known_from").over(pair).alias("known_to"))
+
+
 def merge_rating_candidates(ratings: DataFrame, drop_ratings: DataFrame) -> DataFrame:
     """Upsert parsed archive ratings into the log's valid ratings.
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starboard.functions.time import time_parts
 from starboard.operators.effects import AdditiveModel, global_mean, predict, rmse_columns
+from starboard.operators.intervals import rmse_intervals
 from starboard.operators.selection import (CANDIDATES, fit_effects, forward_select,
                                            forward_select_all, ledger_frame, with_effect)
 from starboard.operators.sweep import (best_point, predict_shrunk, shrunk_effects,
@@ -188,17 +189,16 @@ def worst_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def _selection(spark: SparkSession, data_dir: str, prepare=prepared_tables):
     def build():
         inputs = model_inputs(spark, data_dir, prepare)
-        chosen = forward_select(
+        return forward_select(
             inputs.train(), inputs.valid(), inputs.mu,
             round1=_round_one(spark, data_dir, prepare),
             after_first=lambda first: _after(spark, data_dir, first, prepare))
-        return chosen.ledger
     return memoized(spark, ("selection", data_dir, prepare.__name__), build, _tables(prepare))
 
 
 def forward_selection_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trial ledger: mean model, each effect alone, then each added to the winner."""
-    ledger = _selection(spark, data_dir)
+    ledger = _selection(spark, data_dir).ledger
     out = ledger_frame(spark, ledger)
     return publish_and_read(spark, out, f"{output_root(spark, data_dir)}/selection_ledger")
 
@@ -360,7 +360,7 @@ def _comparison_rows(ledger: list[tuple], best) -> list[tuple]:
 
 
 def _report(spark: SparkSession, data_dir: str, prepare) -> DataFrame:
-    rows = _comparison_rows(_selection(spark, data_dir, prepare),
+    rows = _comparison_rows(_selection(spark, data_dir, prepare).ledger,
                             _best(spark, data_dir, prepare))
     out = spark.createDataFrame(rows, LEDGER_OUT)
     return publish_and_read(spark, out,
@@ -422,6 +422,36 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, prepared_tables)
 
 
+INTERVALS_OUT = ("position int, model string, rmse double, rmse_low double, rmse_high double, "
+                 "gain double, gain_low double, gain_high double")
+
+
+def model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squared errors of the four compared models per validation rating, as :func:`rmse_intervals` takes them."""
+    inputs, chosen = model_inputs(spark, data_dir), _selection(spark, data_dir)
+    rows = inputs.valid().select("rating", *[c.column for c in CANDIDATES])
+    rows = with_effect(rows, chosen.round1, chosen.first, "__b1")
+    rows = with_effect(rows, chosen.round2, chosen.second, "__b2")
+    rows = predict_shrunk(rows, *final_effects(spark, data_dir), inputs.mu)
+    mean = F.lit(inputs.mu)
+    models = [mean, mean + F.col("__b1"), mean + F.col("__b1") + F.col("__b2"), F.col("prediction")]
+    return rows.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("weight"),
+        *[F.sum(F.pow(F.col("rating") - p, 2)).alias(f"e_{k}") for k, p in enumerate(models)])
+
+
+def model_report_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model comparison with 95% intervals for each RMSE and each gain."""
+    def build():
+        report = _comparison_rows(_selection(spark, data_dir).ledger, _best(spark, data_dir))
+        root = output_root(spark, data_dir)
+        errors = publish_and_read(spark, model_errors(spark, data_dir), f"{root}/model_errors")
+        limits = rmse_intervals(errors, [row[2] for row in report])
+        rows = [(*row[:3], *own) for row, own in zip(report, limits)]
+        return publish_and_read(spark, spark.createDataFrame(rows, INTERVALS_OUT), f"{root}/model_intervals")
+    return memoized(spark, ("model_intervals", data_dir), build, MODEL_TABLES)
+
+
 # DuckDB statements of the same rules over the raw tables, used in tests.
 _MU = ", mu AS (SELECT avg(rating) AS mu FROM train)\n"
 

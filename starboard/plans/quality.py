@@ -9,13 +9,18 @@ and return a DataFrame over the written files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starboard.functions.stars import is_valid_rating_row, rating_issue
-from starboard.functions.time import time_parts, timestamp_utc_date, utc_timestamp
+from starboard.functions.time import time_parts, timestamp_utc_date, utc_date, utc_timestamp
 from starboard.operators import catalogue as cat
-from starboard.operators.cleaning import RATING_COLUMNS, quarantine_rows
+from starboard.operators.activity import daily_users, rolling_users
+from starboard.operators.cleaning import (RATING_COLUMNS, quarantine_rows, rating_history,
+                                          valid_ratings)
+from starboard.operators.duplicates import duplicate_movies as same_titles
+from starboard.operators.duplicates import title_words
+from starboard.operators.quantiles import quartiles
 from starboard.plans.prepare import (TRAIN_VALID_SQL, WHITE_SPACE_CLASS, clean_table,
                                      memoized, output_root)
 from starboard.sources.store import publish_and_read
@@ -122,6 +127,53 @@ def catalogue_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return memoized(spark, ("catalogue_issues", data_dir), build, ["movies"])
 
 
+def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of catalogue ids that seem to be one movie: nearly the same title words and year."""
+    def build():
+        root = output_root(spark, data_dir)
+        titles = publish_and_read(spark, title_words(cat.parse_catalogue(read_movies(spark, data_dir))),
+                                  f"{root}/title_words")
+        return publish_and_read(spark, same_titles(titles), f"{root}/duplicate_movies")
+    return memoized(spark, ("duplicate_movies", data_dir), build, ["movies"])
+
+
+# ----------------------------------------------------------------- activity
+
+def rating_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All past states of the clean rating table, written with the time each held."""
+    def build():
+        return publish_and_read(spark, rating_history(read_ratings(spark, data_dir)),
+                                f"{output_root(spark, data_dir)}/rating_history")
+    return memoized(spark, ("rating_history", data_dir), build, ["ratings"])
+
+
+def user_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mergeable summary of the users active on each UTC date of rating, written once."""
+    def build():
+        dated = valid_ratings(read_ratings(spark, data_dir)).select(
+            "user_id", utc_date("ts_epoch").alias("rating_date"))
+        return publish_and_read(spark, daily_users(dated), f"{output_root(spark, data_dir)}/daily_users")
+    return memoized(spark, ("daily_users", data_dir), build, ["ratings"])
+
+
+def active_users_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different users were active on each date, and in the 7 and 30 days up to it."""
+    return rolling_users(user_summaries(spark, data_dir), [1, 7, 30])
+
+
+def rating_gap_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of the seconds between two ratings of one user."""
+    def build():
+        own = Window.partitionBy("user_id").orderBy("ts_epoch")
+        gaps = clean_table(spark, data_dir).select((F.lead("ts_epoch").over(own) - F.col("ts_epoch")).alias("gap"))
+        root = output_root(spark, data_dir)
+        gaps = publish_and_read(spark, gaps.where("gap IS NOT NULL"), f"{root}/rating_gaps")
+        found = spark.createDataFrame([quartiles(gaps, "gap")], "n long, min_gap long, q1 double, "
+                                      "median double, q3 double, max_gap long")
+        return publish_and_read(spark, found, f"{root}/rating_gap_quartiles")
+    return memoized(spark, ("rating_gaps", data_dir), build, ["ratings"])
+
+
 # DuckDB statements of the same rules over the raw tables, used in tests.
 CLEAN_RATINGS_SQL = TRAIN_VALID_SQL + "SELECT * FROM clean_ratings"
 
@@ -217,3 +269,34 @@ SELECT CAST(make_timestamp(ts_epoch * 1000000) AS DATE) AS rating_date, count(*)
 FROM (SELECT DISTINCT user_id, movie_id, rating, ts_epoch, ingest_ts FROM valid_rows)
 GROUP BY rating_date
 """
+
+RATING_GAP_QUARTILES_SQL = TRAIN_VALID_SQL + """
+, gaps AS (SELECT lead(ts_epoch) OVER (PARTITION BY user_id ORDER BY ts_epoch) - ts_epoch AS gap
+           FROM clean_ratings)
+SELECT count(gap) AS n, min(gap) AS min_gap, quantile_cont(gap, 0.25) AS q1,
+       quantile_cont(gap, 0.5) AS median, quantile_cont(gap, 0.75) AS q3, max(gap) AS max_gap
+FROM gaps WHERE gap IS NOT NULL
+"""
+
+# The clean rating at each moment at which a row of its pair arrived, then the changes.
+RATING_STORE_HISTORY_SQL = """
+WITH valid_rows AS (
+  SELECT * FROM ratings
+  WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+    AND NOT isnan(rating) AND ts_epoch > 0
+), moments AS (SELECT DISTINCT user_id, movie_id, ingest_ts AS at FROM valid_rows
+), states AS (
+  SELECT m.*, r.rating, r.ts_epoch
+  FROM moments m JOIN valid_rows r
+    ON r.user_id = m.user_id AND r.movie_id = m.movie_id AND r.ingest_ts <= m.at
+  QUALIFY row_number() OVER (PARTITION BY m.user_id, m.movie_id, m.at
+                             ORDER BY r.ts_epoch DESC, r.ingest_ts DESC, r.rating DESC) = 1
+), changes AS (
+  SELECT * FROM states
+  QUALIFY {'r': rating, 't': ts_epoch} IS DISTINCT FROM
+          lag({'r': rating, 't': ts_epoch}) OVER (PARTITION BY user_id, movie_id ORDER BY at)
+)
+SELECT user_id, movie_id, rating, ts_epoch, at AS known_from,
+       lead(at) OVER (PARTITION BY user_id, movie_id ORDER BY at) AS known_to
+FROM changes
+"""

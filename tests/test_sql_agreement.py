@@ -66,6 +66,8 @@ CASES = {
     "regularized_predictions": (modeling.regularized_predictions,
                                 modeling.REGULARIZED_PREDICTIONS_SQL),
     "model_report": (modeling.model_report, modeling.MODEL_REPORT_SQL),
+    "rating_gap_quartiles": (quality.rating_gap_quartiles, quality.RATING_GAP_QUARTILES_SQL),
+    "rating_store_history": (quality.rating_store_history, quality.RATING_STORE_HISTORY_SQL),
     "recommend_movies": (recommendations.recommend_movies, recommendations.RECOMMEND_MOVIES_SQL),
     "similar_movies": (recommendations.similar_movies, recommendations.SIMILAR_MOVIES_SQL),
     "yearly_backtest": (recommendations.yearly_backtest, recommendations.YEARLY_BACKTEST_SQL),
