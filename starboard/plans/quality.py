@@ -284,19 +284,19 @@ WITH valid_rows AS (
   SELECT * FROM ratings
   WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
     AND NOT isnan(rating) AND ts_epoch > 0
-), moments AS (SELECT DISTINCT user_id, movie_id, ingest_ts AS at FROM valid_rows
+), moments AS (SELECT DISTINCT user_id, movie_id, ingest_ts AS arrived FROM valid_rows
 ), states AS (
   SELECT m.*, r.rating, r.ts_epoch
   FROM moments m JOIN valid_rows r
-    ON r.user_id = m.user_id AND r.movie_id = m.movie_id AND r.ingest_ts <= m.at
-  QUALIFY row_number() OVER (PARTITION BY m.user_id, m.movie_id, m.at
+    ON r.user_id = m.user_id AND r.movie_id = m.movie_id AND r.ingest_ts <= m.arrived
+  QUALIFY row_number() OVER (PARTITION BY m.user_id, m.movie_id, m.arrived
                              ORDER BY r.ts_epoch DESC, r.ingest_ts DESC, r.rating DESC) = 1
 ), changes AS (
   SELECT * FROM states
   QUALIFY {'r': rating, 't': ts_epoch} IS DISTINCT FROM
-          lag({'r': rating, 't': ts_epoch}) OVER (PARTITION BY user_id, movie_id ORDER BY at)
+          lag({'r': rating, 't': ts_epoch}) OVER (PARTITION BY user_id, movie_id ORDER BY arrived)
 )
-SELECT user_id, movie_id, rating, ts_epoch, at AS known_from,
-       lead(at) OVER (PARTITION BY user_id, movie_id ORDER BY at) AS known_to
+SELECT user_id, movie_id, rating, ts_epoch, arrived AS known_from,
+       lead(arrived) OVER (PARTITION BY user_id, movie_id ORDER BY arrived) AS known_to
 FROM changes
 """
