@@ -12,11 +12,14 @@ Executors then number the pieces of each length and look their place up.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,10 @@ SEQUENCE_TOKENS = 1024
 # Ends each document where pieces are compared by checksum.
 CHECKSUM_END = 2
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES_ARROW = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
+                          ("length", pa.int64()), ("ids", pa.binary())])
+# About as many pieces are numbered together.
+BUCKET_PIECES = 20_000
 
 
 class RoomTree:
@@ -111,40 +118,50 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return runs
 
 
+def id_type(ranks: dict[bytes, int], end_id: int) -> str:
+    """How token ids are stored, lowest byte first: two bytes each if all of them fit, else four."""
+    return "<u2" if max(end_id, *ranks.values()) < 2 ** 16 else "<u4"
+
+
 def cut_documents(docs: DataFrame, ranks: dict[bytes, int], end_id: int = END_OF_TEXT,
                   capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode each text, append ``end_id`` and cut what exceeds ``capacity``.
 
-    ``ids`` has a piece's token ids, four bytes each, the lowest byte first.
+    ``ids`` has a piece's token ids, stored as :func:`id_type` says.
     Only the first piece of a long document may be shorter than ``capacity``.
-    A null text is an empty one: a single piece holding ``end_id``.
+    A null text is an empty one: a single piece holding ``end_id``.  A null ``doc_id``
+    stays null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    stored = id_type(ranks, end_id)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(shared.value).encode_to_numpy
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                ids = np.append(encode(text or ""), end_id).astype("<u4")
+            for doc_id, text in zip(*batch.columns):
+                ids = np.append(encode(text.as_py() or ""), end_id).astype(stored)
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 start = 0
                 for piece, end in enumerate(ends):
-                    rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
+                    rows.append((doc_id.as_py(), piece, start, end - start, ids[start:end].tobytes()))
                     start = end
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+            columns = zip(*rows) if rows else [[]] * len(PIECES_ARROW)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, kind) for values, kind in zip(columns, PIECES_ARROW.types)], schema=PIECES_ARROW)
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
 
 def pack_pieces(spark: SparkSession, pieces: DataFrame,
-                capacity: int = SEQUENCE_TOKENS, buckets: int = 64) -> DataFrame:
+                capacity: int = SEQUENCE_TOKENS, bucket_pieces: int = BUCKET_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
-    ``pieces`` should be stored, since it is read twice.  Pieces of one length are
-    numbered within hash buckets, so a length that a third of all pieces share
-    is spread over many tasks.  Repeated rows are packed as often as they occur.
+    ``pieces`` should be stored, since it is read more than once.  Pieces of one length are
+    numbered within hash buckets of about ``bucket_pieces``, so a length that a third of all
+    pieces share is spread over many tasks.  Repeated rows are packed as often as they occur.
     """
+    buckets = max(1, math.ceil(pieces.count() / bucket_pieces))
     names = pieces.columns
     pieces = pieces.withColumn(
         "bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)).cast("int"))
@@ -165,9 +182,8 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame,
     earlier = Window.partitionBy("length").orderBy("bucket")
     sizes = sizes.select("length", "bucket", (F.sum("n").over(earlier) - F.col("n")).alias("before"))
     within = Window.partitionBy("length", "bucket").orderBy("doc_id", "piece")
-    # At most ``capacity * buckets`` rows are broadcast.
     ranked = (pieces.withColumn("number", F.row_number().over(within) - F.lit(1))
-              .join(F.broadcast(sizes), ["length", "bucket"])
+              .join(sizes, ["length", "bucket"])
               .withColumn("place", place("length", F.col("before") + F.col("number"))))
     return ranked.select(*names, "place.sequence_id", "place.offset")
 
@@ -183,7 +199,14 @@ def pack_documents(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces, packed into sequences of 1024 tokens, with checksums of their ids."""
-    packed = pack_documents(spark, read_documents(spark, data_dir),
-                            read_ranks("byte_bpe_50k.tiktoken"), CHECKSUM_END)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+    ranks = read_ranks("byte_bpe_50k.tiktoken")
+    stored = id_type(ranks, CHECKSUM_END)
+
+    @F.pandas_udf("long")
+    def checksum(ids: pd.Series) -> pd.Series:
+        """Of ids of four bytes each, however they are stored."""
+        return ids.map(lambda x: zlib.crc32(np.frombuffer(x, dtype=stored).astype("<u4").tobytes()))
+
+    packed = pack_documents(spark, read_documents(spark, data_dir), ranks, CHECKSUM_END)
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"),
                          "sequence_id", "offset")

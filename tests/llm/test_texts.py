@@ -151,14 +151,23 @@ def test_packed_sequences_hold_the_token_ids(spark):
     pieces = packing.pack_documents(spark, spark.createDataFrame(rows, SCHEMA), ranks, 7).collect()
     texts, sequences = defaultdict(list), defaultdict(list)
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
-        texts[p.doc_id] += np.frombuffer(p.ids, dtype="<u4").tolist()
+        texts[p.doc_id] += np.frombuffer(p.ids, dtype="<u2").tolist()
     for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
         assert p.offset == len(sequences[p.sequence_id])
-        sequences[p.sequence_id] += np.frombuffer(p.ids, dtype="<u4").tolist()
+        sequences[p.sequence_id] += np.frombuffer(p.ids, dtype="<u2").tolist()
     assert texts == {i: encoding(ranks).encode_ordinary(text or "") + [7] for i, text in rows}
     assert max(map(len, sequences.values())) == 1024
 
 
+def test_large_and_missing_ids_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(9007199254740993, "a b"), (None, "c"), (9007199254740993, None)], SCHEMA)
+    ranks = read_ranks("byte_bpe_50k.tiktoken")
+    pieces = packing.pack_documents(spark, docs, ranks, 70_000).collect()
+    assert Counter(p.doc_id for p in pieces) == {9007199254740993: 2, None: 1}
+    assert all(np.frombuffer(p.ids, dtype="<u4")[-1] == 70_000 for p in pieces)
+    assert packing.pack_documents(spark, docs.limit(0), ranks).count() == 0
+
+
 def test_quality_statistics_and_filter(spark):
     rows = [(0, None), (1, "a b c d e f a b c d e"), (2, "x # y\nsame line\nsame line\n\n")]
     stats = {r.row.doc_id: r for r in quality_rules.text_stats(spark.createDataFrame(rows, SCHEMA)).collect()}
