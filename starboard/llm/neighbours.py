@@ -40,7 +40,7 @@ BLOCKINGS = 8
 BLOCK = 1000
 WIDTH = 10
 
-EDGES = "node long, other long, score float"
+EDGES = "node long, other long, score float, new boolean"
 
 
 def usable(vector: str) -> Column:
@@ -55,17 +55,21 @@ def whole_partition(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
     return pd.concat(frames, ignore_index=True) if frames else None
 
 
-def best_edges(node: np.ndarray, other: np.ndarray, score: np.ndarray, most: int) -> pd.DataFrame:
-    """The ``most`` best different partners of each node; ties go to the smaller id."""
-    order = np.lexsort((other, -score, node))
-    node, other, score = node[order], other[order], score[order]
-    new = np.ones(len(node), dtype=bool)
-    new[1:] = (node[1:] != node[:-1]) | (other[1:] != other[:-1])
-    node, other, score = node[new], other[new], score[new]
-    first = np.flatnonzero(np.diff(node, prepend=node[:1] - 1))
-    rank = np.arange(len(node)) - np.repeat(first, np.diff(np.append(first, len(node))))
-    keep = rank < most
-    return pd.DataFrame({"node": node[keep], "other": other[keep], "score": score[keep]})
+def best_edges(node: np.ndarray, other: np.ndarray, score: np.ndarray, most: int,
+               new: np.ndarray | bool = True) -> pd.DataFrame:
+    """The ``most`` best different partners of each node; ties go to the smaller id.
+
+    A pair that occurs again keeps its old edge: its score, computed anew, may differ in the last digit.
+    """
+    new = np.broadcast_to(new, node.shape)
+    order = np.lexsort((-score, new, other, node))
+    first = np.ones(len(node), dtype=bool)
+    first[1:] = (np.diff(node[order]) != 0) | (np.diff(other[order]) != 0)
+    order = order[first]
+    order = order[np.lexsort((other[order], -score[order], node[order]))]
+    place = np.arange(len(order)) - np.searchsorted(node[order], node[order])
+    order = order[place < most]
+    return pd.DataFrame({"node": node[order], "other": other[order], "score": score[order], "new": new[order]})
 
 
 def merge_edges(edges: DataFrame, most: int) -> DataFrame:
@@ -73,13 +77,25 @@ def merge_edges(edges: DataFrame, most: int) -> DataFrame:
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = whole_partition(frames)
         if rows is not None:
-            yield best_edges(rows.node.values, rows.other.values, rows.score.values, most)
+            yield best_edges(rows.node.values, rows.other.values, rows.score.values, most, rows.new.values)
 
     return edges.repartition("node").mapInPandas(merge, EDGES)
 
 
+def coded(vector: np.ndarray, largest: float) -> bytes:
+    """A vector's direction in half precision, then its size as a share of ``largest``.
+
+    So components of any size keep their digits, and products of two sizes stay in range.
+    """
+    size = np.abs(vector).max()
+    return (vector / size).astype(np.float16).tobytes() + np.float32(size / largest).tobytes()
+
+
 def halves(vectors: pd.Series) -> np.ndarray:
-    return np.stack([np.frombuffer(x, dtype=np.float16) for x in vectors]).astype(np.float32)
+    """The rows that :func:`coded` stored, relative to the largest component of all."""
+    data = np.frombuffer(b"".join(vectors), dtype=np.uint8).reshape(len(vectors), -1)
+    return (data[:, :-4].copy().view(np.float16).astype(np.float32)
+            * data[:, -4:].copy().view(np.float32))
 
 
 def first_edges(nodes: DataFrame, size: int, degree: int) -> DataFrame:
@@ -161,21 +177,22 @@ def neighbour_graph(spark: SparkSession, vectors: DataFrame, degree: int = DEGRE
                     changed: float = CHANGED) -> DataFrame:
     """The approximate ``degree`` nearest neighbours of each row of ``vectors``.
 
-    Takes ``node`` and ``vector`` (array of float) and returns ``node``, ``other``, ``score``,
-    where scores are inner products in half precision.
+    Takes ``node`` and ``vector`` (array of float, not all 0) and returns ``node``, ``other``, ``score``,
+    where scores are inner products in half precision, relative to the largest component.
     """
+    largest = vectors.agg(F.max(F.expr("array_max(transform(vector, x -> abs(x)))"))).first()[0]
+
     @F.pandas_udf("binary")
-    def coded(arrays: pd.Series) -> pd.Series:
-        return arrays.map(lambda x: np.asarray(x, dtype=np.float16).tobytes())
+    def code(arrays: pd.Series) -> pd.Series:
+        return arrays.map(lambda x: coded(np.asarray(x, dtype=float), largest))
 
-    nodes = written(spark, vectors.select("node", coded("vector").alias("vector")), "vectors")
+    nodes = written(spark, vectors.select("node", code("vector").alias("vector")), "vectors")
     edges = written(spark, merge_edges(first_edges(nodes, nodes.count(), degree), degree), "edges")
     for k in count():
-        before = edges
-        edges = written(spark, merge_edges(before.unionByName(meet(nodes, before, k)), degree), "edges")
-        new = edges.join(before, ["node", "other"], "left_anti").count()
-        if new <= changed * edges.count():
-            return edges
+        known = edges.withColumn("new", F.lit(False))
+        edges = written(spark, merge_edges(known.unionByName(meet(nodes, edges, k)), degree), "edges")
+        if edges.where("new").count() <= changed * edges.count():
+            return edges.drop("new")
 
 
 def inner_product(a: str, b: str) -> Column:

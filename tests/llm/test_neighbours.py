@@ -1,8 +1,10 @@
 """Approximate neighbours against exact ones."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from starboard.llm import neighbours
 from starboard.llm.neighbours import greedy_search, name_copies, nearest_neighbours
 
 
@@ -24,6 +26,28 @@ def test_recall_and_order(spark):
     assert len(found) == 600 and hits >= 0.9 * 600
 
 
+@pytest.mark.parametrize("size", [1e-9, 1e6, 1e18])
+def test_components_of_any_size_find_all_neighbours(spark, size):
+    data = (np.random.default_rng(7).standard_normal((300, 16)) * size).astype(np.float32).astype(float)
+    vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(data)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(spark, vectors, F.col("vec_id") % 20 == 0).collect()
+    exact = data @ data.T
+    np.fill_diagonal(exact, -np.inf)
+    hits = sum(r.vec_id in np.argsort(-exact[r.query_id])[:20] for r in found)
+    assert len(found) == 300 and hits >= 0.95 * 300
+
+
+def test_recall_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    data = np.random.default_rng(8).standard_normal((3000, 24))
+    vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(data)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(spark, vectors, F.col("vec_id") % 20 == 0).collect()
+    exact = data @ data.T
+    np.fill_diagonal(exact, -np.inf)
+    hits = sum(r.vec_id in np.argsort(-exact[r.query_id])[:20] for r in found)
+    assert len(found) == 3000 and hits >= 0.9 * 3000
+
+
 def test_search_reaches_all_that_the_graph_links(spark):
     line = [(k, [float(k), 1.0]) for k in range(200)]
     vectors = spark.createDataFrame(line, "node long, vector array<float>")
