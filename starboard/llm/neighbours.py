@@ -216,19 +216,20 @@ def greedy_search(spark: SparkSession, vectors: DataFrame, edges: DataFrame, que
 
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
     start = edges.join(queries.select(F.col("query").alias("node")), "node", "left_semi")
-    found = written(spark, scored(start.select(F.col("node").alias("query"), F.col("other").alias("node")))
-                    .withColumn("visited", F.lit(False)), "found")
+    found = scored(start.select(F.col("node").alias("query"), F.col("other").alias("node"))).withColumn(
+        "visited", F.lit(False))
     while True:
-        nearest = found.withColumn("k", F.row_number().over(best)).where(F.col("k") <= keep)
-        ahead = written(spark, nearest.where("NOT visited").withColumn("k", F.row_number().over(best)).where(
-            F.col("k") <= width).select("query", "node"), "ahead")
+        ranked = found.withColumn("k", F.row_number().over(best))
+        ranked = ranked.withColumn("open", (F.col("k") <= keep) & ~F.col("visited"))
+        turn = F.sum(F.col("open").cast("int")).over(best)
+        ranked = written(spark, ranked.withColumn("ahead", F.col("open") & (turn <= width)).drop("open"), "found")
+        ahead = ranked.where("ahead").select("query", "node")
         if ahead.isEmpty():
-            return nearest.drop("k", "visited")
+            return ranked.where(F.col("k") <= keep).select("query", "node", "score")
         reached = ahead.join(edges, "node").select("query", F.col("other").alias("node")).distinct()
-        new = reached.where("query != node").join(found, ["query", "node"], "left_anti")
-        seen = found.join(ahead.withColumn("now", F.lit(True)), ["query", "node"], "left").select(
-            "query", "node", "score", (F.col("visited") | F.col("now").isNotNull()).alias("visited"))
-        found = written(spark, seen.unionByName(scored(new).withColumn("visited", F.lit(False))), "found")
+        new = reached.where("query != node").join(ranked, ["query", "node"], "left_anti")
+        seen = ranked.select("query", "node", "score", (F.col("visited") | F.col("ahead")).alias("visited"))
+        found = seen.unionByName(scored(new).withColumn("visited", F.lit(False)))
 
 
 def name_copies(vectors: DataFrame) -> DataFrame:
