@@ -1,4 +1,4 @@
-"""Best unrated items of every user, without pairing users with items.
+"""Best unrated items of every user, without pairing users with items, and how good they are.
 
 When all users share one ranking of the items, a user's best unrated ones are the
 first gaps among the places of what they rated.
@@ -26,3 +26,19 @@ def first_unrated(users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
         "user_id", F.posexplode(F.coalesce("shifts", none)).alias("pos", "shift"))
     return listed.select("user_id", (F.col("pos") + 1).alias("position"),
                          (F.col("pos") + 1 + F.col("shift")).alias("place"))
+
+
+def list_quality(listed: DataFrame, relevant: DataFrame, k: int) -> DataFrame:
+    """One row ``users, precision, recall, ndcg``: means over the users with relevant items.
+
+    ``listed``: ``user_id, position, place``, at most ``k`` items per user.  ``relevant``:
+    ``user_id, place``, each pair once.  Without any users the means are null.
+    """
+    gain = F.lit(1.0) / F.log2(F.col("position") + 1)
+    found = relevant.join(listed, ["user_id", "place"], "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("wanted"), F.count("position").alias("hits"),
+        F.coalesce(F.sum(gain), F.lit(0.0)).alias("gain"))
+    best = F.expr(f"aggregate(sequence(1, least({k}, wanted)), 0D, (s, p) -> s + 1 / log2(p + 1))")
+    return found.agg(F.count(F.lit(1)).alias("users"), F.avg(F.col("hits") / k).alias("precision"),
+                     F.avg(F.col("hits") / F.col("wanted")).alias("recall"),
+                     F.avg(F.col("gain") / best).alias("ndcg"))

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starboard.operators.factors import taste_vectors
+from starboard.operators.fading import fading_effects
 from starboard.operators.joint import joint_effects
 from starboard.operators.order import with_place
-from starboard.operators.recommend import first_unrated
+from starboard.operators.recommend import first_unrated, list_quality
 from starboard.operators.similarity import item_products
 from starboard.plans import modeling, prepare, recommendations
 
@@ -101,3 +103,68 @@ def test_products_do_not_depend_on_blocks(spark, block_items, task_ratings):
     product, common = full.T @ full, there.T @ there
     assert found == {(a, b): (product[a, b], common[a, b]) for a in range(30) for b in range(a + 1, 30)
                      if common[a, b]}
+
+
+def test_fading_effects_over_days_years_and_millennia(spark):
+    """Ratings in one second, one day and one half-life, and some a thousand half-lives apart."""
+    life, draw = 365 * 86400, random.Random(5)
+    times = [5, 5, 6, 86399, 86400, life - 1, life, life + 1, 3 * life, 3000 * life, 3000 * life + 9]
+    rows = [(u, 1, t, draw.randint(1, 10) / 2) for u, t in enumerate(times)]
+    rows += [(u, 2, draw.randint(1, 4 * life), draw.randint(1, 10) / 2) for u in range(200)] + [(1, 3, 7, 2.0)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, ts_epoch long, rating double")
+    found = {(r.user_id, r.movie_id): (r.weight, r.effect) for r in fading_effects(table, 3.0).collect()}
+    assert len(found) == len(rows)
+    for user, movie, at, _ in rows:
+        before = [(t, x - 3.0) for _, m, t, x in rows if m == movie and t < at]
+        weight, effect = found[user, movie]
+        assert weight == pytest.approx(sum(2.0 ** ((t - at) / life) for t, _ in before))
+        if before:
+            last = max(t for t, _ in before)
+            near = [(2.0 ** ((t - last) / life), x) for t, x in before]
+            assert effect == pytest.approx(sum(w * x for w, x in near) / sum(w for w, _ in near), abs=1e-12)
+        else:
+            assert effect is None
+
+
+def test_quality_of_lists(spark):
+    listed = spark.createDataFrame([(1, 1, 4), (1, 2, 7), (1, 3, 9), (2, 1, 4)],
+                                   "user_id long, position int, place long")
+    relevant = spark.createDataFrame([(1, 7), (1, 50), (2, 8)], "user_id long, place long")
+    row = list_quality(listed, relevant, 3).first()
+    gain = (1 / np.log2(3)) / (1 + 1 / np.log2(3))
+    assert (row.users, row.precision, row.recall) == (2, pytest.approx(1 / 6), pytest.approx(1 / 4))
+    assert row.ndcg == pytest.approx(gain / 2)
+    assert tuple(list_quality(listed, relevant.limit(0), 3).first()) == (0, None, None, None)
+
+
+def _errors(spark, folder):
+    """RMSE over the validation ratings by the taste vectors and by the fixed effects."""
+    mu = modeling.model_inputs(spark, folder).mu
+    vectors = {(r.feature, r.key): np.array(r.factors)
+               for r in recommendations.latent_factors(spark, folder).collect()}
+    rows = modeling.regularized_predictions(spark, folder).drop("genre").distinct().collect()
+    taste = [r.rating - mu - vectors["user_id", r.user_id] @ vectors["movie_id", r.movie_id] for r in rows]
+    fixed = [r.rating - r.prediction for r in rows]
+    return vectors, np.sqrt(np.mean(np.square(taste))), np.sqrt(np.mean(np.square(fixed)))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_taste_vectors_predict_about_as_well_as_fixed_effects(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    vectors, taste, fixed = _errors(spark, folder)
+    pairs = prepare.prepared_tables(spark, folder).train_pairs().select("user_id", "movie_id").collect()
+    assert vectors.keys() == {("user_id", r.user_id) for r in pairs} | {("movie_id", r.movie_id) for r in pairs}
+    assert all(v.shape == (10,) and np.isfinite(v).all() for v in vectors.values())
+    assert taste < 1.05 * fixed
+
+
+def test_taste_vectors_find_a_shared_taste(spark, tmp_path):
+    """Even users like even movies and odd users odd ones, which no fixed effect can tell."""
+    rows = [(u, m, 4.5 if (u + m) % 2 == 0 else 1.5) for u in range(60) for m in range(60)]
+    fit = [r for r in rows if (r[0] * 7 + r[1] * 3) % 5]
+    table = spark.createDataFrame(fit, PAIRS)
+    none = {key: table.select(key).distinct().withColumn("effect", F.lit(0.0)) for key in ["movie_id", "user_id"]}
+    movies, users = taste_vectors(spark, table, 3.0, none["movie_id"], none["user_id"], str(tmp_path))
+    movies, users = dict(map(tuple, movies.collect())), dict(map(tuple, users.collect()))
+    left = [x - 3.0 - np.dot(users[u], movies[m]) for u, m, x in set(rows) - set(fit)]
+    assert np.sqrt(np.mean(np.square(left))) < 0.5

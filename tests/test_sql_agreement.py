@@ -70,6 +70,10 @@ CASES = {
     "rating_store_history": (quality.rating_store_history, quality.RATING_STORE_HISTORY_SQL),
     "recommend_movies": (recommendations.recommend_movies, recommendations.RECOMMEND_MOVIES_SQL),
     "similar_movies": (recommendations.similar_movies, recommendations.SIMILAR_MOVIES_SQL),
+    "recommendation_quality": (recommendations.recommendation_quality,
+                               recommendations.RECOMMENDATION_QUALITY_SQL),
+    "recent_movie_effects": (recommendations.recent_movie_effects,
+                             recommendations.RECENT_MOVIE_EFFECTS_SQL),
     "yearly_backtest": (recommendations.yearly_backtest, recommendations.YEARLY_BACKTEST_SQL),
     "load_drop_ratings": (drops.load_drop_ratings, drops.LOAD_DROP_RATINGS_SQL),
     "load_drop_catalogue": (drops.load_drop_catalogue, drops.LOAD_DROP_CATALOGUE_SQL),
