@@ -30,6 +30,8 @@ TRAINING_TEXTS = 1500
 # A text that takes so many times the bits per byte of a language's usual text is not in it.
 # Over 200 bytes, 99 in 100 texts of the language itself stay below 1.4; other languages begin at 1.8.
 FOREIGN = 1.6
+# Scored at a time, so that a very long text takes no more memory than others.
+SCORED_BYTES = 128 * 1024
 
 
 @dataclass
@@ -49,8 +51,21 @@ class ContextTrees:
 
     def code_lengths(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Bits per text and language; text ``i`` starts at ``starts[i]`` and is not empty."""
+        total = np.zeros((len(starts), len(self.languages)))
+        for low in range(0, len(data), SCORED_BYTES):
+            # Bytes before the block are the context of its first ones.
+            begin, end = max(0, low - MAX_ORDER), min(low + SCORED_BYTES, len(data))
+            first, last = np.searchsorted(starts, low, side="right") - 1, np.searchsorted(starts, end)
+            here = starts[first:last]
+            place = np.arange(begin, end)
+            place -= starts[np.searchsorted(starts, place, side="right") - 1]
+            bits = self.byte_lengths(data[begin:end], place)[low - begin:]
+            total[first:last] += np.add.reduceat(bits, np.maximum(here - low, 0), axis=0, dtype=np.float64)
+        return total
+
+    def byte_lengths(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Bits per byte and language; byte ``i`` has ``place[i]`` bytes of its text before it."""
         size, depth = len(data), MAX_ORDER + 1
-        place = np.arange(size) - np.repeat(starts, np.diff(np.append(starts, size)))
         inner = len(self.children)
         # levels[k]: the node of the k + 1 bytes that end here, 0 where they are unseen.
         levels = [self.children[1, data]]
@@ -70,7 +85,7 @@ class ContextTrees:
                 waiting_on = waiting[place[waiting] >= k]
                 total[waiting_on] += self.escape[levels[k - 1][waiting_on - 1]]
         total[waiting] += 8 + self.escape[1]
-        return np.add.reduceat(total, starts, axis=0, dtype=np.float64)
+        return total
 
 
 def build_trees(counts: pd.DataFrame) -> ContextTrees:
@@ -161,7 +176,8 @@ def predict(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     ``score`` is the share of the best language if each language weighs
     ``2 ** -bits`` with the text's mean bits per byte times its letters, up to
     one hundred.  ``byte_bits`` is that mean for the best language.  A text that is
-    null or has no letter is ``und`` with score 0.
+    null or has no letter is ``und`` with score 0.  Columns of these names that are
+    there already are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
@@ -187,7 +203,7 @@ def predict(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
         return result
 
     return (docs.withColumn("_language", best("text"))
-            .select(*docs.columns, F.col("_language.lang").alias("lang_pred"),
+            .select(*docs.drop("lang_pred", "score", "byte_bits").columns, F.col("_language.lang").alias("lang_pred"),
                     F.col("_language.score").alias("score"),
                     F.col("_language.byte_bits").alias("byte_bits")))
 
