@@ -26,7 +26,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,10 +37,12 @@ from starboard.llm.tables import read_documents, written
 LENGTH = 400
 SAMPLED = 200
 # Texts are searched in stretches of this many bytes; strings across the border are in the first.
-STRETCH = 1_000_000
+STRETCH = 128 * 1024
 # Suffixes sorted together at least, and at most before their strings are counted instead.
-TOGETHER = 20_000
+TOGETHER = 5_000
 LARGE_GROUP = 100_000
+# Byte strings that leave a task together.
+STRINGS = 5_000
 
 PLACE_BITS = np.uint64(24)
 SPANS = "array<struct<start: int, end: int>>"
@@ -220,50 +224,63 @@ def count_strings(surroundings: DataFrame, length: int) -> DataFrame:
 
 def surrounding_bytes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Cut the bytes that ``wanted`` (``text_id``, ``start``, ``size``, ...) names out of the texts."""
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = []
-            for text, parts in zip(frame.text, frame.parts):
-                data = text.encode()
-                rows += [(part["key"], part["digest"], part["before"],
-                          data[part["start"]:part["start"] + part["size"]]) for part in parts]
-            yield pd.DataFrame(rows, columns=["key", "digest", "before", "data"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, parts = batch.columns
+            owners, parts = pc.list_parent_indices(parts).to_pylist(), pc.list_flatten(parts)
+            for low in range(0, len(parts), STRINGS):
+                key, digest, before, start, size = parts.slice(low, STRINGS).flatten()
+                data = [texts[owner].as_buffer().slice(*place).to_pybytes() for owner, *place in
+                        zip(owners[low:low + STRINGS], start.to_pylist(), size.to_pylist())]
+                yield pa.RecordBatch.from_arrays([key, digest, before, pa.array(data, pa.binary())],
+                                                 ["key", "digest", "before", "data"])
 
     parts = wanted.groupBy("text_id").agg(F.collect_list(
         F.struct("key", "digest", "before", "start", "size")).alias("parts"))
-    return docs.dropDuplicates(["text_id"]).join(parts, "text_id").select("text", "parts").mapInPandas(
+    return docs.dropDuplicates(["text_id"]).join(parts, "text_id").select("text", "parts").mapInArrow(
         cut, "key long, digest long, before int, data binary")
 
 
-@F.pandas_udf(T.StructType([T.StructField("kept", T.BinaryType()), T.StructField("text", T.StringType()),
-                            T.StructField("spans", T.ArrayType(T.ArrayType(T.IntegerType())))]))
-def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    """Each text's bytes without those in ``spans``, as text too, and the spans merged.
+def merge_spans(spans: np.ndarray | None) -> list[list[int]]:
+    """``spans`` (``start``, ``end``) in order, those that touch made one."""
+    merged = []
+    for start, end in sorted((x["start"], x["end"]) for x in spans) if spans is not None else ():
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    return merged
 
-    Characters of which only some bytes remain are missing from the text.
-    """
-    rows = []
-    for text, found in zip(texts, spans):
-        data, merged, pieces, done = text.encode(), [], [], 0
-        for start, end in sorted((x["start"], x["end"]) for x in found) if found is not None else ():
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([start, end])
-        for start, end in merged:
-            pieces.append(data[done:start])
-            done = end
-        pieces.append(data[done:])
-        rows.append((b"".join(pieces), "".join(x.decode("utf-8", "ignore") for x in pieces), merged))
-    return pd.DataFrame(rows, columns=["kept", "text", "spans"])
 
+def pieces_between(text: str, spans: np.ndarray | None) -> list[bytes]:
+    """The bytes of ``text`` before, between and after ``spans``."""
+    data, merged = text.encode(), merge_spans(spans)
+    return [data[start:end] for start, end in zip([0, *(end for _, end in merged)],
+                                                  [*(start for start, _ in merged), len(data)])]
 
-def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
-                          sampled: int = SAMPLED, large_group: int = LARGE_GROUP) -> DataFrame:
-    """Add ``cut`` to the rows of ``docs``: ``kept`` (bytes), ``text`` and ``spans`` (start, end).
 
-    Repeated rows are repeated text, so both lose what they share.  A null text
-    is an empty one.  Strings are judged on the input, not on what is left.
+@F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
+def merged_spans(spans: pd.Series) -> pd.Series:
+    return spans.map(merge_spans)
+
+
+@F.pandas_udf(T.BinaryType())
+def kept_bytes(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([b"".join(pieces_between(*pair)) for pair in zip(texts, spans)], dtype=object)
+
+
+@F.pandas_udf(T.StringType())
+def kept_text(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """As ``kept_bytes``, without characters of which only some bytes remain."""
+    return pd.Series(["".join(x.decode("utf-8", "ignore") for x in pieces_between(*pair))
+                      for pair in zip(texts, spans)], dtype=object)
+
+
+def find_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
+                        sampled: int = SAMPLED, large_group: int = LARGE_GROUP) -> DataFrame:
+    """Each row of ``docs`` as ``row``, its ``text`` (empty for null) and the repeated ``spans`` in it.
+
+    The spans (``start``, ``end``) may overlap; null stands for none.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"),
                        F.xxhash64("doc_id", "text").alias("text_id"))
@@ -286,15 +303,34 @@ def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = LE
              .select("text_id", (F.col("start") + F.col("span.start")).alias("start"),
                      (F.col("start") + F.col("span.end")).alias("end")))
     spans = found.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return rows.join(spans, "text_id", "left").select("row.*", cut_spans("text", "spans").alias("cut"))
+    return rows.join(spans, "text_id", "left").select("row", "text", "spans")
+
+
+def fields(docs: DataFrame, **new: Column) -> list[Column]:
+    """The columns of ``docs`` out of ``row``, those named in ``new`` replaced."""
+    return [new.get(name, F.col("row")[name]).alias(name) for name in docs.columns]
+
+
+def remove_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = LENGTH,
+                          sampled: int = SAMPLED, large_group: int = LARGE_GROUP) -> DataFrame:
+    """Add ``cut`` to the rows of ``docs``: ``kept`` (bytes), ``text`` and ``spans`` (start, end).
+
+    Repeated rows are repeated text, so both lose what they share.  A null text
+    is an empty one.  Strings are judged on the input, not on what is left.  A
+    column ``cut`` that is there already is replaced.
+    """
+    found = find_repeated_bytes(spark, docs, length, sampled, large_group)
+    return found.select(*fields(docs.drop("cut")), F.struct(
+        kept_bytes("text", "spans").alias("kept"), kept_text("text", "spans").alias("text"),
+        merged_spans("spans").alias("spans")).alias("cut"))
 
 
 def without_repeated_bytes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with their texts cut; ``n_chars``, if there, is counted anew."""
-    cut = remove_repeated_bytes(spark, docs)
-    new = {"text": F.when(F.col("text").isNotNull(), F.col("cut.text")),
-           "n_chars": F.length("cut.text").cast("long")}
-    return cut.select(*[new[name].alias(name) if name in new else name for name in docs.columns])
+    found = find_repeated_bytes(spark, docs).select("row", kept_text("text", "spans").alias("left"))
+    new = {"text": F.when(F.col("row.text").isNotNull(), F.col("left")),
+           "n_chars": F.length("left").cast("long")}
+    return found.select(*fields(docs, **new))
 
 
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

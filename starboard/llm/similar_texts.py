@@ -62,7 +62,7 @@ class WordHashes(dict):
     """64-bit hashes of words, remembered up to a limited number of words."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

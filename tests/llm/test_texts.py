@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -80,6 +81,27 @@ def test_repeated_bytes_equal_brute_force(spark, alphabet, large_group):
     assert sorted(((r.doc_id, bytes(r.cut.kept)) for r in cut), key=str) == repeated_by_brute_force(rows, 20)
 
 
+def test_repeated_bytes_of_texts_longer_than_a_stretch(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "STRETCH", 64)
+    monkeypatch.setattr(repeated_bytes, "STRINGS", 7)
+    draw = random.Random(5)
+    passage = "".join(draw.choice("abcd é") for _ in range(150))
+    rows = [(i, "".join(draw.choice("abcd é") for _ in range(30 * i)) + passage[i:] + "x" * i) for i in range(9)]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("cut", F.lit("own")).withColumn("spans", F.lit(1))
+    cut = repeated_bytes.remove_repeated_bytes(spark, docs, 20, 10)
+    assert cut.columns == ["doc_id", "text", "spans", "cut"]
+    assert sorted(((r.doc_id, bytes(r.cut.kept)) for r in cut.collect()), key=str) == repeated_by_brute_force(rows, 20)
+
+
+def test_columns_stay_when_repeated_bytes_go(spark):
+    rows = [(1, "b" + "ab" * 300, 601, "x"), (2, "c" * 30, 30, None), (3, None, None, "y")]
+    docs = spark.createDataFrame(rows, SCHEMA + ", n_chars long, cut string")
+    kept = repeated_bytes.without_repeated_bytes(spark, docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, "", 0, "x"), (2, "c" * 30, 30, None), (3, None, 0, "y")]
+    assert repeated_bytes.without_repeated_bytes(spark, docs.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("block", [1000, 3])
 def test_similar_texts_equal_brute_force(spark, block):
     draw = random.Random(5)
@@ -182,6 +204,36 @@ def test_quality_statistics_and_filter(spark):
     assert quality_rules.quality_filter(spark, docs.limit(0)).count() == 0
 
 
+def test_code_lengths_equal_those_of_byte_after_byte(monkeypatch):
+    draw = random.Random(4)
+    texts = {"xx": b"abracadabra, cadabra", "yy": "\u00e9t\u00e9 \u00e0 la plage abra".encode()}
+    grams = {lang: Counter(text[i:i + n] for n in range(1, language_id.MAX_ORDER + 2)
+                           for i in range(len(text) - n + 1)) for lang, text in texts.items()}
+    trees = language_id.build_trees(pd.DataFrame(
+        [(lang, gram, n) for lang in grams for gram, n in grams[lang].items()], columns=["lang", "gram", "n"]))
+
+    def cost(seen, context, byte):
+        after = [seen[context + bytes([x])] for x in range(256) if context + bytes([x]) in seen]
+        total = sum(after) + len(after)
+        if context + byte in seen:
+            return np.log2(total / seen[context + byte])
+        leave = np.log2(total / len(after)) if after else 0
+        return leave + (cost(seen, context[1:], byte) if context else 8)
+
+    data = [bytes(draw.choice(b"abrcd ,z\xc3\xa9") for _ in range(draw.randint(1, 40))) for _ in range(12)]
+    expected = [[sum(cost(grams[lang], text[max(0, i - language_id.MAX_ORDER):i], text[i:i + 1])
+                     for i in range(len(text))) for lang in trees.languages] for text in data]
+    starts = np.cumsum([0, *map(len, data[:-1])])
+    for block in (1, 7, 10_000):
+        monkeypatch.setattr(language_id, "SCORED_BYTES", block)
+        assert np.allclose(trees.code_lengths(np.frombuffer(b"".join(data), np.uint8), starts), expected)
+
+
+def test_language_replaces_columns_of_its_names(spark):
+    docs = spark.createDataFrame([(1, "ab", "old", 7)], SCHEMA + ", lang_pred string, score int")
+    assert [tuple(r) for r in language_id.predict(docs, None).collect()] == [(1, "ab", "und", 0.0, 0.0)]
+
+
 def test_language_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     trees = language_id.train(docs.where(~language_id.held_out()))
