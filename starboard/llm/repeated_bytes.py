@@ -282,9 +282,9 @@ def find_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = LENG
 
     The spans (``start``, ``end``) may overlap; null stands for none.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"),
-                       F.xxhash64("doc_id", "text").alias("text_id"))
-    texts = rows.select("text_id", "text")
+    text = F.coalesce("row.text", F.lit("")).alias("text")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("text_id"))
+    texts = rows.select("text_id", text)
     places = written(spark, sample_texts(texts, length, sampled), "sampled_places")
     counts = places.groupBy("key", "digest").agg(
         F.count("*").alias("n"), F.min("text_id").alias("text_id"),
@@ -303,7 +303,7 @@ def find_repeated_bytes(spark: SparkSession, docs: DataFrame, length: int = LENG
              .select("text_id", (F.col("start") + F.col("span.start")).alias("start"),
                      (F.col("start") + F.col("span.end")).alias("end")))
     spans = found.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return rows.join(spans, "text_id", "left").select("row", "text", "spans")
+    return rows.join(spans, "text_id", "left").select("row", text, "spans")
 
 
 def fields(docs: DataFrame, **new: Column) -> list[Column]:
