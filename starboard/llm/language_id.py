@@ -25,26 +25,27 @@ from starboard.llm.tables import read_documents
 
 MAX_ORDER = 3
 UNKNOWN = "und"
-# Texts per language that the model is trained on, about; more change little.
-TRAINING_TEXTS = 1500
 # A text that takes so many times the bits per byte of a language's usual text is not in it.
 # Over 200 bytes, 99 in 100 texts of the language itself stay below 1.4; other languages begin at 1.8.
 FOREIGN = 1.6
 # Scored at a time, so that a very long text takes no more memory than others.
 SCORED_BYTES = 128 * 1024
+# Texts are counted together until they have so many bytes.
+COUNTED_BYTES = 1024 * 1024
 
 
 @dataclass
 class ContextTrees:
     """One trie of byte strings shared by all languages, with code lengths in bits.
 
-    ``children[node, byte]`` is the node of a longer string, 0 if unseen; node 0
-    is a dead end and node 1 the empty string.  ``bits[node, language]`` is the
-    cost of the string's last byte after the bytes before it;
+    ``children[node, letter[byte]]`` is the node of a longer string, 0 if unseen; node 0
+    is a dead end and node 1 the empty string.  Bytes that no text has share one
+    letter.  ``bits[node, language]`` is the cost of the string's last byte after the bytes before it;
     ``escape[node, language]`` the cost of leaving the string as a context.
     """
 
     languages: list[str]
+    letter: np.ndarray
     children: np.ndarray
     bits: np.ndarray
     escape: np.ndarray
@@ -65,7 +66,7 @@ class ContextTrees:
 
     def byte_lengths(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Bits per byte and language; byte ``i`` has ``place[i]`` bytes of its text before it."""
-        size, depth = len(data), MAX_ORDER + 1
+        size, depth, data = len(data), MAX_ORDER + 1, self.letter[data]
         inner = len(self.children)
         # levels[k]: the node of the k + 1 bytes that end here, 0 where they are unseen.
         levels = [self.children[1, data]]
@@ -95,14 +96,17 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
     grams = sorted(counts.gram.map(bytes).unique(), key=lambda gram: (len(gram), gram))
     node = {b"": 1} | {gram: k for k, gram in enumerate(grams, start=2)}
     inner = 2 + sum(len(gram) <= MAX_ORDER for gram in grams)
-    children = np.zeros((inner, 256), dtype=np.int32)
+    used = sorted({gram[0] for gram in grams})
+    letter = np.zeros(256, dtype=np.int16)
+    letter[used] = np.arange(1, len(used) + 1)
+    children = np.zeros((inner, len(used) + 1), dtype=np.int32)
     seen = np.zeros((len(grams) + 2, len(languages)))
     for lang, gram, n in zip(counts.lang, counts.gram, counts.n):
         seen[node[bytes(gram)], column[lang]] += n
     parents = np.array([0, 0] + [node[gram[:-1]] for gram in grams])
     suffixes = np.array([0, 0] + [node[gram[1:]] for gram in grams])
     last = np.array([0, 0] + [gram[-1] for gram in grams])
-    children[parents[2:], last[2:]] = np.arange(2, len(grams) + 2)
+    children[parents[2:], letter[last[2:]]] = np.arange(2, len(grams) + 2)
     # After a context: all occurrences, and how many different bytes.
     after, kinds = np.zeros((inner, len(languages))), np.zeros((inner, len(languages)))
     np.add.at(after, parents[2:], seen[2:])
@@ -117,14 +121,15 @@ def build_trees(counts: pd.DataFrame) -> ContextTrees:
         here = np.flatnonzero(lengths == length)
         shorter = bits[suffixes[here]] if length > 1 else 8
         bits[here] = np.where(seen[here] > 0, own[here], escape[parents[here]] + shorter)
-    return ContextTrees(languages, children, bits.astype(np.float32), escape.astype(np.float32))
+    return ContextTrees(languages, letter, children, bits.astype(np.float32), escape.astype(np.float32))
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
     """How often each language's texts (``lang``, ``text``) hold each short byte string."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, part in batch.groupby("lang"):
+            block = batch.text.str.len().cumsum() // COUNTED_BYTES
+            for (lang, _), part in batch.groupby(["lang", block]):
                 for length in range(1, MAX_ORDER + 2):
                     keys = []
                     for text in part.text:
@@ -142,31 +147,18 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def draw_labelled(docs: DataFrame, texts_per_language: int, purpose: str) -> DataFrame | None:
-    """About ``texts_per_language`` labelled rows of each language, by a hash of ``doc_id``.
-
-    Each ``purpose`` draws anew.  None if no row is labelled.
-    """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count().collect()
-    if not sizes:
-        return None
-    share = F.create_map(*[F.lit(x) for r in sizes
-                           for x in (r.lang, min(1.0, texts_per_language / r["count"]))])
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(purpose)), F.lit(1_000_000)) / 1_000_000
-    return labelled.where(drawn < share[F.col("lang")])
+def labelled(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a text and a language."""
+    return docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
 
 
-def train(docs: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> ContextTrees | None:
-    """Learn from a sample of the labelled rows of ``docs`` (``doc_id``, ``lang``, ``text``).
+def train(docs: DataFrame) -> ContextTrees | None:
+    """Learn from all labelled rows of ``docs`` (``lang``, ``text``).
 
-    About ``texts_per_language`` texts of each language are used, and used whole,
-    which bounds the trees at any input size.  Without labelled text there is no model.
+    The trees grow with the number of different strings of ``MAX_ORDER + 1`` bytes, far more slowly than
+    the texts.  Without labelled text there is no model.
     """
-    drawn = draw_labelled(docs, texts_per_language, "training")
-    if drawn is None:
-        return None
-    counts = count_grams(drawn).toPandas()
+    counts = count_grams(labelled(docs)).toPandas()
     return build_trees(counts) if len(counts) else None
 
 
@@ -222,9 +214,11 @@ def known_language_filter(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     trees = train(docs)
     if trees is None:
         return docs.limit(0)
-    own = predict(draw_labelled(docs, TRAINING_TEXTS, "code lengths").select("lang", "text"), trees)
-    usual = own.where("lang = lang_pred").groupBy("lang").agg(F.median("byte_bits").alias("bits")).collect()
-    # A language of which no text was drawn sets no limit.
+    own = predict(labelled(docs).select("lang", "text"), trees)
+    # Rounded, so that the median has few different values to count.
+    usual = own.where("lang = lang_pred").groupBy("lang").agg(
+        F.median(F.round("byte_bits", 3)).alias("bits")).collect()
+    # A language none of whose texts is taken for its own sets no limit.
     most = F.create_map(F.lit(UNKNOWN), F.lit(0.0),
                         *[F.lit(x) for r in usual for x in (r.lang, FOREIGN * r.bits)])
     named = predict(docs.select(F.struct("*").alias("row"), "text"), trees)

@@ -254,6 +254,16 @@ def test_texts_in_no_labelled_language_go(spark, data_root, foreign):
     assert left.get(False, 0) < 0.02 * total[False]
 
 
+def test_language_model_learns_from_every_labelled_text(spark):
+    # Made-up texts, each with a letter that no other has.
+    docs = spark.range(3000).selectExpr("id AS doc_id", "decode(unhex(hex(19968 + id)), 'UTF-16BE') AS text",
+                                        "'zh' AS lang")
+    grams = {bytes(r.gram) for r in language_id.count_grams(docs).collect()}
+    assert {chr(19968 + k).encode() for k in range(3000)} <= grams
+    # Besides the letters: their first and last bytes, alone and in pairs; a dead end and the empty string.
+    assert len(language_id.train(docs).bits) == len(grams) + 2
+
+
 def test_earliest_line_stays(spark):
     line = "this line is in several documents"
     docs = spark.createDataFrame([(2, f"own\n{line}"), (1, f"{line}!\n{line}"), (3, None)], SCHEMA)
