@@ -22,11 +22,12 @@ from starboard.operators.cleaning import clean_ratings
 from starboard.operators.features import FEATURE_COLUMNS, attach_catalogue, explode_features
 from starboard.operators.split import cold_rows, repair_split, stratified_holdout
 from starboard.session import work_dir
-from starboard.sources.store import publish_and_read
+from starboard.sources.store import publish_and_read, publish_parts
 from starboard.sources.tables import read_movies, read_ratings, table_path
 
 # The tables that the split and the models on it are made from.
 MODEL_TABLES = ("ratings", "movies")
+SPLITS = ("train", "valid")
 
 _LOCK = threading.Lock()
 _LOCKS: dict[tuple, threading.RLock] = {}
@@ -119,10 +120,9 @@ def prepare_train_valid(spark: SparkSession, clean: DataFrame, movies: DataFrame
         clean.select("user_id", "movie_id", "rating", "ts_epoch"), p=p, seed=seed),
         f"{out_dir}/flagged")
     split = repair_split(flagged)
-    pairs = publish_and_read(spark, attach_catalogue(split, movies), f"{out_dir}/pairs",
-                             partition_by=["split"])
-    features = publish_and_read(spark, explode_features(pairs, keep=["split"]),
-                                f"{out_dir}/features", partition_by=["split"])
+    pairs = publish_parts(spark, attach_catalogue(split, movies), f"{out_dir}/pairs", "split", SPLITS)
+    features = publish_parts(spark, explode_features(pairs, keep=["split"]), f"{out_dir}/features",
+                             "split", SPLITS)
     return Prepared(pairs, features)
 
 
@@ -137,9 +137,9 @@ def resplit(spark: SparkSession, prepared: Prepared, out_dir: str, seed: int | s
     flagged = publish_and_read(spark, stratified_holdout(train_pairs, p=p, seed=seed),
                                f"{out_dir}/flagged")
     split = repair_split(flagged)
-    pairs = publish_and_read(spark, split, f"{out_dir}/pairs", partition_by=["split"])
-    features = publish_and_read(spark, explode_features(pairs, keep=["split"]),
-                                f"{out_dir}/features", partition_by=["split"])
+    pairs = publish_parts(spark, split, f"{out_dir}/pairs", "split", SPLITS)
+    features = publish_parts(spark, explode_features(pairs, keep=["split"]), f"{out_dir}/features",
+                             "split", SPLITS)
     return Prepared(pairs, features)
 
 
