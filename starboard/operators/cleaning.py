@@ -5,9 +5,9 @@ off-scale ratings and missing times.  The clean table keeps, for each
 (user, movie), the valid row with the greatest rating time, then the latest
 ingest time, then the greatest rating.
 
-Choosing that row is written as ``max(struct(...))`` per pair: repeats within a
-partition collapse before the shuffle.  Spark sorts for it, as it would for a
-``row_number`` window, and the two take about the same time.
+Choosing that row is written as ``max(struct(...))`` per pair, for which Spark sorts.
+Rows are dealt out by pair first: few repeat, and sorting them where they are read
+would spill, as a small piece of a well compressed file holds very many rows.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def latest_per_pair(candidates: DataFrame, ingest_col: str = "ingest_ts",
     keys = keys or PAIR
     best = F.max(F.struct(F.col("ts_epoch"), F.col(ingest_col).alias("ingest"),
                           F.col("rating"))).alias("best")
-    return (candidates.groupBy(*keys).agg(best)
+    return (candidates.repartition(*keys).groupBy(*keys).agg(best)
             .select(*keys, F.col("best.rating").alias("rating"),
                     F.col("best.ts_epoch").alias("ts_epoch")))
 
