@@ -105,7 +105,9 @@ def ingest_drop_lines(spark: SparkSession, lines_path: str, out_dir: str,
 def _pair_candidates(rows: DataFrame) -> DataFrame:
     """One row per pair: the greatest (ts_epoch, ingest_ts, rating) among ``rows``."""
     best = F.max(F.struct(*[F.col(c) for c in _BEST])).alias("best")
-    return rows.groupBy(*PAIR).agg(best).select(*PAIR, *[F.col(f"best.{c}") for c in _BEST])
+    # Dealt out first, as the maximum sorts its rows.
+    return (rows.repartition(*PAIR).groupBy(*PAIR).agg(best)
+            .select(*PAIR, *[F.col(f"best.{c}") for c in _BEST]))
 
 
 # Change-log partitions per batch; a batch re-reads only its movies' buckets.
