@@ -11,7 +11,7 @@ from starboard.operators.fading import fading_effects
 from starboard.operators.joint import joint_effects
 from starboard.operators.order import with_place
 from starboard.operators.recommend import first_unrated, list_quality
-from starboard.operators.similarity import item_products
+from starboard.operators.similarity import dealt_lists, item_products
 from starboard.plans import modeling, prepare, recommendations
 
 PAIRS = "user_id long, movie_id long, rating double"
@@ -105,6 +105,12 @@ def test_products_do_not_depend_on_blocks(spark, block_items, task_ratings):
                      if common[a, b]}
 
 
+def test_ratings_are_not_repeated_for_more_items(spark):
+    rows = _ratings(40, 300, .02, seed=6)
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, centred double")
+    assert dealt_lists(table, 300, 30, 10 ** 6).count() == len(rows)
+
+
 def test_fading_effects_over_days_years_and_millennia(spark):
     """Ratings in one second, one day and one half-life, and some a thousand half-lives apart."""
     life, draw = 365 * 86400, random.Random(5)
