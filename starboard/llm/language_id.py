@@ -158,7 +158,8 @@ def train(docs: DataFrame) -> ContextTrees | None:
     The trees grow with the number of different strings of ``MAX_ORDER + 1`` bytes, far more slowly than
     the texts.  Without labelled text there is no model.
     """
-    counts = count_grams(labelled(docs)).toPandas()
+    # As Arrow tables, whatever the session is set to: rows as Python objects take many times the memory.
+    counts = count_grams(labelled(docs)).toArrow().to_pandas()
     return build_trees(counts) if len(counts) else None
 
 

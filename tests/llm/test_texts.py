@@ -264,6 +264,17 @@ def test_language_model_learns_from_every_labelled_text(spark):
     assert len(language_id.train(docs).bits) == len(grams) + 2
 
 
+def test_language_statistics_do_not_come_as_python_rows(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "made-up text", "en")], "doc_id long, text string, lang string")
+    usual = spark.conf.get("spark.sql.execution.arrow.pyspark.enabled")
+    spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", "false")
+    try:
+        monkeypatch.setattr(type(docs), "collect", None)
+        assert language_id.train(docs).languages == ["en"]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.pyspark.enabled", usual)
+
+
 def test_earliest_line_stays(spark):
     line = "this line is in several documents"
     docs = spark.createDataFrame([(2, f"own\n{line}"), (1, f"{line}!\n{line}"), (3, None)], SCHEMA)
