@@ -19,10 +19,20 @@ from pyspark.sql import functions as F
 from starboard.sources.store import publish_and_read
 
 
+# One task reads a bucket whole, and sorts it.
+BUCKET_ROWS = 1_000_000
+# The most that Spark allows by default.
+MOST_BUCKETS = 100_000
+
+
 def _bucketed_by_user(spark: SparkSession, pairs: DataFrame, folder: str) -> str:
-    """Store ``pairs`` so that later jobs find each user's rows together; return a table name."""
+    """Store ``pairs`` so that later jobs find each user's rows together; return a table name.
+
+    There are more buckets for more pairs, so that none outgrows a task.
+    """
     name = f"pairs_by_user_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = min(MOST_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                                    -(-pairs.count() // BUCKET_ROWS)))
     (pairs.repartition(buckets, "user_id").write.bucketBy(buckets, "user_id").sortBy("user_id")
      .option("path", f"{folder}/{name}").saveAsTable(name))
     return name
