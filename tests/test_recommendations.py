@@ -1,12 +1,14 @@
 """Recommendation operators against brute force on small tables made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starboard.operators import joint
 from starboard.operators.factors import taste_vectors
 from starboard.operators.fading import fading_effects
 from starboard.operators.joint import joint_effects
@@ -48,6 +50,17 @@ def test_joint_effects_solve_the_whole_system(spark, tmp_path, penalty):
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("pairs_by_user")]
 
 
+def test_more_pairs_get_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joint, "BUCKET_ROWS", 10)
+    pairs = spark.createDataFrame(_ratings(60, 10, .2), PAIRS)
+    name = joint._bucketed_by_user(spark, pairs, str(tmp_path))
+    try:
+        found = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        assert int(found["Num Buckets"]) == -(-pairs.count() // 10)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def test_joint_effects_of_nothing_and_of_equal_ratings(spark, tmp_path):
     b_m, b_u = joint_effects(spark, spark.createDataFrame([], PAIRS), 3.0, 1.0, f"{tmp_path}/a")
     assert b_m.count() == b_u.count() == 0
@@ -176,3 +189,17 @@ def test_taste_vectors_find_a_shared_taste(spark, tmp_path):
     movies, users = dict(map(tuple, movies.collect())), dict(map(tuple, users.collect()))
     left = [x - 3.0 - np.dot(users[u], movies[m]) for u, m, x in set(rows) - set(fit)]
     assert np.sqrt(np.mean(np.square(left))) < 0.5
+
+
+def test_fading_effects_keep_ratings_with_their_day(spark, tmp_path):
+    spark.createDataFrame([(1, 1, 5, 3.0), (2, 1, 9, 4.0)], "user_id long, movie_id long, ts_epoch long, rating double"
+                          ).write.parquet(f"{tmp_path}/ratings")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = fading_effects(spark.read.parquet(f"{tmp_path}/ratings"), 3.0)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Dealt out by second, they would move again for each total they are joined with.
+    assert not re.search(r"hashpartitioning\([^)]*ts_epoch", plan)
