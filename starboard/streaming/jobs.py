@@ -148,6 +148,14 @@ def store_candidates(spark: SparkSession, out_dir: str) -> DataFrame:
     return _read_changes(spark, f"{out_dir}/base/{base}").unionByName(later).drop("batch_id")
 
 
+def _store_parts(spark: SparkSession, out_dir: str) -> list[str]:
+    """The finished folders that the store is made of: the last base, if any, and later batches."""
+    base = next(finished_folders(spark, f"{out_dir}/base", "through="), None)
+    later = [f"changes/{name}" for name in finished_folders(spark, f"{out_dir}/changes", "batch_id=")
+             if _folder_number(name) > _folder_number(base)]
+    return [f"base/{base}", *later] if base else later
+
+
 def _movie_stats(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                          F.avg("rating").alias("avg_rating"))
@@ -165,10 +173,11 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
         # split by movie bucket so the re-read below prunes to touched buckets.
         batch_changes = f"{changes_path}/batch_id={batch_id}"
         _write_candidates(_pair_candidates(batch), batch_changes)
-        touched = (_read_changes(spark, batch_changes)
-                   .select("movie_bucket", "movie_id").distinct())
-        current = _pair_candidates(store_candidates(spark, out_dir)
-                                   .join(touched, ["movie_bucket", "movie_id"], "left_semi"))
+        current = _read_changes(spark, batch_changes)
+        if batch_id:
+            touched = current.select("movie_bucket", "movie_id").distinct()
+            current = _pair_candidates(store_candidates(spark, out_dir)
+                                       .join(touched, ["movie_bucket", "movie_id"], "left_semi"))
         (_movie_stats(current)
          .write.mode("overwrite").parquet(f"{stats_path}/batch_id={batch_id}"))
 
@@ -184,19 +193,22 @@ def maintain_clean_store(spark: SparkSession, ratings_path: str, out_dir: str,
 
 def current_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean ratings as of the last batch: one row per pair."""
-    return _pair_candidates(store_candidates(spark, out_dir)).select(*PAIR, "rating", "ts_epoch")
+    parts = _store_parts(spark, out_dir)
+    # Every base and every batch has one row per pair by itself.
+    rows = (_read_changes(spark, f"{out_dir}/{parts[0]}") if len(parts) == 1
+            else _pair_candidates(store_candidates(spark, out_dir)))
+    return rows.select(*PAIR, "rating", "ts_epoch")
 
 
 def compact_clean_store(spark: SparkSession, out_dir: str) -> DataFrame:
     """Publish the current store as a new version of ``<out>/clean_ratings``.
 
     It also becomes the base that later batches and compactions start from, so
-    none of them reads the batches before it again.  Run it while no batch is being written.
+    none of them reads the batches before it again.  A single batch is as good as a base
+    and stays as it is.  Run it while no batch is being written.
     """
-    last = max(map(_folder_number, finished_folders(spark, f"{out_dir}/changes", "batch_id=")),
-               default=-1)
-    base = _folder_number(next(finished_folders(spark, f"{out_dir}/base", "through="), None))
-    if last > base:
+    if len(_store_parts(spark, out_dir)) > 1:
+        last = max(map(_folder_number, finished_folders(spark, f"{out_dir}/changes", "batch_id=")))
         _write_candidates(_pair_candidates(store_candidates(spark, out_dir)),
                           f"{out_dir}/base/through={last:012d}")
     return publish_and_read(spark, current_store(spark, out_dir), f"{out_dir}/clean_ratings")
