@@ -18,9 +18,9 @@ Three long-running jobs read logs as they land:
   current ratings are refreshed in the same micro-batch for the movies it
   touched.  Invalid rows go to a quarantine file sink.
 * :func:`count_daily_ratings` counts distinct valid ratings per UTC day of
-  rating time with a stateful deduplication and aggregation.  There is no
-  watermark: rows arriving any number of days late still count on their own
-  day, at the price of keeping the deduplication state.
+  rating time.  Each micro-batch stores its distinct rows by year of rating and
+  counts the years it touched again, so rows arriving any number of days late
+  still count on their own day and nothing has to stay in memory in between.
 
 Every job takes its output folder as an argument; checkpoints live below it,
 so a rerun with the same folder resumes from the last committed batch.
@@ -37,7 +37,7 @@ from starboard.functions.stars import is_valid_rating_row, rating_issue
 from starboard.functions.time import utc_date
 from starboard.operators.cleaning import PAIR, RATING_COLUMNS, quarantine_rows
 from starboard.operators.drops import PARSED_RATING_COLUMNS, RATINGS_MEMBER, parse_rating_lines
-from starboard.sources.store import finished_folders, publish_and_read, read_latest
+from starboard.sources.store import finished_folders, latest_version, publish_and_read, read_latest
 from starboard.sources.tables import DROP_LINES_SCHEMA, RATINGS_SCHEMA
 
 # Candidate per pair: the greatest of these, compared in this order.
@@ -229,26 +229,44 @@ def current_movie_stats(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- day counts
 
+# Declared, since a batch without valid rows writes no file to infer it from.
+DAILY_SCHEMA = T.StructType(
+    [*RATINGS_SCHEMA, T.StructField("rating_date", T.DateType()),
+     T.StructField("batch_id", T.LongType()), T.StructField("year", T.IntegerType())])
+
+
 def count_daily_ratings(spark: SparkSession, ratings_path: str, out_dir: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Distinct valid ratings per UTC day of rating time, republished after each batch.
 
     An exact repeat carries the same ``ingest_ts`` as its first copy.  Every
-    distinct row stays in the deduplication state (on disk with the RocksDB state
-    store), so a repeat is caught however late it lands, and no row is dropped
-    for being late.
+    distinct row stays in the stored batches, so a repeat is caught however late
+    it lands, and no row is dropped for being late.
     """
     log = log_stream(spark, ratings_path, RATINGS_SCHEMA, max_files_per_trigger)
     valid = log.where(is_valid_rating_row(F.col("rating"), F.col("ts_epoch")))
-    counts = (valid.dropDuplicates(RATING_COLUMNS)
-              .groupBy(utc_date("ts_epoch").alias("rating_date"))
-              .agg(F.count(F.lit(1)).alias("n")))
-
-    def publish_counts(batch: DataFrame, batch_id: int) -> None:
-        publish_and_read(spark, batch.coalesce(1), f"{out_dir}/daily_counts")
-
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish_counts)
-             .option("checkpointLocation", f"{out_dir}/_checkpoints/daily")
+    rows_path, counts_path = f"{out_dir}/daily_rows", f"{out_dir}/daily_counts"
+
+    def count_years(batch: DataFrame, batch_id: int) -> None:
+        # Overwritten if the batch is replayed, like the counts of its years.
+        own = f"{rows_path}/batch_id={batch_id}"
+        date = utc_date("ts_epoch")
+        # Dealt out first, as few rows repeat.
+        (batch.repartition(*PAIR).dropDuplicates(RATING_COLUMNS).withColumns({"rating_date": date, "year": F.year(date)})
+         .write.mode("overwrite").partitionBy("year").parquet(own))
+        rows = spark.read.schema(DAILY_SCHEMA).parquet(own)
+        years = [r.year for r in rows.select("year").distinct().collect()]
+        if batch_id:
+            rows = (spark.read.schema(DAILY_SCHEMA).parquet(rows_path).where(F.col("year").isin(years))
+                    .dropDuplicates(RATING_COLUMNS))
+        counts = rows.groupBy("rating_date").agg(F.count(F.lit(1)).alias("n"))
+        if batch_id and latest_version(spark, counts_path):
+            counts = counts.unionByName(read_latest(spark, counts_path)
+                                        .where(~F.year("rating_date").isin(years)))
+        publish_and_read(spark, counts.coalesce(1), counts_path)
+
+    query = (valid.writeStream.foreachBatch(count_years)
+             .option("checkpointLocation", f"{out_dir}/_checkpoints/daily_rows")
              .trigger(availableNow=True).start())
     _run([query])
 

@@ -5,6 +5,8 @@ earliest files, later files land, and a second run resumes from the
 checkpoint.  The final tables must equal the batch jobs over the whole log.
 """
 
+import glob
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -113,3 +115,14 @@ def test_clean_store_survives_a_batch_without_valid_rows(spark, data_root):
     # As text, since a missing rating may be NaN, which equals nothing.
     assert (sorted(map(repr, jobs.quarantined_ratings(spark, out).collect()))
             == sorted(map(repr, quarantine_rows(everything).collect())))
+
+
+def test_a_single_batch_is_stored_once_and_days_need_no_state(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="sb-stream-")
+    ratings = read_ratings(spark, f"{data_root}/sf0.001")
+    ratings.coalesce(1).write.parquet(f"{folder}/inbox")
+    jobs.maintain_clean_store(spark, f"{folder}/inbox", f"{folder}/out")
+    assert _sorted(jobs.compact_clean_store(spark, f"{folder}/out")) == _sorted(clean_ratings(ratings))
+    jobs.count_daily_ratings(spark, f"{folder}/inbox", f"{folder}/out")
+    assert not os.path.exists(f"{folder}/out/base")
+    assert not glob.glob(f"{folder}/out/_checkpoints/*/state")
