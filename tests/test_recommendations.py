@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starboard.operators import joint
+from starboard.operators import factors, joint
 from starboard.operators.factors import taste_vectors
 from starboard.operators.fading import fading_effects
 from starboard.operators.joint import joint_effects
@@ -126,6 +126,14 @@ def test_ratings_are_not_repeated_for_more_items(spark):
     assert dealt_lists(table, 300, 30, 10 ** 6).count() == sum(n * -(-n // 30) for n in lists) < 10 * len(rows)
 
 
+def test_ratings_are_dealt_out_by_user_before_their_sums(spark):
+    rest = spark.createDataFrame([(1, 2, .5)], "user_id long, movie_id long, rest double")
+    tastes = spark.createDataFrame([(2, [1.0] * factors.LEARNED)], "movie_id long, taste array<double>")
+    plan = factors._fitted(rest, "user_id", "movie_id", tastes)._jdf.queryExecution().executedPlan().toString()
+    sums = plan.index("HashAggregate(keys=[user_id", plan.index("HashAggregate(keys=[user_id") + 1)
+    assert "hashpartitioning(user_id" not in plan[:sums] and "hashpartitioning(user_id" in plan[sums:]
+
+
 def test_fading_effects_over_days_years_and_millennia(spark):
     """Ratings in one second, one day and one half-life, and some a thousand half-lives apart."""
     life, draw = 365 * 86400, random.Random(5)
