@@ -1,17 +1,21 @@
 """The penalised movie + user model tested year by year on what was known before.
 
-All years are fitted together.  What a year's fit needs of a movie is a running
-sum over earlier years.  A user's effect depends on the year's movie effects, so a user's
-earlier ratings are read once for each year in which that user is tested, and no
-other.  All penalties share these passes, as one column each.
+All years are fitted together.  What a year's fit needs of a movie is a sum over earlier
+years, so each rating gets its movie's sums for all later years at once.  All ratings
+of a user then meet in one task, which fits and scores the user for every year and penalty;
+only the summed errors leave it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starboard.operators.sweep import penalty_grid
+from starboard.operators.sweep import penalty_grid, squared_errors, tasks_for
 
 
 def yearly_scores(spark: SparkSession, ratings: DataFrame,
@@ -29,36 +33,48 @@ def yearly_scores(spark: SparkSession, ratings: DataFrame,
         if n:
             known.append((year, n, total / n))
         n, total = n + count, total + rated
-    # One row per year.
-    means = F.broadcast(spark.createDataFrame(known, "test int, train_n long, mu double"))
-    later = F.array(*[F.lit(year) for year, *_ in known]).cast("array<int>")
+    penalties = [lam for _, lam in grid]
 
-    movies = (ratings.groupBy("movie_id", "year")
-              .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-              .withColumn("test", F.explode(F.filter(later, lambda y: y > F.col("year"))))
-              .groupBy("movie_id", "test").agg(F.sum("s").alias("s_m"), F.sum("n").alias("n_m"))
-              .join(means, "test").withColumn("s_m", F.col("s_m") - F.col("n_m") * F.col("mu"))
-              .select("movie_id", "test", "s_m", "n_m"))
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = list(frames)
+        if not frames:
+            return
+        rows = pd.concat(frames)
+        user = np.unique(rows.user_id, return_inverse=True)[1]
+        rating, year = rows.rating.to_numpy(), rows.year.to_numpy()
+        for test, _, mu in known:
+            tested = year == test
+            if not tested.any():
+                continue
+            past = (year < test) & np.isin(user, user[tested])
+            s, n = rows[f"s_{test}"].to_numpy(), rows[f"n_{test}"].to_numpy()
+            fit, scored = ((user[part], rating[part] - mu, s[part] - n[part] * mu, n[part])
+                           for part in (past, tested))
+            cold = (scored[3] == 0) | ~np.isin(scored[0], fit[0])
+            yield pd.DataFrame({"year": test, "lambda": penalties, "n": len(cold), "cold_n": int(cold.sum()),
+                                "mean_error": float(np.sum(scored[1] ** 2)),
+                                "error": squared_errors(fit, scored, penalties)})
 
-    visits = ratings.select("user_id", F.col("year").alias("test")).distinct()
-    past = (ratings.join(visits, "user_id").where("year < test")
-            .join(movies, ["movie_id", "test"]).join(means, "test"))
-    # SQL text, as 101 sums built as Column objects take seconds.
-    sums = [F.expr(f"sum(rating - mu - s_m / (n_m + {lam!r}D)) AS s_{i}") for i, lam in grid]
-    # Dealt out by user first, so that the wide sums never cross the network.
-    users = (past.select("user_id", "test", "rating", "mu", "s_m", "n_m").repartition("user_id", "test")
-             .groupBy("user_id", "test").agg(F.count(F.lit(1)).alias("n_u"), *sums))
-
-    tested = (ratings.withColumnRenamed("year", "test").join(means, "test")
-              .join(movies, ["movie_id", "test"], "left").join(users, ["user_id", "test"], "left"))
-    errors = [F.expr(f"sqrt(avg(pow(rating - mu - coalesce(s_m / (n_m + {lam!r}D), 0D)"
-                     f" - coalesce(s_{i} / (n_u + {lam!r}D), 0D), 2))) AS e_{i}") for i, lam in grid]
-    points = ", ".join(f"named_struct('lambda', {lam!r}D, 'rmse', e_{i})" for i, lam in grid)
-    return tested.groupBy(F.col("test").alias("year")).agg(
-        F.first("train_n").alias("train_n"), F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("n_m").isNull() | F.col("n_u").isNull()).alias("cold_n"),
-        F.sqrt(F.avg(F.pow(F.col("rating") - F.col("mu"), 2))).alias("mean_rmse"), *errors,
-    ).select("year", "train_n", "n", "cold_n", "mean_rmse", F.expr(f"array({points})").alias("curve"))
+    # Each rating takes part in the tests of its own year and of later ones.
+    tasks, movie = tasks_for(ratings), Window.partitionBy("movie_id")
+    sums = []
+    for test, *_ in known:
+        earlier, wanted = F.col("year") < test, F.col("year") <= test
+        sums += [F.when(wanted, F.sum(F.when(earlier, F.col("rating")).otherwise(0.0)).over(movie))
+                 .otherwise(0.0).alias(f"s_{test}"),
+                 F.when(wanted, F.count_if(earlier).over(movie)).otherwise(0).cast("int").alias(f"n_{test}")]
+    rows = ratings.repartition(tasks, "movie_id").select("user_id", "rating", "year", *sums)
+    errors = rows.repartition(tasks, "user_id").mapInPandas(
+        score, "year int, lambda double, n long, cold_n long, mean_error double, error double")
+    points = errors.groupBy("year", "lambda").agg(
+        *[F.sum(name).alias(name) for name in ("n", "cold_n", "mean_error", "error")])
+    # One row per year.
+    sizes = F.broadcast(spark.createDataFrame([row[:2] for row in known], "year int, train_n long"))
+    return points.groupBy("year").agg(
+        F.max("n").alias("n"), F.max("cold_n").alias("cold_n"),
+        F.sqrt(F.max("mean_error") / F.max("n")).alias("mean_rmse"),
+        F.sort_array(F.collect_list(F.struct("lambda", F.sqrt(F.col("error") / F.col("n")).alias("rmse"))))
+        .alias("curve")).join(sizes, "year").select("year", "train_n", "n", "cold_n", "mean_rmse", "curve")
 
 
 def with_past_penalty(scores: DataFrame) -> DataFrame:

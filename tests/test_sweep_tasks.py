@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starboard.operators import sweep
+from starboard.operators.backtest import yearly_scores
 
 # Made up: 12 users who rated 8 movies in some of four years.
 RATINGS = [(user, movie, 1 + (user * movie + movie) % 9 / 2, 2001 + (user + movie) % 4)
@@ -39,3 +40,16 @@ def test_sweep_without_rows_to_score_has_null_errors(spark):
     rows = spark.createDataFrame(RATINGS, "user_id long, movie_id long, rating double, year int")
     curve = sweep.sweep_curve(rows, rows.where("year = 0"), 3.0).collect()
     assert len(curve) == sweep.GRID_POINTS and {r.rmse for r in curve} == {None}
+
+
+def test_backtest_does_not_repeat_ratings_for_every_tested_year(spark, monkeypatch):
+    rows = spark.createDataFrame(RATINGS, "user_id long, movie_id long, rating double, year int")
+    expected = sorted(tuple(r) for r in yearly_scores(spark, rows).collect())
+    assert [r[0] for r in expected] == [2002, 2003, 2004]
+    monkeypatch.setattr(sweep, "ROWS_TOGETHER", 10)
+    scores = yearly_scores(spark, rows)
+    assert _dealt_out(scores, "user_id") == {1 + len(RATINGS) // 10}
+    assert "SortMergeJoin" not in _plan(scores) and "Generate" not in _plan(scores)
+    for found, wanted in zip(sorted(tuple(r) for r in scores.collect()), expected, strict=True):
+        assert found[:5] == pytest.approx(wanted[:5], abs=1e-12)
+        assert [p.rmse for p in found[5]] == pytest.approx([p.rmse for p in wanted[5]], abs=1e-12)
