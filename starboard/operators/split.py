@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAIR = ["user_id", "movie_id"]
+BUCKET_DIGITS = 3
 
 
 def split_hash(seed: int | str, keys: list[str] | None = None) -> Column:
@@ -63,9 +64,18 @@ def _ceil_fraction(n: Column, p: float | str | Decimal) -> Column:
     return ((scaled - F.pmod(scaled, F.lit(frac.denominator))) / frac.denominator).cast("long")
 
 
+def hash_bucket(prefix_len: int = BUCKET_DIGITS) -> Column:
+    """The first digits of the hash ``__h``.
+
+    There must be far fewer buckets than a task has rows: else counting them
+    shuffles nearly a row for each rating.
+    """
+    return F.substring("__h", 1, prefix_len)
+
+
 def stratified_holdout(df: DataFrame, p: float | str = 0.1, seed: int | str = 1,
                        value: str = "rating", keys: list[str] | None = None,
-                       prefix_len: int = 5) -> DataFrame:
+                       prefix_len: int = BUCKET_DIGITS) -> DataFrame:
     """Add ``stratum`` and ``held_out`` to every row of ``df``.
 
     ``keys`` must identify rows (user_id, movie_id by default).  ``df`` is read
@@ -77,7 +87,7 @@ def stratified_holdout(df: DataFrame, p: float | str = 0.1, seed: int | str = 1,
     breaks = quartile_breaks(df, value)
     keyed = (df.withColumn("stratum", stratum_of(F.col(value), breaks) if breaks else F.lit(1))
              .withColumn("__h", split_hash(seed, keys))
-             .withColumn("__bucket", F.substring("__h", 1, prefix_len)))
+             .withColumn("__bucket", hash_bucket(prefix_len)))
 
     hist = keyed.groupBy("stratum", "__bucket").agg(F.count(F.lit(1)).alias("cnt"))
     by_stratum = Window.partitionBy("stratum")

@@ -6,8 +6,11 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from starboard.operators import sweep
 from starboard.operators.backtest import yearly_scores
+from starboard.operators.split import hash_bucket, split_hash
 
 # Made up: 12 users who rated 8 movies in some of four years.
 RATINGS = [(user, movie, 1 + (user * movie + movie) % 9 / 2, 2001 + (user + movie) % 4)
@@ -53,3 +56,9 @@ def test_backtest_does_not_repeat_ratings_for_every_tested_year(spark, monkeypat
     for found, wanted in zip(sorted(tuple(r) for r in scores.collect()), expected, strict=True):
         assert found[:5] == pytest.approx(wanted[:5], abs=1e-12)
         assert [p.rmse for p in found[5]] == pytest.approx([p.rmse for p in wanted[5]], abs=1e-12)
+
+
+def test_holdout_counts_few_groups_of_many_ratings(spark):
+    pairs = spark.range(40_000).select(F.col("id").alias("user_id"), (F.col("id") % 7).alias("movie_id"))
+    groups = pairs.select(split_hash(1).alias("__h")).select(hash_bucket()).distinct().count()
+    assert groups <= 4096
