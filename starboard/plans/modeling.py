@@ -20,7 +20,7 @@ from starboard.operators.selection import (CANDIDATES, fit_effects, forward_sele
                                            forward_select_all, ledger_frame, with_effect)
 from starboard.operators.sweep import (best_point, predict_shrunk, shrunk_effects,
                                        sweep_curve)
-from starboard.plans.prepare import (MODEL_TABLES, TRAIN_VALID_SQL, Prepared, both_splits,
+from starboard.plans.prepare import (MODEL_TABLES, SPLITS, TRAIN_VALID_SQL, Prepared, both_splits,
                                      memoized, output_root, prepared_tables, resplit)
 from starboard.sources.store import publish_and_read
 
@@ -228,10 +228,10 @@ def forward_selection_all_rounds(spark: SparkSession, data_dir: str) -> DataFram
 
 # -------------------------------------------------------------------- sweep
 
-def weighted_valid_pairs(prepared: Prepared) -> DataFrame:
-    """Validation ratings, each with ``w``, its number of genre rows."""
+def weighted_pairs(pairs: DataFrame) -> DataFrame:
+    """Ratings, each with ``w``, its number of genre rows."""
     tokens = F.greatest(F.coalesce(F.size("genre_list"), F.lit(1)), F.lit(1))
-    return prepared.valid_pairs().select("user_id", "movie_id", "rating", tokens.alias("w"))
+    return pairs.select("user_id", "movie_id", "rating", tokens.alias("w"))
 
 
 def _curve(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> DataFrame:
@@ -239,7 +239,7 @@ def _curve(spark: SparkSession, data_dir: str, prepare=prepared_tables) -> DataF
         inputs = model_inputs(spark, data_dir, prepare)
         prepared = inputs.prepared
         fit = prepared.train_pairs().select("user_id", "movie_id", "rating")
-        valid = weighted_valid_pairs(prepared)
+        valid = weighted_pairs(prepared.valid_pairs())
         curve = sweep_curve(fit, valid, inputs.mu, weight="w")
         root = output_root(spark, data_dir)
         return publish_and_read(spark, curve.coalesce(1),
@@ -318,18 +318,19 @@ def tuned_lambda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = inputs.prepared
 
     def carve():
-        return resplit(spark, prepared, f"{output_root(spark, data_dir)}/tuning", seed=2)
+        return resplit(spark, weighted_pairs(prepared.train_pairs()),
+                       f"{output_root(spark, data_dir)}/tuning", seed=2)
     tuning = memoized(spark, ("tuning", data_dir), carve, MODEL_TABLES)
-    fit_mu = global_mean(tuning.train())
-    tune_rows = weighted_valid_pairs(tuning)
-    fit_pairs = tuning.train_pairs().select("user_id", "movie_id", "rating")
-    tune_curve = sweep_curve(fit_pairs, tune_rows, fit_mu, weight="w")
+    fit, tune_rows = (tuning.where(F.col("split") == part).drop("split") for part in SPLITS)
+    # The mean over genre rows, from the ratings they stand for.
+    fit_mu = fit.agg(F.sum(F.col("rating") * F.col("w")) / F.sum("w")).first()[0]
+    tune_curve = sweep_curve(fit.drop("w"), tune_rows, fit_mu, weight="w")
     best = best_point(tune_curve).first()
     if best is None:
         raise ValueError("every tuning point has a null RMSE")
     lam = float(best["lambda"])
     all_fit = prepared.train_pairs().select("user_id", "movie_id", "rating")
-    valid_rows = weighted_valid_pairs(prepared)
+    valid_rows = weighted_pairs(prepared.valid_pairs())
     final = sweep_curve(all_fit, valid_rows, inputs.mu, grid=[(0, lam)], weight="w").first()
     return spark.range(1).select(
         F.lit(lam).cast("double").alias("lambda"),

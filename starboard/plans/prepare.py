@@ -126,21 +126,18 @@ def prepare_train_valid(spark: SparkSession, clean: DataFrame, movies: DataFrame
     return Prepared(pairs, features)
 
 
-def resplit(spark: SparkSession, prepared: Prepared, out_dir: str, seed: int | str,
-            p: float | str = 0.1) -> Prepared:
-    """Apply the holdout and repair again to the training ratings of ``prepared``.
+def resplit(spark: SparkSession, ratings: DataFrame, out_dir: str, seed: int | str,
+            p: float | str = 0.1) -> DataFrame:
+    """Apply the holdout and repair again to training ``ratings``; adds ``split``.
 
     Gives fit ('train') and tune ('valid') sets carved from training, e.g. to
-    choose a penalty without touching the validation rows.
+    choose a penalty without touching the validation rows.  All columns of
+    ``ratings`` are written twice, so pass only those that are needed.
     """
-    train_pairs = prepared.train_pairs().drop("split", "stratum", "held_out", "cold_reason")
-    flagged = publish_and_read(spark, stratified_holdout(train_pairs, p=p, seed=seed),
+    flagged = publish_and_read(spark, stratified_holdout(ratings, p=p, seed=seed).drop("stratum"),
                                f"{out_dir}/flagged")
-    split = repair_split(flagged)
-    pairs = publish_parts(spark, split, f"{out_dir}/pairs", "split", SPLITS)
-    features = publish_parts(spark, explode_features(pairs, keep=["split"]), f"{out_dir}/features",
-                             "split", SPLITS)
-    return Prepared(pairs, features)
+    split = repair_split(flagged).drop("held_out", "cold_reason")
+    return publish_parts(spark, split, f"{out_dir}/pairs", "split", SPLITS)
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
